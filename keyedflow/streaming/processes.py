@@ -1,0 +1,131 @@
+"""Keyed processes for the rolling aggregates, vectorised per key and batch.
+
+Each is called with a key's next rows, already in arrival order, and its
+state from earlier batches, and returns one output row per input row plus
+the new state.  They run on streams (state kept in Spark's state store) and
+on tables through :func:`keyedflow.operators.udf.keyed_process`.
+"""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+import numpy as np
+import pandas as pd
+
+
+def _ints(s: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Values as int64 (0 for null) and a mask of non-null entries."""
+    mask = s.notna().to_numpy()
+    vals = np.where(mask, s.fillna(0).to_numpy(dtype="float64" if s.dtype.kind == "f" else "int64"), 0)
+    return vals.astype("int64"), mask
+
+
+class RunningCount:
+    """Emits ``out_cols`` of each row and ``cnt``: rows of its key so far."""
+
+    def __init__(self, out_cols: Sequence[str], cnt: str = "cnt"):
+        self.out_cols, self.cnt = list(out_cols), cnt
+
+    def __call__(self, key, rows: pd.DataFrame, state):
+        start = 0 if state is None else int(state[0])
+        out = rows[self.out_cols].copy()
+        out[self.cnt] = np.arange(start + 1, start + len(rows) + 1, dtype="int64")
+        return out, (start + len(rows),)
+
+
+class RunningSum:
+    """Emits ``out_cols`` with ``value`` replaced by the key's running total.
+
+    Null values add nothing; the total stays null until a value arrives.
+    State: (total, seen).
+    """
+
+    def __init__(self, out_cols: Sequence[str], value: str):
+        self.out_cols, self.value = list(out_cols), value
+
+    def __call__(self, key, rows: pd.DataFrame, state):
+        total, seen = (0, False) if state is None else (int(state[0]), bool(state[1]))
+        vals, mask = _ints(rows[self.value])
+        run = total + np.cumsum(vals)
+        seen_run = seen | (np.cumsum(mask) > 0)
+        out = rows[self.out_cols].copy()
+        out[self.value] = pd.array(np.where(seen_run, run, 0), dtype="Int64")
+        out.loc[~seen_run, self.value] = pd.NA
+        return out, (int(run[-1]), bool(seen_run[-1]))
+
+
+class RunningArgMax:
+    """Emits ``out_cols`` with ``by`` and ``fields`` from the key's best row so far.
+
+    Best: highest ``by``; on a tie the later row (``tie="latest"``) or the
+    earlier one.  A null ``by`` never becomes best; before any best the
+    columns are null.  State: (has_best, by, *fields).
+    """
+
+    def __init__(self, out_cols: Sequence[str], by: str, fields: Sequence[str], tie: str = "latest"):
+        if tie not in ("latest", "earliest"):
+            raise ValueError("tie must be 'latest' or 'earliest'")
+        self.out_cols, self.by, self.tie = list(out_cols), by, tie
+        self.fields = [f for f in fields if f != by]
+
+    def __call__(self, key, rows: pd.DataFrame, state):
+        n = len(rows)
+        has = state is not None and bool(state[0])
+        vals, mask = _ints(rows[self.by])
+        floor = np.iinfo("int64").min
+        v = np.where(mask, vals, floor)
+        running = np.maximum.accumulate(v)
+        if has:
+            running = np.maximum(running, int(state[1]))
+        before = np.concatenate([[int(state[1]) if has else floor], running[:-1]])
+        wins = mask & ((v >= before) if self.tie == "latest" else (v > before))
+        best_idx = np.maximum.accumulate(np.where(wins, np.arange(n), -1))
+        found = best_idx >= 0
+        take = np.where(found, best_idx, 0)
+        out = rows[self.out_cols].copy()
+        stored = dict(zip([self.by] + self.fields, state[1:])) if has else {}
+        for col in [self.by] + self.fields:
+            picked = rows[col].to_numpy(dtype=object)[take]
+            picked[~found] = stored.get(col)
+            out[col] = picked
+        if found[-1]:
+            last = int(best_idx[-1])
+            new_state = (True, int(vals[last]), *[_plain(rows[f].iloc[last]) for f in self.fields])
+        elif has:
+            new_state = tuple(state)
+        else:
+            new_state = (False, 0, *[None for _ in self.fields])
+        return out, new_state
+
+
+def _plain(x):
+    if x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NA:
+        return None
+    return x.item() if hasattr(x, "item") else x
+
+
+class RunningMax:
+    """Emits ``out_cols`` with ``value`` the key's running maximum and
+    ``first_fields`` from the key's first row.  State: (has_max, max, *first)."""
+
+    def __init__(self, out_cols: Sequence[str], value: str, first_fields: Sequence[str]):
+        self.out_cols, self.value, self.first = list(out_cols), value, list(first_fields)
+
+    def __call__(self, key, rows: pd.DataFrame, state):
+        vals, mask = _ints(rows[self.value])
+        floor = np.iinfo("int64").min
+        v = np.where(mask, vals, floor)
+        if state is None:
+            first = [_plain(rows[f].iloc[0]) for f in self.first]
+            start, has = floor, False
+        else:
+            has, start, first = bool(state[0]), int(state[1]), list(state[2:])
+        running = np.maximum(np.maximum.accumulate(v), start)
+        seen = has | (np.cumsum(mask) > 0)
+        out = rows[self.out_cols].copy()
+        out[self.value] = pd.Series(running).astype(object).where(seen, None).to_numpy()
+        for f, val in zip(self.first, first):
+            out[f] = val
+        new_has = bool(seen[-1])
+        return out, (new_has, int(running[-1]) if new_has else 0, *first)
