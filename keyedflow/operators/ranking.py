@@ -40,11 +40,10 @@ def with_rank(df: DataFrame, order_col: str, out: str = "r",
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.coalesce(F.expr(f"(CAST(`{order_col}` AS BIGINT) - ({lo})) div {width}"), F.lit(-1))
     dfb = df.withColumn("_kf_rb", bucket)
-    offsets = (dfb.groupBy("_kf_rb").agg(F.count(F.lit(1)).alias("_kf_cnt"))
-               .select(F.col("_kf_rb").alias("_kf_ob"),
-                       F.coalesce(F.sum("_kf_cnt").over(
-                           Window.orderBy("_kf_ob").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)).alias("_kf_off")))
+    counts = (dfb.groupBy("_kf_rb").agg(F.count(F.lit(1)).alias("_kf_cnt"))
+              .withColumnRenamed("_kf_rb", "_kf_ob"))
+    before = Window.orderBy("_kf_ob").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_kf_ob", F.coalesce(F.sum("_kf_cnt").over(before), F.lit(0)).alias("_kf_off"))
     if buckets + 1 <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     within = F.row_number().over(Window.partitionBy("_kf_rb").orderBy(F.col(order_col)))

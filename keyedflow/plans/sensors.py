@@ -107,7 +107,7 @@ def sensor_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_reduce_sum(sensor_readings(spark, folder), ["id"], ORDER, "vc")
 
 
-SENSOR_RUNNING_TOTAL_SQL = _window_sql("ts, sum(vc::BIGINT) OVER w AS vc")
+SENSOR_RUNNING_TOTAL_SQL = _window_sql("ts, CAST(sum(vc) OVER w AS BIGINT) AS vc")
 
 
 def sensor_peak_final(spark: SparkSession, folder: str) -> DataFrame:
