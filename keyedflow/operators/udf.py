@@ -98,22 +98,28 @@ class KeyedProcess(Protocol):
                  ) -> tuple[pd.DataFrame, tuple]: ...
 
 
-def _runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Consecutive runs of equal keys in a key-sorted batch."""
-    if batch.empty:
-        return
+def _run_ids(batch: pd.DataFrame, keys: Sequence[str]) -> "pd.Series":
+    """Run number of each row of a key-sorted batch: it grows when a key changes."""
     change = pd.Series(False, index=batch.index)
     for k in keys:
         s = batch[k]
         prev = s.shift()
-        differs = (s != prev) & ~(s.isna() & prev.isna())
-        change |= differs
+        change |= (s != prev) & ~(s.isna() & prev.isna())
     change.iloc[0] = True
-    ids = change.cumsum()
-    for _, run in batch.groupby(ids, sort=False):
-        first = run.iloc[0]
-        key = tuple(None if pd.isna(first[k]) else first[k] for k in keys)
-        yield key, run
+    return change.cumsum() - 1
+
+
+def _key_at(batch: pd.DataFrame, keys: Sequence[str], i: int) -> tuple:
+    row = batch.iloc[i]
+    return tuple(None if pd.isna(row[k]) else row[k] for k in keys)
+
+
+def _runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Consecutive runs of equal keys in a key-sorted batch."""
+    if batch.empty:
+        return
+    for _, run in batch.groupby(_run_ids(batch, keys), sort=False):
+        yield _key_at(run, keys, 0), run
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -123,14 +129,31 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     Rows are hashed by key and sorted within partitions, then each task walks
     its rows once in Arrow batches, carrying a key's state across batches.
     Memory per task is one batch and one state, however many rows a key has.
+
+    A process may also offer ``run_batch(rows, run_ids, state)``: it then
+    gets a whole batch at once, ``run_ids`` numbering its key runs from 0,
+    with ``state`` applying to run 0 only, and returns the output rows and
+    the state after the last run.
     """
     ship_package(df.sparkSession)
     keys, order_by = list(keys), list(order_by)
     spread = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
+    whole_batches = hasattr(process, "run_batch")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = object(), None
         for batch in batches:
+            if batch.empty:
+                continue
+            batch = batch.reset_index(drop=True)
+            if whole_batches:
+                first = _key_at(batch, keys, 0)
+                out, state = process.run_batch(batch, _run_ids(batch, keys).to_numpy(),
+                                               state if first == current else None)
+                current = _key_at(batch, keys, len(batch) - 1)
+                if len(out):
+                    yield out
+                continue
             for key, rows in _runs(batch, keys):
                 if key != current:
                     current, state = key, None

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyedflow.operators.final import word_totals
 from keyedflow.operators.rolling import rolling_count
 from keyedflow.operators.transforms import document_words, words
+from keyedflow.operators.udf import keyed_process, process_rows
 from keyedflow.plans.sql import DOCUMENT_WORDS_SQL, LINE_WORDS_SQL
 from keyedflow.sinks.text import tuple_line, write_lines
 from keyedflow.session import run_folder
@@ -96,3 +99,57 @@ PROCESS_WORDS_SQL = process_words_sql()
 def word_lines_values(spark: SparkSession, folder: str) -> DataFrame:
     """The landed word lines' text."""
     return read_table(spark, folder, "word_lines").select(F.col("value"))
+
+
+class CountOccurrences:
+    """Keyed process logic with per-word memory: emits each occurrence with
+    the number of times its word has been seen so far."""
+
+    def __call__(self, key, rows, state):
+        seen = 0 if state is None else int(state[0])
+        out = rows[["seq", "pos", "word"]].copy()
+        out["cnt"] = range(seen + 1, seen + len(rows) + 1)
+        return out, (seen + len(rows),)
+
+    def run_batch(self, rows, run_ids, state):
+        """The same count for a whole batch of key runs at once."""
+        out = rows[["seq", "pos", "word"]].copy()
+        cnt = out.groupby(run_ids, sort=False).cumcount().to_numpy() + 1
+        if state is not None:
+            cnt = cnt + np.where(run_ids == 0, int(state[0]), 0)
+        out["cnt"] = cnt
+        return out, (int(cnt[-1]),)
+
+
+KEYED_COUNT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType()),
+])
+
+
+def word_count_keyed_process_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed process on a table: each word's occurrences folded in (seq, pos)
+    order by :class:`CountOccurrences`."""
+    return keyed_process(line_words(spark, folder), ["word"], ["seq", "pos"], CountOccurrences(),
+                         KEYED_COUNT_SCHEMA)
+
+
+def emit_words(line):
+    """The process function: each word of a line paired with the number 1."""
+    if line is None:
+        return
+    pieces = [""] if line == "" else (line.rstrip(" ").split(" ") if line.strip(" ") else [])
+    for pos, word in enumerate(pieces):
+        yield pos, word, 1
+
+
+PROCESS_WORDS_SCHEMA = T.StructType([
+    T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType()),
+    T.StructField("one", T.IntegerType()),
+])
+
+
+def process_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`emit_words` on the executors for every landed line."""
+    lines = read_table(spark, folder, "word_lines").select("seq", "value")
+    return process_rows(lines, emit_words, PROCESS_WORDS_SCHEMA, ["value"], keep=["seq"])

@@ -36,7 +36,12 @@ def reading_columns(seq: str, rank: str, seed: int, instances: int, start_ms: in
 
 
 def generate_readings(driver: DataFrame, seed: int = 42, instances: int = INSTANCES,
-                      start_ms: int = 0, seq_col: str = "seq") -> DataFrame:
-    """Rows ``(seq, id, ts, vc)``: one stand-in reading per row of ``driver``."""
+                      start_ms: int = 0, seq_col: str = "seq", rank_col: str | None = None) -> DataFrame:
+    """Rows ``(seq, id, ts, vc)``: one stand-in reading per row of ``driver``.
+
+    With ``rank_col`` the 0-based rank of the row in ``seq`` order is kept too.
+    """
     ranked = with_rank(driver.select(F.col(seq_col).alias("seq")), "seq", out="_kf_r")
-    return ranked.select("seq", *reading_columns("seq", "_kf_r", seed, instances, start_ms))
+    out = ranked.select("seq", *reading_columns("seq", "_kf_r", seed, instances, start_ms),
+                        *([F.col("_kf_r").alias(rank_col)] if rank_col else []))
+    return out
