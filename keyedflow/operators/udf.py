@@ -74,7 +74,39 @@ def map_with_lifecycle(df: DataFrame, make: Callable[[], TaskFunction],
 def process_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: T.StructType,
                  args: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Rows ``keep + fn's rows``: ``fn(*args)`` may yield any number of tuples
-    of ``schema`` per input row; it runs on the executors, in Arrow batches."""
+    of ``schema`` per input row.
+
+    ``fn`` runs on the executors, called once per input row inside
+    Arrow-batched tasks, so rows cross between the JVM and Python in batches.
+    On a stream it runs per micro-batch in the same way.
+    """
+    ship_package(df.sparkSession)
+    keep, args = list(keep), list(args)
+    out_schema = T.StructType([df.schema[k] for k in keep] + list(schema.fields))
+    names = [f.name for f in out_schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            kept = batch[keep].itertuples(index=False, name=None)
+            inputs = batch[args].itertuples(index=False, name=None)
+            for k, a in zip(kept, inputs):
+                values = [None if _missing(v) else v for v in a]
+                for produced in fn(*values):
+                    rows.append(k + tuple(produced))
+            yield pd.DataFrame(rows, columns=names)
+
+    return df.mapInPandas(run, out_schema)
+
+
+def _missing(v: Any) -> bool:
+    return v is None or v is pd.NA or (isinstance(v, float) and v != v)
+
+
+def process_rows_lateral(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: T.StructType,
+                         args: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """As :func:`process_rows`, written as a Python table function joined
+    laterally, the form to use from SQL (``LATERAL``)."""
     ship_package(df.sparkSession)
 
     class _Process:
@@ -188,6 +220,22 @@ class FoldProcess:
         frame = pd.DataFrame(out, columns=self.carry + self.fields)
         return frame, tuple(prev[f] for f in self.fields)
 
+    def run_batch(self, rows: pd.DataFrame, run_ids, state: tuple | None):
+        """The fold over a whole batch of key runs in one pass."""
+        prev = None if state is None else dict(zip(self.fields, state))
+        cols = self.carry + [f for f in self.fields if f not in self.carry]
+        records = rows[cols].to_dict("records")
+        out = []
+        last_run = 0
+        for run_id, rec in zip(run_ids, records):
+            if run_id != last_run:
+                prev, last_run = None, run_id
+            cur = {f: rec[f] for f in self.fields}
+            prev = cur if prev is None else self.fn(prev, cur)
+            out.append([rec[c] for c in self.carry] + [prev[f] for f in self.fields])
+        frame = pd.DataFrame(out, columns=self.carry + self.fields)
+        return frame, tuple(prev[f] for f in self.fields)
+
 
 def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
               fn: Callable[[dict, dict], dict], fields: Sequence[str],
