@@ -1,8 +1,8 @@
 """Sensor readings: parsing raw lines and rendering readings.
 
 A reading is ``(id string, ts bigint, vc int)``: sensor id, time and water
-level.  A line parses if, cut into words by :func:`split_words`, it has at
-least three pieces: the id is piece 1 as it is (it may be empty), ``ts`` is
+level.  A line parses if, cut into words by
+:func:`keyedflow.functions.text.split_words`, it has at least three pieces: the id is piece 1 as it is (it may be empty), ``ts`` is
 piece 2 as a strict 64-bit integer and ``vc`` is piece 3 as a strict 32-bit
 integer.  Further pieces are ignored.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from keyedflow.functions._cols import col
 from keyedflow.functions.numbers import strict_int
-from keyedflow.functions.text import split_words
 
 READING_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -37,7 +36,10 @@ def parse_reading(line: Column | str) -> Column:
     check and the reading fields may be null.
     """
     text = col(line)
-    pieces = split_words(text)
+    # Only the first three words matter: cut the right-trimmed line into at
+    # most four pieces, so a long tail of extra fields is never split.  On a
+    # right-trimmed line these pieces equal the first words of split_words.
+    pieces = F.split(F.rtrim(text), " ", 4)
     n = F.coalesce(F.size(pieces), F.lit(0))
     ts = strict_int(F.get(pieces, 1), "bigint")
     vc = strict_int(F.get(pieces, 2), "int")

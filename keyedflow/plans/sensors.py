@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.readings import printed_reading, reading_json
 from keyedflow.operators.final import final_max_by, final_total
-from keyedflow.operators.parsing import ingest_readings, parse_readings, quarantine
+from keyedflow.operators.parsing import ingest_readings, quarantine, with_parsed
 from keyedflow.operators.rolling import (rolling_max, rolling_max_by, rolling_reduce_sum)
 from keyedflow.operators.udf import TaskInfo, fold_rows, map_with_lifecycle
 from keyedflow.plans.common import sensor_readings
@@ -269,3 +269,16 @@ def reduce_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REDUCE_CUSTOM_SQL = SENSOR_RUNNING_TOTAL_SQL
+
+
+def parse_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of landed lines per parse outcome: ``ok`` or the quarantine reason."""
+    parsed = with_parsed(_lines(spark, folder))
+    outcome = F.coalesce(F.col("_reading.reason"), F.lit("ok"))
+    return parsed.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+PARSE_OUTCOME_COUNTS_SQL = f"""
+SELECT coalesce(reason, 'ok') AS outcome, count(*)::BIGINT AS lines
+FROM ({PARSED_LINES_SQL}) GROUP BY 1
+"""

@@ -28,6 +28,8 @@ JOBS = [
     (sensors.readings_to_topic, sensors.READINGS_TO_TOPIC_SQL),
     (sensors.reduce_custom, sensors.REDUCE_CUSTOM_SQL),
     (numbers.even_numbers_drop_bad, numbers.EVEN_NUMBERS_DROP_BAD_SQL),
+    (numbers.even_numbers_counts, numbers.EVEN_NUMBERS_COUNTS_SQL),
+    (sensors.parse_outcome_counts, sensors.PARSE_OUTCOME_COUNTS_SQL),
     (numbers.source_values, numbers.SOURCE_VALUES_SQL),
     (numbers.connect_co_map_job, numbers.CONNECT_CO_MAP_SQL),
     (numbers.union_wrapped, numbers.UNION_WRAPPED_SQL),
