@@ -228,7 +228,7 @@ def topic_relay_json_stream(spark: SparkSession, folder: str, topic: str = TOPIC
     return run_to_table(msgs, "topic_relay_json_stream")
 
 
-def generated_readings_stream(spark: SparkSession, folder: str, rate: int = 5000,
+def generated_readings_stream(spark: SparkSession, folder: str, rate: int = 50_000,
                               seed: int = SEED) -> DataFrame:
     """Stand-in readings emitted ``rate`` per micro-batch until all are out."""
     lines = read_table(spark, folder, "sensor_lines").select("seq")

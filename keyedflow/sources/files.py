@@ -54,9 +54,14 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+STREAM_FILES_PER_TRIGGER = 32
+
+
 def stream_table_file(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The landed Parquet table ``name`` in ``folder``, read as a stream."""
+                      max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER) -> DataFrame:
+    """The landed Parquet table ``name`` in ``folder`` (a file ``name.parquet``
+    or a folder of such files), read as a stream of at most
+    ``max_files_per_trigger`` files per micro-batch."""
     schema = read_table(spark, folder, name).schema
     return stream_table(spark, folder, schema, glob=f"{name}.parquet",
                         max_files_per_trigger=max_files_per_trigger)

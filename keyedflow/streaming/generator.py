@@ -1,11 +1,13 @@
 """Stand-in readings emitted as a stream at a set rate.
 
-The readings are built once, in parallel, and stored by chunks of ``rate``
-rows in rank order.  A ``rate-micro-batch`` source then ticks ``rate``
-positions per micro-batch; its position is checkpointed, so a restarted
-stream continues with the next chunk.  Each micro-batch copies its chunk
-(a pruned read of one chunk folder) to the output, overwriting that batch's
-folder, so a replayed batch repeats nothing.
+The readings are built once, in parallel, and stored in rank order in
+blocks of ``block_rows`` rows (one folder per block, sorted by rank inside).
+A ``rate-micro-batch`` source then ticks ``rate`` positions per micro-batch;
+its position is checkpointed, so a restarted stream continues where it
+stopped.  Each micro-batch reads its rank range (a pruned read of at most a
+few block folders, with row groups skipped by rank statistics) and writes it
+to the output, overwriting that batch's folder, so a replayed batch repeats
+nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from keyedflow.session import run_folder
 from keyedflow.sources.generator import INSTANCES, generate_readings
 
 
+BLOCK_ROWS = 4_000_000
+
+
 def generate_stream(driver: DataFrame, rate: int, seed: int = 42, instances: int = INSTANCES,
                     start_ms: int = 0, folder: str | None = None,
-                    timeout_s: float | None = None) -> DataFrame:
+                    timeout_s: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Emit one stand-in reading per row of ``driver``, ``rate`` per micro-batch,
     and stop when all are out.  Returns the emitted rows; passing the same
     ``folder`` again resumes from its checkpoint."""
@@ -32,8 +37,9 @@ def generate_stream(driver: DataFrame, rate: int, seed: int = 42, instances: int
         total = spark.read.parquet(staged).count()
     except Exception:  # first run: build and store the readings by chunk
         rows = generate_readings(driver, seed, instances, start_ms, rank_col="_r")
-        (rows.withColumn("chunk", F.floor(F.col("_r") / F.lit(rate)).cast("bigint"))
-         .write.partitionBy("chunk").mode("overwrite").parquet(staged))
+        block = F.floor(F.col("_r") / F.lit(block_rows)).cast("bigint")
+        (rows.withColumn("block", block).repartitionByRange("block", "_r")
+         .sortWithinPartitions("_r").write.partitionBy("block").mode("overwrite").parquet(staged))
         total = spark.read.parquet(staged).count()
     chunks = -(-total // rate)
     done = threading.Event()
@@ -42,12 +48,15 @@ def generate_stream(driver: DataFrame, rate: int, seed: int = 42, instances: int
         first = batch.agg(F.min("value")).first()[0]
         if first is None:
             return
-        chunk = int(first) // rate
-        if chunk < chunks:
-            (spark.read.parquet(staged).filter(F.col("chunk") == F.lit(chunk))
+        lo = int(first)
+        hi = lo + rate
+        if lo < total:
+            blocks = list(range(lo // block_rows, (hi - 1) // block_rows + 1))
+            (spark.read.parquet(staged)
+             .filter(F.col("block").isin(blocks) & (F.col("_r") >= lo) & (F.col("_r") < hi))
              .select("seq", "id", "ts", "vc")
              .write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}"))
-        if chunk + 1 >= chunks:
+        if hi >= total:
             done.set()
 
     if chunks == 0:
