@@ -82,30 +82,36 @@ def _place(df: DataFrame, new: dict[str, Column], base: Sequence[str] | None = N
     return df.select(*cols)
 
 
-def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-            specs: Sequence[Running], *, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-            broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with one running aggregate column per spec.
+@dataclass(frozen=True)
+class HotBuckets:
+    """Rows with an order bucket ``_kf_b`` and a flag ``_kf_hot`` for split keys.
 
-    ``split_rows=None`` always uses one running window per key.  Otherwise a
-    first, map-side combined pass counts rows per key; keys above
-    ``split_rows`` are split as the module describes.
+    ``hot_keys`` keys were split; ``buckets`` bounds the number of their buckets.
+    Keys that were not split have bucket 0.
     """
-    keys, order_by = list(keys), list(order_by)
-    for s in specs:
-        if s.op not in _AGGS:
-            raise ValueError(f"unsupported running aggregate {s.op!r}")
-    frame = (Window.unboundedPreceding, Window.currentRow)
 
-    def plain() -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
-        return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})
+    df: DataFrame
+    hot_keys: int
+    buckets: int
+
 
+def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                    split_rows: int | None = DEFAULT_SPLIT_ROWS,
+                    broadcast_rows: int = BROADCAST_ROWS) -> HotBuckets | None:
+    """Cut the order range of every key with more than ``split_rows`` rows
+    into buckets of about ``split_rows`` rows.
+
+    A map-side combined pass counts rows per key and finds each key's order
+    range.  Returns None when no key is that large, or when the first order
+    column is not a number or a time.  The table of split keys has at most
+    (rows / split_rows) rows and is broadcast when that count is at most
+    ``broadcast_rows``.
+    """
+    keys, order_by = list(keys), list(order_by)
     numbered = order_number(df, order_by[0]) if (split_rows and order_by) else None
     if numbered is None:
-        return plain()
+        return None
     onum, integral = numbered
-
     dfo = df.withColumn("_kf_o", onum)
     stats = (dfo.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_kf_n"), F.min("_kf_o").alias("_kf_lo"),
@@ -114,8 +120,7 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     bound = stats.agg(F.count(F.lit(1)).alias("hot"),
                       F.sum(F.ceil(F.col("_kf_n") / F.lit(split_rows)) + F.lit(2)).alias("buckets")).first()
     if not bound or not bound["hot"]:
-        return plain()
-
+        return None
     kalias = [f"_kf_k{i}" for i in range(len(keys))]
     width = F.greatest(F.lit(1), F.ceil((F.col("_kf_hi") - F.col("_kf_lo") + F.lit(1))
                                         * F.lit(split_rows) / F.col("_kf_n")))
@@ -127,13 +132,37 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         in_bucket = F.expr("(_kf_o - _kf_lo) div _kf_w")
     else:
         in_bucket = F.floor((F.col("_kf_o") - F.col("_kf_lo")) / F.col("_kf_w")).cast("bigint")
+    # Null order values sort first, so they get the lowest bucket.
     bucket = (F.when(F.col("_kf_lo").isNull(), F.lit(0))
-              .when(F.col("_kf_o").isNull(), F.lit(-1))
+              .when(F.col("_kf_o").isNull(), F.lit(-(2**62)))
               .otherwise(in_bucket))
     dfb = (dfo.join(hot, _null_safe_on(dfo, hot, list(zip(keys, kalias))), "left")
            .withColumn("_kf_hot", F.col("_kf_lo").isNotNull())
            .withColumn("_kf_b", bucket.cast("bigint"))
            .drop(*kalias, "_kf_lo", "_kf_w", "_kf_o"))
+    return HotBuckets(dfb, int(bound["hot"]), int(bound["buckets"]))
+
+
+def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+            specs: Sequence[Running], *, split_rows: int | None = DEFAULT_SPLIT_ROWS,
+            broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with one running aggregate column per spec.
+
+    ``split_rows=None`` always uses one running window per key.  Otherwise
+    keys with more than ``split_rows`` rows are split as the module describes.
+    """
+    keys, order_by = list(keys), list(order_by)
+    for s in specs:
+        if s.op not in _AGGS:
+            raise ValueError(f"unsupported running aggregate {s.op!r}")
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows)
+    if split is None:
+        w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
+        return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})
+    dfb = split.df
+    kalias = [f"_kf_k{i}" for i in range(len(keys))]
+    bound = {"buckets": split.buckets}
 
     w_local = Window.partitionBy(*keys, "_kf_b").orderBy(*order_by).rangeBetween(*frame)
     local = dfb.select("*", *[_AGGS[s.op](s.expr).over(w_local).alias(f"_kf_l{i}")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
+from keyedflow.operators.rolling import BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, hot_key_buckets
 from keyedflow.shipping import ship_package
 
 
@@ -237,11 +238,89 @@ class FoldProcess:
         return frame, tuple(prev[f] for f in self.fields)
 
 
+class _PrefixFold:
+    """For each bucket of a key, in order: the fold of the buckets before it."""
+
+    def __init__(self, fn: Callable[[dict, dict], dict], fields: Sequence[str], keys: Sequence[str]):
+        self.fn, self.fields, self.keys = fn, list(fields), list(keys)
+
+    def __call__(self, key: tuple, rows: pd.DataFrame, state: tuple | None):
+        acc = None if state is None else dict(zip(self.fields, state))
+        out = []
+        for rec in rows.to_dict("records"):
+            total = {f: rec[f"_kf_t_{f}"] for f in self.fields}
+            out.append([rec[k] for k in self.keys] + [rec["_kf_b"], acc is not None]
+                       + [None if acc is None else acc[f] for f in self.fields])
+            acc = total if acc is None else self.fn(acc, total)
+        cols = self.keys + ["_kf_b", "_kf_has"] + [f"_kf_p_{f}" for f in self.fields]
+        return pd.DataFrame(out, columns=cols), tuple(acc[f] for f in self.fields)
+
+
+def _as_struct(spark, schema: T.StructType | str) -> T.StructType:
+    if isinstance(schema, T.StructType):
+        return schema
+    return spark.createDataFrame([], schema).schema
+
+
 def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
               fn: Callable[[dict, dict], dict], fields: Sequence[str],
-              schema: T.StructType | str, carry: Sequence[str] = ()) -> DataFrame:
+              schema: T.StructType | str, carry: Sequence[str] = (),
+              associative: bool = False, split_rows: int | None = None) -> DataFrame:
     """User-defined rolling reduce on a table: one output row per input row.
 
-    ``fn`` need not be associative: each key's rows are folded in order.
+    ``fn`` need not be associative: each key's rows are folded in order, by
+    one task per key.  When ``associative=True`` is declared, keys with more
+    than ``split_rows`` rows are cut into order buckets folded in parallel;
+    each bucket's total is folded into a prefix over the buckets before it,
+    and each row's result is ``fn(prefix, result within its bucket)``.
+    ``schema`` lists the ``carry`` columns, then the ``fields``.
     """
-    return keyed_process(df, keys, order_by, FoldProcess(fn, fields, carry), schema)
+    keys, order_by, fields, carry = list(keys), list(order_by), list(fields), list(carry)
+    schema = _as_struct(df.sparkSession, schema)
+    split = None
+    if associative:
+        split = hot_key_buckets(df, keys, order_by, split_rows or DEFAULT_SPLIT_ROWS)
+    if split is None:
+        return keyed_process(df, keys, order_by, FoldProcess(fn, fields, carry), schema)
+
+    kalias = [f"_kf_k{i}" for i in range(len(keys))]
+    pre = split.df.select("*", *[F.col(k).alias(a) for k, a in zip(keys, kalias)])
+    extra = kalias + ["_kf_b", "_kf_hot", *[f"_kf_o{j}" for j in range(len(order_by))]]
+    pre = pre.select("*", *[F.col(o).alias(f"_kf_o{j}") for j, o in enumerate(order_by)])
+    carry_fields = list(schema.fields[:len(carry)])
+    value_fields = list(schema.fields[len(carry):])
+    extra_fields = [T.StructField(c, pre.schema[c].dataType) for c in extra]
+    local = keyed_process(pre, keys + ["_kf_b"], order_by, FoldProcess(fn, fields, carry + extra),
+                          T.StructType(carry_fields + extra_fields + value_fields))
+
+    last = F.max(F.struct(*[F.col(f"_kf_o{j}") for j in range(len(order_by))],
+                          *[F.col(f).alias(f"_kf_t_{f}") for f in fields]))
+    totals = (local.filter("_kf_hot").groupBy(*kalias, "_kf_b").agg(last.alias("_kf_last"))
+              .select(*kalias, "_kf_b", *[F.col(f"_kf_last._kf_t_{f}").alias(f"_kf_t_{f}") for f in fields]))
+    prefix_schema = T.StructType(
+        [T.StructField(a, pre.schema[a].dataType) for a in kalias]
+        + [T.StructField("_kf_b", T.LongType()), T.StructField("_kf_has", T.BooleanType())]
+        + [T.StructField(f"_kf_p_{f.name}", f.dataType) for f in value_fields])
+    prefix = keyed_process(totals, kalias, ["_kf_b"], _PrefixFold(fn, fields, kalias), prefix_schema)
+    prefix = prefix.select(*[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
+                           F.col("_kf_b").alias("_kf_pb"), "_kf_has",
+                           *[f"_kf_p_{f}" for f in fields])
+    if split.buckets <= BROADCAST_ROWS:
+        prefix = F.broadcast(prefix)
+    on = F.lit(True)
+    for i, a in enumerate(kalias):
+        on = on & local[a].eqNullSafe(prefix[f"_kf_pk{i}"])
+    joined = local.join(prefix, on & (local["_kf_b"] == prefix["_kf_pb"]), "left")
+    names = [f.name for f in schema.fields]
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for rec in batch.to_dict("records"):
+                result = {f: rec[f] for f in fields}
+                if rec["_kf_has"] is True:
+                    result = fn({f: rec[f"_kf_p_{f}"] for f in fields}, result)
+                rows.append([rec[c] for c in carry] + [result[f] for f in fields])
+            yield pd.DataFrame(rows, columns=names)
+
+    return joined.mapInPandas(combine, schema)

@@ -261,11 +261,15 @@ REDUCE_SCHEMA = T.StructType([
 ])
 
 
-def reduce_custom(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold each sensor's readings in arrival order with :func:`sum_levels`."""
+def reduce_custom(spark: SparkSession, folder: str, split_rows: int | None = None) -> DataFrame:
+    """Fold each sensor's readings in arrival order with :func:`sum_levels`.
+
+    The fold is associative, so a sensor with very many readings is folded
+    in parallel order buckets (see :func:`fold_rows`).
+    """
     readings = sensor_readings(spark, folder).withColumn("vc", F.col("vc").cast("bigint"))
     return fold_rows(readings, ["id"], ORDER, sum_levels, ["id", "ts", "vc"], REDUCE_SCHEMA,
-                     carry=["seq"])
+                     carry=["seq"], associative=True, split_rows=split_rows)
 
 
 REDUCE_CUSTOM_SQL = SENSOR_RUNNING_TOTAL_SQL

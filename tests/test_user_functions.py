@@ -109,3 +109,18 @@ def test_fold_process_first_row_is_emitted_as_is():
     proc = FoldProcess(f, ["x"], carry=["seq"])
     out, state = proc(("k",), pd.DataFrame({"seq": [1, 2], "x": [5, 6]}), None)
     assert out["x"].tolist() == [5, 11] and state == (11,) and len(calls) == 1
+
+
+@pytest.mark.parametrize("split_rows", [5, 40])
+def test_associative_fold_splits_hot_keys(spark, split_rows):
+    rows = [(i, "hot" if i % 4 else f"k{i % 3}", i * 10, (i * 7) % 11) for i in range(200)]
+    rows += [(1000 + i, None, i, 1) for i in range(30)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc bigint")
+    def fn(p, c):
+        return {"id": p["id"], "ts": c["ts"], "vc": p["vc"] + c["vc"]}
+
+    split = fold_rows(df, ["id"], ["seq"], fn, ["id", "ts", "vc"],
+                      "seq bigint, id string, ts bigint, vc bigint", carry=["seq"],
+                      associative=True, split_rows=split_rows)
+    want = rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=None)
+    assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in want.collect())
