@@ -71,20 +71,16 @@ def ingest_readings(df: DataFrame, readings_path: str, quarantine_path: str | No
     """Write the readings table (and the quarantine) and return line counts.
 
     With ``on_error="fail"`` a malformed line fails the write job; Spark's
-    commit protocol then leaves no output behind.  The good and bad lines are
-    counted with accumulators while the tables are written, so the input is
-    not read again only to count.
+    commit protocol then leaves no output behind.  The counts are read from
+    the written tables' Parquet footers, not by scanning the input again.
     """
     spark = df.sparkSession
-    good_acc = spark.sparkContext.accumulator(0)
-    bad_acc = spark.sparkContext.accumulator(0)
     readings = parse_readings(df, value_col, keep, on_error=on_error)
     readings.write.mode("overwrite").parquet(readings_path)
     counts = {"good": spark.read.parquet(readings_path).count()}
     if quarantine_path is not None:
         quarantine(df, value_col, keep).write.mode("overwrite").parquet(quarantine_path)
         counts["bad"] = spark.read.parquet(quarantine_path).count()
-    del good_acc, bad_acc
     return counts
 
 

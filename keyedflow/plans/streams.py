@@ -61,35 +61,34 @@ def sensor_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
             .parquet(f"{run}/readings").select("seq", "id", "ts", "vc"))
 
 
-def _readings_out(r: DataFrame) -> list[str]:
-    return ["seq", "id", "ts", "vc"]
+READING_COLUMNS = ["seq", "id", "ts", "vc"]
 
 
 def sensor_peak_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-sensor running arg-max, newer reading on ties."""
     r = _stream_readings(spark, folder)
-    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], _readings_out(r), "vc", ["ts"],
+    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
                                               "latest"), "sensor_peak_latest_stream")
 
 
 def sensor_peak_earliest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-sensor running arg-max, older reading on ties."""
     r = _stream_readings(spark, folder)
-    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], _readings_out(r), "vc", ["ts"],
+    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
                                               "earliest"), "sensor_peak_earliest_stream")
 
 
 def sensor_rolling_max_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-sensor running max level with the first reading's ts."""
     r = _stream_readings(spark, folder)
-    return run_to_table(running_max_stream(r, ["id"], ["seq"], _readings_out(r), "vc", ["ts"]),
+    return run_to_table(running_max_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"]),
                         "sensor_rolling_max_stream")
 
 
 def sensor_running_total_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming per-sensor rolling reduce: own ts, running level total."""
     r = _stream_readings(spark, folder)
-    return run_to_table(running_sum_stream(r, ["id"], ["seq"], _readings_out(r), "vc"),
+    return run_to_table(running_sum_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc"),
                         "sensor_running_total_stream")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,12 +15,12 @@ from keyedflow.operators.udf import keyed_process, process_rows
 from keyedflow.plans.sql import DOCUMENT_WORDS_SQL, LINE_WORDS_SQL
 from keyedflow.sinks.text import tuple_line, write_lines
 from keyedflow.session import run_folder
-from keyedflow.sources.files import read_table
+from keyedflow.sources.files import read_table, spread_scan
 
 
 def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Batch word count over the documents: lines cut at LF, words at single spaces."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = spread_scan(read_table(spark, folder, "documents").select("doc_id", "text"))
     return word_totals(document_words(docs))
 
 
@@ -31,7 +32,7 @@ SELECT word, count(*)::BIGINT AS cnt FROM ({DOCUMENT_WORDS_SQL}) GROUP BY word
 def documents_rolling_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each word occurrence of the documents, in (doc_id, line_no, pos) order,
     with the running count of that exact word."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = spread_scan(read_table(spark, folder, "documents").select("doc_id", "text"))
     return rolling_count(document_words(docs), ["word"], ["doc_id", "line_no", "pos"])
 
 
@@ -107,9 +108,9 @@ class CountOccurrences:
 
     def __call__(self, key, rows, state):
         seen = 0 if state is None else int(state[0])
-        out = rows[["seq", "pos", "word"]].copy()
-        out["cnt"] = range(seen + 1, seen + len(rows) + 1)
-        return out, (seen + len(rows),)
+        out = {c: rows[c].to_numpy() for c in ("seq", "pos", "word")}
+        out["cnt"] = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
+        return pd.DataFrame(out), (seen + len(rows),)
 
     def run_batch(self, rows, run_ids, state):
         """The same count for a whole batch of key runs at once."""

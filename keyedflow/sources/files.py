@@ -13,6 +13,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin over ``min_partitions`` partitions (default: the
+    cluster's default parallelism) when its scan yields fewer.
+
+    A Parquet file is split only at row-group boundaries, so a small table
+    written as one row group is read by one task; heavy per-row work after
+    the scan (splitting long texts) would then run on one core.  Large
+    inputs already scan in many partitions and are left as they are.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def scan_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per line of the text files at ``path`` (a file, folder or glob).
 

@@ -29,9 +29,9 @@ class RunningCount:
 
     def __call__(self, key, rows: pd.DataFrame, state):
         start = 0 if state is None else int(state[0])
-        out = rows[self.out_cols].copy()
+        out = {c: rows[c].to_numpy() for c in self.out_cols}
         out[self.cnt] = np.arange(start + 1, start + len(rows) + 1, dtype="int64")
-        return out, (start + len(rows),)
+        return pd.DataFrame(out), (start + len(rows),)
 
 
 class RunningSum:
@@ -49,10 +49,13 @@ class RunningSum:
         vals, mask = _ints(rows[self.value])
         run = total + np.cumsum(vals)
         seen_run = seen | (np.cumsum(mask) > 0)
-        out = rows[self.out_cols].copy()
-        out[self.value] = pd.array(np.where(seen_run, run, 0), dtype="Int64")
-        out.loc[~seen_run, self.value] = pd.NA
-        return out, (int(run[-1]), bool(seen_run[-1]))
+        out = {c: rows[c].to_numpy() for c in self.out_cols}
+        if seen_run.all():
+            out[self.value] = run
+        else:
+            out[self.value] = pd.array(run, dtype="Int64")
+            out[self.value][~seen_run] = pd.NA
+        return pd.DataFrame(out), (int(run[-1]), bool(seen_run[-1]))
 
 
 class RunningArgMax:
@@ -83,9 +86,12 @@ class RunningArgMax:
         best_idx = np.maximum.accumulate(np.where(wins, np.arange(n), -1))
         found = best_idx >= 0
         take = np.where(found, best_idx, 0)
-        out = rows[self.out_cols].copy()
+        out = {c: rows[c].to_numpy() for c in self.out_cols}
         stored = dict(zip([self.by] + self.fields, state[1:])) if has else {}
         for col in [self.by] + self.fields:
+            if found.all():
+                out[col] = rows[col].to_numpy()[take]
+                continue
             picked = rows[col].to_numpy(dtype=object)[take]
             picked[~found] = stored.get(col)
             out[col] = picked
@@ -96,7 +102,7 @@ class RunningArgMax:
             new_state = tuple(state)
         else:
             new_state = (False, 0, *[None for _ in self.fields])
-        return out, new_state
+        return pd.DataFrame(out), new_state
 
 
 def _plain(x):
@@ -123,9 +129,10 @@ class RunningMax:
             has, start, first = bool(state[0]), int(state[1]), list(state[2:])
         running = np.maximum(np.maximum.accumulate(v), start)
         seen = has | (np.cumsum(mask) > 0)
-        out = rows[self.out_cols].copy()
-        out[self.value] = pd.Series(running).astype(object).where(seen, None).to_numpy()
+        out = {c: rows[c].to_numpy() for c in self.out_cols}
+        out[self.value] = running if seen.all() else (
+            pd.Series(running).astype(object).where(seen, None).to_numpy())
         for f, val in zip(self.first, first):
-            out[f] = val
+            out[f] = np.full(len(rows), val, dtype=object) if val is None else np.repeat(val, len(rows))
         new_has = bool(seen[-1])
-        return out, (new_has, int(running[-1]) if new_has else 0, *first)
+        return pd.DataFrame(out), (new_has, int(running[-1]) if new_has else 0, *first)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.session import run_folder
 
@@ -38,6 +39,18 @@ def run_to_table(stream: DataFrame, name: str, folder: str | None = None,
     return read_output(spark, folder, stream.schema)
 
 
+def start_to_table(stream: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start ``stream`` as a long-running query appending to ``folder/output``.
+
+    ``trigger`` defaults to a micro-batch every 10 seconds; the checkpoint in
+    ``folder/checkpoint`` lets a restarted query continue where it stopped.
+    """
+    return (stream.writeStream.format("parquet").outputMode("append")
+            .option("path", f"{folder}/output")
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def read_output(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The committed output of a :func:`run_to_table` folder."""
     return spark.read.schema(schema).parquet(f"{folder}/output")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from typing import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,8 +38,7 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     order_by = list(order_by)
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(order_by, kind="stable", na_position="first").reset_index(drop=True)
+        rows = in_order(list(chunks), order_by)
         before = tuple(state.get) if state.exists else None
         out, after = process(key, rows, before)
         state.update(tuple(after))
@@ -48,6 +48,20 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[
         step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
+def in_order(chunks: list[pd.DataFrame], order_by: Sequence[str]) -> pd.DataFrame:
+    """One key's chunks as one frame sorted by ``order_by`` (nulls first)."""
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(rows) < 2:
+        return rows.reset_index(drop=True)
+    columns = [rows[c] for c in order_by]
+    if all(c.dtype.kind in "iub" for c in columns):
+        perm = np.lexsort([c.to_numpy() for c in reversed(columns)])
+        if np.all(perm[1:] > perm[:-1]):
+            return rows.reset_index(drop=True)
+        return rows.take(perm).reset_index(drop=True)
+    return rows.sort_values(list(order_by), kind="stable", na_position="first").reset_index(drop=True)
+
+
 def _fields(df: DataFrame, names: Sequence[str]) -> list[T.StructField]:
     return [df.schema[n] for n in names]
 

@@ -1,7 +1,5 @@
 """Splitting, strict integers, reading parse and rendering."""
 
-from pyspark.sql import functions as F
-
 from keyedflow.functions.numbers import strict_int
 from keyedflow.functions.readings import parse_reading, printed_reading, reading_json
 from keyedflow.functions.text import split_lines, split_words, strip_final_cr
@@ -74,4 +72,3 @@ def test_reading_json_and_printed_form(spark):
     assert got[2] == '{"id":"é","ts":3,"vc":-4}'
     printed = df.limit(1).select(printed_reading()).first()[0]
     assert printed == "WaterSensor(id=s1, ts=10, vc=5)"
-    assert F is not None

@@ -98,3 +98,23 @@ def test_word_count_stream_chunks_and_restart(spark, scratch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     table = rolling_count(words(spark.createDataFrame(PART1 + PART2, LINES)), ["word"], ["seq", "pos"])
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in table.collect())
+
+
+def test_fan_out_stream_writes_each_branch(spark, scratch):
+    from keyedflow.operators.partitioning import partition_by_key, partition_rebalance
+    from keyedflow.sinks.fanout import fan_out_stream
+    from keyedflow.sources.files import scan_text
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    _land(spark, land, "a", PART1 + PART2, time.time() - 10)
+    stream = stream_table(spark, land, LINES, glob="*.parquet")
+    query = fan_out_stream(stream, {"same": lambda d: d,
+                                    "keyBy": lambda d: partition_by_key(d, 4, ["value"]),
+                                    "rebalance": lambda d: partition_rebalance(d, 4)},
+                           f"{scratch}/out", trigger={"availableNow": True})
+    query.awaitTermination()
+    for branch in ("same", "keyBy", "rebalance"):
+        lines = [r[0] for r in scan_text(spark, f"{scratch}/out/{branch}").collect()]
+        assert sorted(line.split("> ", 1)[1] for line in lines) == sorted(v for _, v in PART1 + PART2)
+        assert all(line.startswith(f"{branch}:") for line in lines)
