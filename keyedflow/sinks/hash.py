@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.readings import reading_json
+from keyedflow.operators.final import latest_per_key
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
 
@@ -26,21 +27,26 @@ HASH_COLUMNS = ["hash_key", "field", "value"]
 def latest_json(readings: DataFrame, key: str = "id", order_by: Sequence[str] = ("seq",)) -> DataFrame:
     """Per ``key``, the JSON of its last reading in ``order_by`` order: (field, value).
 
-    A two-phase aggregate: the max of (order, json) is combined map-side.
+    A two-phase aggregate of the last ts and vc, combined map-side; the JSON
+    is rendered once per key after the aggregate.
     """
-    last = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                          reading_json("id", "ts", "vc").alias("_json")))
-    return (readings.groupBy(key).agg(last.alias("_last"))
-            .select(F.col(key).alias("field"), F.col("_last._json").alias("value")))
+    last = latest_per_key(readings, [key], list(order_by), ["ts", "vc"])
+    return last.select(F.col(key).alias("field"),
+                       reading_json(F.col(key), "ts", "vc").alias("value"))
 
 
 def upsert(current: DataFrame, updates: DataFrame, hash_key: str) -> DataFrame:
     """The hash ``current`` after setting the ``(field, value)`` rows of
-    ``updates`` in ``hash_key``.  Other fields and hash keys stay unchanged."""
-    upd = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value")
-    kept = current.select(*HASH_COLUMNS).join(upd.select("hash_key", "field"),
-                                              ["hash_key", "field"], "left_anti")
-    return kept.unionByName(upd)
+    ``updates`` in ``hash_key``.  Other fields and hash keys stay unchanged.
+
+    Both inputs are read once: their union is grouped by (hash key, field)
+    and an update wins over a stored value.
+    """
+    both = (current.select(*HASH_COLUMNS, F.lit(0).alias("_kf_new"))
+            .unionByName(updates.select(F.lit(hash_key).alias("hash_key"), "field", "value",
+                                        F.lit(1).alias("_kf_new"))))
+    return (both.groupBy("hash_key", "field")
+            .agg(F.max_by("value", "_kf_new").alias("value")))
 
 
 class RedisHash:
