@@ -65,23 +65,62 @@ def split_good_bad(df: DataFrame, value_col: str = "value",
             quarantine(df, value_col, keep))
 
 
-def ingest_readings(df: DataFrame, readings_path: str, quarantine_path: str | None = None,
-                    value_col: str = "value", keep: list[str] | None = None,
-                    on_error: str = "drop") -> dict[str, int]:
-    """Write the readings table (and the quarantine) and return line counts.
-
-    With ``on_error="fail"`` a malformed line fails the write job; Spark's
-    commit protocol then leaves no output behind.  The counts are read from
-    the written tables' Parquet footers, not by scanning the input again.
+READINGS = "reading"
+QUARANTINE = "quarantine"
+
+
+def parse_outcomes(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Every line once, typed or set aside: ``keep`` columns, id, ts, vc, and for
+    bad lines the line and its reason; ``outcome`` is ``reading`` or ``quarantine``."""
+    keep = list(keep if keep is not None else ["seq"])
+    parsed = with_parsed(df, value_col)
+    reason = F.col(f"{_PARSED}.reason")
+    bad = reason.isNotNull()
+    return parsed.select(
+        *keep, F.col(f"{_PARSED}.id").alias("id"), F.col(f"{_PARSED}.ts").alias("ts"),
+        F.col(f"{_PARSED}.vc").alias("vc"),
+        F.when(bad, F.col(value_col)).alias(value_col), reason.alias("reason"),
+        F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(READINGS)).alias("outcome"))
+
+
+def ingest_readings(df: DataFrame, folder: str, value_col: str = "value",
+                    keep: list[str] | None = None, on_error: str = "drop") -> dict[str, int]:
+    """Write the readings table and the quarantine of bad lines; return counts.
+
+    Both come from one pass over the input, written as one Parquet dataset
+    partitioned by ``outcome``: ``folder/outcome=reading`` holds the
+    readings and ``folder/outcome=quarantine`` the bad lines with their
+    reason (read them with :func:`read_readings` and :func:`read_quarantine`).
+    With ``on_error="fail"`` a malformed line fails the write instead, and
+    Spark's commit protocol leaves no output behind.  Counts come from the
+    written files' footers.
     """
     spark = df.sparkSession
-    readings = parse_readings(df, value_col, keep, on_error=on_error)
-    readings.write.mode("overwrite").parquet(readings_path)
-    counts = {"good": spark.read.parquet(readings_path).count()}
-    if quarantine_path is not None:
-        quarantine(df, value_col, keep).write.mode("overwrite").parquet(quarantine_path)
-        counts["bad"] = spark.read.parquet(quarantine_path).count()
-    return counts
+    if on_error == "fail":
+        parse_readings(df, value_col, keep, on_error="fail").withColumn(
+            "outcome", F.lit(READINGS)).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+        return {"good": _outcome(spark, folder, READINGS).count(), "bad": 0}
+    parse_outcomes(df, value_col, keep).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return {"good": _outcome(spark, folder, READINGS).count(),
+            "bad": _outcome(spark, folder, QUARANTINE).count()}
+
+
+def _outcome(spark, folder: str, outcome: str) -> DataFrame:
+    data = spark.read.parquet(folder)
+    return data.filter(F.col("outcome") == F.lit(outcome))
+
+
+def read_readings(spark, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """The readings written by :func:`ingest_readings`: ``keep`` columns, id, ts, vc."""
+    keep = list(keep if keep is not None else ["seq"])
+    return _outcome(spark, folder, READINGS).select(*keep, "id", "ts", "vc")
+
+
+def read_quarantine(spark, folder: str, keep: list[str] | None = None,
+                    value_col: str = "value") -> DataFrame:
+    """The bad lines written by :func:`ingest_readings`, with their reason."""
+    keep = list(keep if keep is not None else ["seq"])
+    return _outcome(spark, folder, QUARANTINE).select(*keep, value_col, "reason")
 
 
 def even_lines(df: DataFrame, value_col: str = "value", on_error: str = "drop") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.readings import printed_reading, reading_json
 from keyedflow.operators.final import final_max_by, final_total
-from keyedflow.operators.parsing import ingest_readings, quarantine, with_parsed
+from keyedflow.operators.parsing import ingest_readings, quarantine, read_readings, with_parsed
 from keyedflow.operators.rolling import (rolling_max, rolling_max_by, rolling_reduce_sum)
 from keyedflow.operators.udf import TaskInfo, fold_rows, map_with_lifecycle
 from keyedflow.plans.common import sensor_readings
@@ -38,15 +38,15 @@ def sensor_file_readings(spark: SparkSession, folder: str) -> DataFrame:
     committed.  Returns the written table.
     """
     out = run_folder(spark, "sensor_file_readings")
-    ingest_readings(_lines(spark, folder), f"{out}/readings", on_error="fail")
-    return spark.read.parquet(f"{out}/readings")
+    ingest_readings(_lines(spark, folder), out, on_error="fail")
+    return read_readings(spark, out)
 
 
 def sensor_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the good readings and the quarantine of bad lines; return the readings."""
     out = run_folder(spark, "sensor_lines_quarantine")
-    ingest_readings(_lines(spark, folder), f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings")
+    ingest_readings(_lines(spark, folder), out)
+    return read_readings(spark, out)
 
 
 SENSOR_LINES_QUARANTINE_SQL = READINGS_SQL

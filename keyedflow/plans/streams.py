@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.operators.parsing import even_lines, parse_readings, quarantine
+from keyedflow.operators.parsing import even_lines, ingest_readings, parse_readings, read_readings
 from keyedflow.operators.transforms import words
 from keyedflow.operators.udf import FoldProcess
 from keyedflow.plans.generated import SEED, START_MS
@@ -49,16 +49,10 @@ def sensor_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
     run = run or run_folder(spark, "sensor_stream_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parse_readings(batch).write.mode("overwrite").parquet(f"{run}/readings/batch={batch_id}")
-            quarantine(batch).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        ingest_readings(batch, f"{run}/lines/batch={batch_id}")
 
     run_batches(_sensor_stream(spark, folder), "sensor_stream_ingest", handle, folder=run)
-    return (spark.read.schema("seq bigint, id string, ts bigint, vc int, batch int")
-            .parquet(f"{run}/readings").select("seq", "id", "ts", "vc"))
+    return read_readings(spark, f"{run}/lines")
 
 
 READING_COLUMNS = ["seq", "id", "ts", "vc"]

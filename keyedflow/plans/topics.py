@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from keyedflow.operators.parsing import parse_readings, quarantine
+from keyedflow.operators.parsing import ingest_readings, parse_readings, quarantine, read_readings
 from keyedflow.operators.transforms import union_all
 from keyedflow.plans.common import sensor_readings
 from keyedflow.session import run_folder
@@ -42,11 +42,10 @@ def _topic_readings_split(spark: SparkSession, folder: str, topic: str):
 def topic_readings(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Typed readings of the topic's records, each record once; null and
     malformed records are written to a quarantine beside the readings."""
-    good, bad = _topic_readings_split(spark, folder, topic)
+    lines = topic_lines(_records(spark, folder), topic, keep=("partition", "offset"))
     out = run_folder(spark, "topic_readings")
-    good.write.parquet(f"{out}/readings")
-    bad.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings")
+    ingest_readings(lines, out, keep=["partition", "offset"])
+    return read_readings(spark, out, keep=["partition", "offset"])
 
 
 def union_all_readings(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:

@@ -81,3 +81,30 @@ def test_stream_job_matches_table_sql(spark, data_dir, job, sql):
 def test_strict_jobs_fail_on_bad_lines(spark, data_dir, job):
     with pytest.raises(Exception, match="malformed line|not an integer"):
         job(spark, f"{data_dir}/sf0.01")
+
+
+def test_ingest_writes_readings_and_quarantine_in_one_pass(spark, data_dir, scratch):
+    from keyedflow.operators.parsing import ingest_readings, read_quarantine, read_readings
+    from keyedflow.sources.files import read_table
+
+    folder = f"{data_dir}/odd"
+    con = duck(folder)
+    counts = ingest_readings(read_table(spark, folder, "sensor_lines"), f"{scratch}/out")
+    assert same(read_readings(spark, f"{scratch}/out"), con, sensors.SENSOR_LINES_QUARANTINE_SQL)[0]
+    assert same(read_quarantine(spark, f"{scratch}/out"), con, sensors.PARSE_ERROR_LINES_SQL)[0]
+    total = con.execute("SELECT count(*) FROM sensor_lines").fetchall()[0][0]
+    assert counts["good"] + counts["bad"] == total
+
+
+def test_failed_ingest_commits_nothing(spark, data_dir, scratch):
+    import os
+
+    from keyedflow.operators.parsing import ingest_readings
+    from keyedflow.sources.files import read_table
+
+    out = f"{scratch}/out"
+    with pytest.raises(Exception, match="malformed line"):
+        ingest_readings(read_table(spark, f"{data_dir}/sf0.01", "sensor_lines"), out, on_error="fail")
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")] \
+        if os.path.exists(out) else []
+    assert written == [] and not os.path.exists(f"{out}/_SUCCESS")
