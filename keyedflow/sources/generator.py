@@ -1,6 +1,6 @@
 """Seeded stand-in sensor readings.
 
-One reading per row of a driving table, keyed by that row's ``seq``: the id is
+One reading per row of a source table, keyed by that row's ``seq``: the id is
 ``sensor_`` and a draw from 0 to ``ids - 1``, the level a draw from 0 to
 ``levels - 1``, and the time steps by ``step_ms`` per row of each of
 ``instances`` generator instances.  Draws hash the seed and ``seq``, so the
@@ -35,13 +35,13 @@ def reading_columns(seq: str, rank: str, seed: int, instances: int, start_ms: in
     ]
 
 
-def generate_readings(driver: DataFrame, seed: int = 42, instances: int = INSTANCES,
+def generate_readings(source: DataFrame, seed: int = 42, instances: int = INSTANCES,
                       start_ms: int = 0, seq_col: str = "seq", rank_col: str | None = None) -> DataFrame:
-    """Rows ``(seq, id, ts, vc)``: one stand-in reading per row of ``driver``.
+    """Rows ``(seq, id, ts, vc)``: one stand-in reading per row of ``source``.
 
     With ``rank_col`` the 0-based rank of the row in ``seq`` order is kept too.
     """
-    ranked = with_rank(driver.select(F.col(seq_col).alias("seq")), "seq", out="_kf_r")
+    ranked = with_rank(source.select(F.col(seq_col).alias("seq")), "seq", out="_kf_r")
     out = ranked.select("seq", *reading_columns("seq", "_kf_r", seed, instances, start_ms),
                         *([F.col("_kf_r").alias(rank_col)] if rank_col else []))
     return out

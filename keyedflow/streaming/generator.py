@@ -24,19 +24,19 @@ from keyedflow.sources.generator import INSTANCES, generate_readings
 BLOCK_ROWS = 4_000_000
 
 
-def generate_stream(driver: DataFrame, rate: int, seed: int = 42, instances: int = INSTANCES,
+def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int = INSTANCES,
                     start_ms: int = 0, folder: str | None = None,
                     timeout_s: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Emit one stand-in reading per row of ``driver``, ``rate`` per micro-batch,
+    """Emit one stand-in reading per row of ``source``, ``rate`` per micro-batch,
     and stop when all are out.  Returns the emitted rows; passing the same
     ``folder`` again resumes from its checkpoint."""
-    spark = driver.sparkSession
+    spark = source.sparkSession
     folder = folder or run_folder(spark, "generated_readings_stream")
     staged = f"{folder}/staged"
     try:
         total = spark.read.parquet(staged).count()
     except Exception:  # first run: build and store the readings by chunk
-        rows = generate_readings(driver, seed, instances, start_ms, rank_col="_r")
+        rows = generate_readings(source, seed, instances, start_ms, rank_col="_r")
         block = F.floor(F.col("_r") / F.lit(block_rows)).cast("bigint")
         (rows.withColumn("block", block).repartitionByRange("block", "_r")
          .sortWithinPartitions("_r").write.partitionBy("block").mode("overwrite").parquet(staged))
