@@ -2,9 +2,10 @@
 
 A reading is ``(id string, ts bigint, vc int)``: sensor id, time and water
 level.  A line parses if, cut into words by
-:func:`keyedflow.functions.text.split_words`, it has at least three pieces: the id is piece 1 as it is (it may be empty), ``ts`` is
-piece 2 as a strict 64-bit integer and ``vc`` is piece 3 as a strict 32-bit
-integer.  Further pieces are ignored.
+:func:`keyedflow.functions.text.split_words`, it has at least three pieces:
+the id is piece 1 as it is (it may be empty), ``ts`` is piece 2 as a strict
+64-bit integer and ``vc`` is piece 3 as a strict 32-bit integer.  Further
+pieces are ignored.
 """
 
 from __future__ import annotations

@@ -97,17 +97,22 @@ class HotBuckets:
 
 def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                     split_rows: int | None = DEFAULT_SPLIT_ROWS,
-                    broadcast_rows: int = BROADCAST_ROWS) -> HotBuckets | None:
+                    broadcast_rows: int = BROADCAST_ROWS,
+                    row_bound: int | None = None) -> HotBuckets | None:
     """Cut the order range of every key with more than ``split_rows`` rows
     into buckets of about ``split_rows`` rows.
 
     A map-side combined pass counts rows per key and finds each key's order
     range.  Returns None when no key is that large, or when the first order
-    column is not a number or a time.  The table of split keys has at most
+    column is not a number or a time.  ``row_bound``, a known upper bound on
+    the rows of ``df`` (say, a source table's row count from its file
+    footers), skips the pass when no key could reach ``split_rows``.  The table of split keys has at most
     (rows / split_rows) rows and is broadcast when that count is at most
     ``broadcast_rows``.
     """
     keys, order_by = list(keys), list(order_by)
+    if row_bound is not None and split_rows and row_bound <= split_rows:
+        return None
     numbered = order_number(df, order_by[0]) if (split_rows and order_by) else None
     if numbered is None:
         return None
@@ -145,7 +150,7 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             specs: Sequence[Running], *, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-            broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+            broadcast_rows: int = BROADCAST_ROWS, row_bound: int | None = None) -> DataFrame:
     """``df`` with one running aggregate column per spec.
 
     ``split_rows=None`` always uses one running window per key.  Otherwise
@@ -156,7 +161,7 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         if s.op not in _AGGS:
             raise ValueError(f"unsupported running aggregate {s.op!r}")
     frame = (Window.unboundedPreceding, Window.currentRow)
-    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows)
+    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows, row_bound)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
         return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})

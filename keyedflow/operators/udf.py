@@ -265,7 +265,8 @@ def _as_struct(spark, schema: T.StructType | str) -> T.StructType:
 def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
               fn: Callable[[dict, dict], dict], fields: Sequence[str],
               schema: T.StructType | str, carry: Sequence[str] = (),
-              associative: bool = False, split_rows: int | None = None) -> DataFrame:
+              associative: bool = False, split_rows: int | None = None,
+              row_bound: int | None = None) -> DataFrame:
     """User-defined rolling reduce on a table: one output row per input row.
 
     ``fn`` need not be associative: each key's rows are folded in order, by
@@ -273,13 +274,15 @@ def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     than ``split_rows`` rows are cut into order buckets folded in parallel;
     each bucket's total is folded into a prefix over the buckets before it,
     and each row's result is ``fn(prefix, result within its bucket)``.
-    ``schema`` lists the ``carry`` columns, then the ``fields``.
+    ``schema`` lists the ``carry`` columns, then the ``fields``; ``row_bound``
+    is as in :func:`keyedflow.operators.rolling.hot_key_buckets`.
     """
     keys, order_by, fields, carry = list(keys), list(order_by), list(fields), list(carry)
     schema = _as_struct(df.sparkSession, schema)
     split = None
     if associative:
-        split = hot_key_buckets(df, keys, order_by, split_rows or DEFAULT_SPLIT_ROWS)
+        split = hot_key_buckets(df, keys, order_by, split_rows or DEFAULT_SPLIT_ROWS,
+                                row_bound=row_bound)
     if split is None:
         return keyed_process(df, keys, order_by, FoldProcess(fn, fields, carry), schema)
 

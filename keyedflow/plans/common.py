@@ -14,6 +14,11 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return parse_readings(read_table(spark, folder, "sensor_lines").select("seq", "value"))
 
 
+def row_count(spark: SparkSession, folder: str, name: str) -> int:
+    """Row count of a landed table, read from its Parquet footers."""
+    return read_table(spark, folder, name).count()
+
+
 def events_as_readings(events: DataFrame) -> DataFrame:
     """Shared events seen as readings, with their arrival-order columns.
 

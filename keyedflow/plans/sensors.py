@@ -16,7 +16,7 @@ from keyedflow.operators.final import final_max_by, final_total
 from keyedflow.operators.parsing import ingest_readings, quarantine, read_readings, with_parsed
 from keyedflow.operators.rolling import (rolling_max, rolling_max_by, rolling_reduce_sum)
 from keyedflow.operators.udf import TaskInfo, fold_rows, map_with_lifecycle
-from keyedflow.plans.common import sensor_readings
+from keyedflow.plans.common import row_count, sensor_readings
 from keyedflow.plans.sql import PARSED_LINES_SQL, READINGS_SQL
 from keyedflow.session import run_folder
 from keyedflow.sinks.hash import latest_json, upsert
@@ -27,6 +27,11 @@ from keyedflow.sources.files import read_table
 ORDER = ["seq"]
 
 
+def _bound(spark: SparkSession, folder: str) -> dict:
+    # Readings never outnumber landed lines: a cheap bound on any sensor's rows.
+    return {"row_bound": row_count(spark, folder, "sensor_lines")}
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_lines").select("seq", "value")
 
@@ -66,7 +71,8 @@ def readings_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _json_sql(alias: str = "json") -> str:
-    return f"""'{{"id":' || to_json(id) || ',"ts":' || CAST(ts AS VARCHAR) || ',"vc":' || CAST(vc AS VARCHAR) || '}}' AS {alias}"""
+    return (f"""'{{"id":' || to_json(id) || ',"ts":' || CAST(ts AS VARCHAR)"""
+            f"""|| ',"vc":' || CAST(vc AS VARCHAR) || '}}' AS {alias}""")
 
 
 READINGS_TO_JSON_SQL = f"SELECT seq, {_json_sql()} FROM ({READINGS_SQL})"
@@ -74,11 +80,13 @@ READINGS_TO_JSON_SQL = f"SELECT seq, {_json_sql()} FROM ({READINGS_SQL})"
 
 def sensor_peak_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor running arg-max of vc; a tie takes the newer reading."""
-    return rolling_max_by(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"], tie="latest")
+    return rolling_max_by(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"], tie="latest",
+                          **_bound(spark, folder))
 
 
 def _window_sql(select: str) -> str:
-    return f"SELECT seq, id, {select} FROM ({READINGS_SQL}) WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return (f"SELECT seq, id, {select} FROM ({READINGS_SQL}) WINDOW w AS "
+            "(PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
 
 
 SENSOR_PEAK_LATEST_SQL = _window_sql(
@@ -87,7 +95,8 @@ SENSOR_PEAK_LATEST_SQL = _window_sql(
 
 def sensor_peak_earliest(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor running arg-max of vc; a tie keeps the older reading."""
-    return rolling_max_by(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"], tie="earliest")
+    return rolling_max_by(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"], tie="earliest",
+                          **_bound(spark, folder))
 
 
 SENSOR_PEAK_EARLIEST_SQL = _window_sql(
@@ -96,7 +105,8 @@ SENSOR_PEAK_EARLIEST_SQL = _window_sql(
 
 def sensor_rolling_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor running max of vc, with the ts of the sensor's first reading."""
-    return rolling_max(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"])
+    return rolling_max(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"],
+                       **_bound(spark, folder))
 
 
 SENSOR_ROLLING_MAX_SQL = _window_sql("first_value(ts) OVER w AS ts, max(vc) OVER w AS vc")
@@ -104,7 +114,8 @@ SENSOR_ROLLING_MAX_SQL = _window_sql("first_value(ts) OVER w AS ts, max(vc) OVER
 
 def sensor_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor rolling reduce: own ts and the running total of vc (bigint)."""
-    return rolling_reduce_sum(sensor_readings(spark, folder), ["id"], ORDER, "vc")
+    return rolling_reduce_sum(sensor_readings(spark, folder), ["id"], ORDER, "vc",
+                              **_bound(spark, folder))
 
 
 SENSOR_RUNNING_TOTAL_SQL = _window_sql("ts, CAST(sum(vc) OVER w AS BIGINT) AS vc")
@@ -269,7 +280,8 @@ def reduce_custom(spark: SparkSession, folder: str, split_rows: int | None = Non
     """
     readings = sensor_readings(spark, folder).withColumn("vc", F.col("vc").cast("bigint"))
     return fold_rows(readings, ["id"], ORDER, sum_levels, ["id", "ts", "vc"], REDUCE_SCHEMA,
-                     carry=["seq"], associative=True, split_rows=split_rows)
+                     carry=["seq"], associative=True, split_rows=split_rows,
+                     row_bound=None if split_rows else _bound(spark, folder)["row_bound"])
 
 
 REDUCE_CUSTOM_SQL = SENSOR_RUNNING_TOTAL_SQL
