@@ -118,3 +118,39 @@ def test_fan_out_stream_writes_each_branch(spark, scratch):
         lines = [r[0] for r in scan_text(spark, f"{scratch}/out/{branch}").collect()]
         assert sorted(line.split("> ", 1)[1] for line in lines) == sorted(v for _, v in PART1 + PART2)
         assert all(line.startswith(f"{branch}:") for line in lines)
+
+
+def test_landed_sensor_lines_in_several_files(spark, data_dir, scratch):
+    """The shared sensor lines landed as four files by arrival order; the
+    stream runs over the first two, stops, and resumes over all four."""
+    import pyarrow.parquet as pq
+
+    from keyedflow.plans.sensors import sensor_peak_latest
+
+    table = pq.read_table(f"{data_dir}/sf0.01/sensor_lines.parquet").select(["seq", "value"])
+    table = table.sort_by("seq")
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    now = time.time()
+    bounds = [0, table.num_rows // 4, table.num_rows // 2, 3 * table.num_rows // 4, table.num_rows]
+
+    def land_part(i):
+        path = f"{land}/sensor_lines-{i}.parquet"
+        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+        os.utime(path, (now - 100 + i, now - 100 + i))
+
+    def stream():
+        lines = stream_table(spark, land, LINES, glob="*.parquet", max_files_per_trigger=1)
+        return running_max_by_stream(parse_readings(lines), ["id"], ["seq"],
+                                     ["seq", "id", "ts", "vc"], "vc", ["ts"], "latest")
+
+    run = f"{scratch}/run"
+    land_part(0)
+    land_part(1)
+    first = run_to_table(stream(), "landed", folder=run).count()
+    land_part(2)
+    land_part(3)
+    out = run_to_table(stream(), "landed", folder=run)
+    want = sensor_peak_latest(spark, f"{data_dir}/sf0.01")
+    assert 0 < first < out.count()
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())
