@@ -26,15 +26,16 @@ def _fixed_width(df: DataFrame, fields: Sequence[str]) -> bool:
                                                     T.TimestampNTZType)) for f in fields)
 
 
-def _rank_key(by: Column, order: Column) -> Column:
-    """One decimal that orders rows by ``by``, then ``order`` (both integral).
+def _rank_key(by: Column, order: Column, sign: int = 1) -> Column:
+    """One decimal that orders rows by ``by``, then ``sign * order`` (both integral).
 
     Keeping the aggregation buffer a fixed-width number lets Spark use a hash
     aggregate instead of sorting every map task's rows.
     """
     shift = F.lit(Decimal(2**64)).cast("decimal(38,0)")
     offset = F.lit(Decimal(2**63)).cast("decimal(38,0)")
-    return by.cast("decimal(38,0)") * shift + (order.cast("decimal(38,0)") + offset)
+    signed = order.cast("decimal(38,0)") * F.lit(sign).cast("decimal(38,0)")
+    return by.cast("decimal(38,0)") * shift + (signed + offset)
 
 
 def grouped_sum(df: DataFrame, keys: Sequence[str], value: str, out: str = "cnt") -> DataFrame:
@@ -57,7 +58,7 @@ def final_max_by(df: DataFrame, keys: Sequence[str], by: str, order_by: Sequence
     sign = 1 if tie == "latest" else -1
     if (isinstance(df.schema[by].dataType, _INTEGRAL) and _single_integral(df, order_by)
             and _fixed_width(df, fields)):
-        key = F.when(F.col(by).isNotNull(), _rank_key(F.col(by), F.col(order_by[0]) * F.lit(sign)))
+        key = F.when(F.col(by).isNotNull(), _rank_key(F.col(by), F.col(order_by[0]), sign))
         aggs = [F.max_by(F.col(f), key).alias(f) for f in fields if f != by]
         out = df.groupBy(*keys).agg(F.max_by(F.col(by), key).alias(by), *aggs)
         return out.select(*keys, by, *[f for f in fields if f != by])

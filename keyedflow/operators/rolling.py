@@ -17,6 +17,7 @@ aggregates (sum, max, min and arg-max as the max of a struct).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 from typing import Sequence
 
@@ -199,7 +200,10 @@ def _later_first(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
             raise ValueError(f"order column {name!r} must be numeric or a time for earliest ties")
         num, integral = numbered
         if integral:
-            out.append(F.when(num.isNull(), F.lit(2**63 - 1)).otherwise(-num))
+            # Negated as a decimal: the lowest long has no negation as a long.
+            wide = num.cast("decimal(20,0)")
+            out.append(F.when(num.isNull(), F.lit(Decimal(2**63)).cast("decimal(20,0)"))
+                       .otherwise(-wide))
         else:
             out.append(F.when(num.isNull(), F.lit(float("inf"))).otherwise(-num))
     return out

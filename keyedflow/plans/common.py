@@ -23,14 +23,15 @@ def events_as_readings(events: DataFrame) -> DataFrame:
     """Shared events seen as readings, with their arrival-order columns.
 
     seq = event_id; id = 'sensor_' and user_id; ts = whole milliseconds since
-    1970-01-01 of the zone-less ts, rounded down; vc = floor(value) as int.
+    1970-01-01 of the zone-less ts, rounded down; vc = floor(value) as int
+    (null when it does not fit, rather than failing the job).
     Arrival order: seq, then the raw ts, value and user_id (``_o_*``), nulls first.
     """
     return events.select(
         F.col("event_id").alias("seq"),
         F.concat(F.lit("sensor_"), F.col("user_id").cast("string")).alias("id"),
         F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)").alias("ts"),
-        F.floor("value").cast("int").alias("vc"),
+        F.floor("value").try_cast("int").alias("vc"),
         F.col("ts").alias("_o_ts"), F.col("value").alias("_o_value"),
         F.col("user_id").alias("_o_user"),
     )

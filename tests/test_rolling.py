@@ -94,3 +94,22 @@ def test_final_aggregates(spark):
     tot = {r["id"]: (r["ts"], r["vc"], r["n"]) for r in
            final_total(df, ["id"], ["seq"], "vc", ["ts"], "n").collect()}
     assert tot == {"s1": (9, 26, 4), "s2": (15, 5, 2)}
+
+
+def test_final_max_by_ties_and_extreme_order_values(spark):
+    low, high = -(2**63), 2**63 - 1
+    rows = [(low, "k", 1, 5), (0, "k", 2, 5), (high, "k", 3, 5), (5, "j", 4, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    latest = {r["id"]: (r["ts"], r["vc"]) for r in final_max_by(df, ["id"], "vc", ["seq"], ["ts"]).collect()}
+    earliest = {r["id"]: (r["ts"], r["vc"]) for r in
+                final_max_by(df, ["id"], "vc", ["seq"], ["ts"], tie="earliest").collect()}
+    assert latest == {"k": (3, 5), "j": (None, None)}
+    assert earliest == {"k": (1, 5), "j": (None, None)}
+
+
+def test_earliest_tie_with_extreme_order_values(spark):
+    rows = [(-(2**63), "k", 1, 5), (0, "k", 2, 5), (2**63 - 1, "k", 3, 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = [(r["ts"], r["vc"]) for r in
+           rolling_max_by(df, ["id"], ["seq"], "vc", ["ts"], "earliest").orderBy("seq").collect()]
+    assert got == [(1, 5), (1, 5), (1, 5)]
