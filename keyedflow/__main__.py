@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     module, _, function = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"keyedflow.plans.{module}"), function)
     spark = build_session(f"keyedflow {args.job}", args.master, args.shuffle_partitions)
-    job(spark, args.folder).write.mode("overwrite").parquet(args.output)
+    job(spark, args.folder).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -84,7 +84,8 @@ def parse_outcomes(df: DataFrame, value_col: str = "value", keep: list[str] | No
 
 
 def ingest_readings(df: DataFrame, folder: str, value_col: str = "value",
-                    keep: list[str] | None = None, on_error: str = "drop") -> dict[str, int]:
+                    keep: list[str] | None = None, on_error: str = "drop",
+                    mode: str = "errorifexists") -> dict[str, int]:
     """Write the readings table and the quarantine of bad lines; return counts.
 
     Both come from one pass over the input, written as one Parquet dataset
@@ -92,15 +93,16 @@ def ingest_readings(df: DataFrame, folder: str, value_col: str = "value",
     readings and ``folder/outcome=quarantine`` the bad lines with their
     reason (read them with :func:`read_readings` and :func:`read_quarantine`).
     With ``on_error="fail"`` a malformed line fails the write instead, and
-    Spark's commit protocol leaves no output behind.  Counts come from the
-    written files' footers.
+    Spark's commit protocol leaves no output behind.  An existing ``folder``
+    is refused unless ``mode`` says otherwise.  Counts come from the written
+    files' footers.
     """
     spark = df.sparkSession
     if on_error == "fail":
         parse_readings(df, value_col, keep, on_error="fail").withColumn(
-            "outcome", F.lit(READINGS)).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+            "outcome", F.lit(READINGS)).write.mode(mode).partitionBy("outcome").parquet(folder)
         return {"good": _outcome(spark, folder, READINGS).count(), "bad": 0}
-    parse_outcomes(df, value_col, keep).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    parse_outcomes(df, value_col, keep).write.mode(mode).partitionBy("outcome").parquet(folder)
     return {"good": _outcome(spark, folder, READINGS).count(),
             "bad": _outcome(spark, folder, QUARANTINE).count()}
 

@@ -20,6 +20,7 @@ from keyedflow.plans.generated import SEED, START_MS
 from keyedflow.plans.sensors import REDUCE_SCHEMA, sum_levels
 from keyedflow.plans.words import CountOccurrences
 from keyedflow.session import run_folder
+from keyedflow.sinks.files import write_batch
 from keyedflow.sinks.hash import TableHash, latest_json
 from keyedflow.sinks.topic import json_messages, publish_stream
 from keyedflow.sources.files import read_table, stream_table_file
@@ -49,7 +50,8 @@ def sensor_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
     run = run or run_folder(spark, "sensor_stream_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_readings(batch, f"{run}/lines/batch={batch_id}")
+        write_batch(spark, f"{run}/lines/batch={batch_id}",
+                    lambda path: ingest_readings(batch, path, mode="overwrite"))
 
     run_batches(_sensor_stream(spark, folder), "sensor_stream_ingest", handle, folder=run)
     return read_readings(spark, f"{run}/lines")

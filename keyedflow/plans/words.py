@@ -56,7 +56,7 @@ def word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch word count over every landed line, written to a table and read back."""
     totals = word_totals(line_words(spark, folder))
     out = run_folder(spark, "word_count_batch")
-    totals.write.mode("overwrite").parquet(out)
+    totals.write.parquet(out)
     return spark.read.parquet(out)
 
 

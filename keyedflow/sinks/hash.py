@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.readings import reading_json
 from keyedflow.operators.final import latest_per_key
+from keyedflow.sinks.files import write_batch
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
 
@@ -83,7 +84,7 @@ class TableHash:
     """A hash kept as Parquet in ``folder``: an initial snapshot plus one
     upsert set per batch, in ``batch=<id>`` sub-folders.
 
-    Writing a batch overwrites that batch's folder, so a replayed batch
+    A batch already written is not written again, so a replayed batch
     leaves the hash unchanged.  :meth:`current` folds the snapshot and all
     batches, the later batch winning per field.
     """
@@ -92,11 +93,12 @@ class TableHash:
         self.folder = folder.rstrip("/")
 
     def seed(self, snapshot: DataFrame) -> None:
-        snapshot.select(*HASH_COLUMNS).write.mode("overwrite").parquet(f"{self.folder}/initial")
+        snapshot.select(*HASH_COLUMNS).write.parquet(f"{self.folder}/initial")
 
     def write(self, updates: DataFrame, hash_key: str, batch_id: int) -> None:
-        (updates.select(F.lit(hash_key).alias("hash_key"), "field", "value")
-         .write.mode("overwrite").parquet(f"{self.folder}/batches/batch={batch_id}"))
+        rows = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value")
+        write_batch(updates.sparkSession, f"{self.folder}/batches/batch={batch_id}",
+                    lambda path: rows.write.mode("overwrite").parquet(path))
 
     def current(self, spark: SparkSession) -> DataFrame:
         initial = spark.read.parquet(f"{self.folder}/initial").withColumn("batch", F.lit(-1))

@@ -6,8 +6,8 @@ A ``rate-micro-batch`` source then ticks ``rate`` positions per micro-batch;
 its position is checkpointed, so a restarted stream continues where it
 stopped.  Each micro-batch reads its rank range (a pruned read of at most a
 few block folders, with row groups skipped by rank statistics) and writes it
-to the output, overwriting that batch's folder, so a replayed batch repeats
-nothing.
+to the output; a batch already written is not written again, so a replayed
+batch repeats nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.session import run_folder
+from keyedflow.sinks.files import committed, write_batch
 from keyedflow.sources.generator import INSTANCES, generate_readings
 
 
@@ -33,14 +34,12 @@ def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int
     spark = source.sparkSession
     folder = folder or run_folder(spark, "generated_readings_stream")
     staged = f"{folder}/staged"
-    try:
-        total = spark.read.parquet(staged).count()
-    except Exception:  # first run: build and store the readings by chunk
+    if not committed(spark, staged):  # first run: build and store the readings by block
         rows = generate_readings(source, seed, instances, start_ms, rank_col="_r")
         block = F.floor(F.col("_r") / F.lit(block_rows)).cast("bigint")
         (rows.withColumn("block", block).repartitionByRange("block", "_r")
          .sortWithinPartitions("_r").write.partitionBy("block").mode("overwrite").parquet(staged))
-        total = spark.read.parquet(staged).count()
+    total = spark.read.parquet(staged).count()
     chunks = -(-total // rate)
     done = threading.Event()
 
@@ -52,10 +51,11 @@ def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int
         hi = lo + rate
         if lo < total:
             blocks = list(range(lo // block_rows, (hi - 1) // block_rows + 1))
-            (spark.read.parquet(staged)
-             .filter(F.col("block").isin(blocks) & (F.col("_r") >= lo) & (F.col("_r") < hi))
-             .select("seq", "id", "ts", "vc")
-             .write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}"))
+            rows = (spark.read.parquet(staged)
+                    .filter(F.col("block").isin(blocks) & (F.col("_r") >= lo) & (F.col("_r") < hi))
+                    .select("seq", "id", "ts", "vc"))
+            write_batch(spark, f"{folder}/output/batch={batch_id}",
+                        lambda path: rows.write.mode("overwrite").parquet(path))
         if hi >= total:
             done.set()
 

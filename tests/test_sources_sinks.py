@@ -102,3 +102,29 @@ def test_messages_and_printed_lines(spark):
     assert all(line.split("> ")[0] in {"lab:1", "lab:2", "lab:3"} for line in lines)
     assert {r["line"] for r in labelled(readings, F.col("id"), None, 1).collect()} == {"s1", "s2"}
     assert {r["line"] for r in labelled(readings, F.col("id"), "x", 1).collect()} == {"x> s1", "x> s2"}
+
+
+def test_writers_never_replace_existing_folders(spark, scratch):
+    import pytest
+
+    from keyedflow.operators.parsing import ingest_readings
+    from keyedflow.sinks.files import committed, write_batch
+    from keyedflow.sinks.text import write_lines
+
+    lines = spark.createDataFrame([(1, "s1 1 1"), (2, "bad")], "seq bigint, value string")
+    keep = f"{scratch}/keep"
+    os.makedirs(keep)
+    with open(f"{keep}/data.txt", "w") as fh:
+        fh.write("someone else's file")
+    with pytest.raises(Exception):
+        ingest_readings(lines, keep)
+    with pytest.raises(Exception):
+        write_lines(lines.select(F.col("value").alias("line")), keep)
+    assert open(f"{keep}/data.txt").read() == "someone else's file"
+
+    calls = []
+    target = f"{scratch}/batch=0"
+    for _ in range(2):
+        write_batch(spark, target, lambda path: (calls.append(path),
+                                                 lines.write.mode("overwrite").parquet(path)))
+    assert committed(spark, target) and len(calls) == 1
