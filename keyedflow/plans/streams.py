@@ -25,7 +25,7 @@ from keyedflow.sinks.hash import TableHash, latest_json
 from keyedflow.sinks.topic import json_messages, publish_stream
 from keyedflow.sources.files import read_table, stream_table_file
 from keyedflow.sources.generator import INSTANCES
-from keyedflow.sources.topic import topic_lines
+from keyedflow.sources.topic import subscribe, topic_lines
 from keyedflow.streaming.generator import generate_stream
 from keyedflow.streaming.runner import run_batches, run_to_table
 from keyedflow.streaming.stateful import (keyed_process_stream, running_count_stream,
@@ -33,7 +33,7 @@ from keyedflow.streaming.stateful import (keyed_process_stream, running_count_st
                                           running_sum_stream)
 
 TOPIC = "sensor"
-TOPIC_ORDER = ["timestamp", "partition", "offset"]
+TOPIC_ORDER = ("timestamp", "partition", "offset")
 
 
 def _sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,32 +144,48 @@ def word_count_keyed_process(spark: SparkSession, folder: str) -> DataFrame:
                                              schema, state), "word_count_keyed_process")
 
 
-def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str, topic: str, brokers: str | None = None,
+                  group_id: str | None = None) -> DataFrame:
+    """Topic records as a stream: from the brokers when given (latest offsets
+    on the first run, the checkpoint after), else from the landed dump."""
+    if brokers:
+        return subscribe(spark, brokers, topic, group_id, starting_offsets="latest")
     return stream_table_file(spark, folder, "sensor_topic")
 
 
-def topic_decode_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+def topic_decode_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
+                        brokers: str | None = None, group_id: str | None = None) -> DataFrame:
     """Streaming decode of the topic's records, each once."""
-    return run_to_table(topic_lines(_topic_stream(spark, folder), topic), "topic_decode_stream")
+    records = _topic_stream(spark, folder, topic, brokers, group_id)
+    return run_to_table(topic_lines(records, topic), "topic_decode_stream")
 
 
-def _topic_readings(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    lines = topic_lines(_topic_stream(spark, folder), topic)
+def _topic_readings(spark: SparkSession, folder: str, topic: str, brokers: str | None = None,
+                    group_id: str | None = None) -> DataFrame:
+    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic)
     return parse_readings(lines, keep=["partition", "offset", "timestamp"])
 
 
-def topic_sensor_peak_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
-    """Streaming per-sensor running arg-max over topic records, newer on ties."""
-    r = _topic_readings(spark, folder, topic)
-    out = running_max_by_stream(r, ["id"], TOPIC_ORDER, ["partition", "offset", "id", "ts", "vc"],
+def topic_sensor_peak_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
+                             order_by: tuple[str, ...] = TOPIC_ORDER, brokers: str | None = None,
+                             group_id: str | None = None) -> DataFrame:
+    """Streaming per-sensor running arg-max over topic records, newer on ties.
+
+    A sensor's records are spread over partitions, so their order is a
+    parameter: record time, then partition, then offset by default.
+    """
+    r = _topic_readings(spark, folder, topic, brokers, group_id)
+    out = running_max_by_stream(r, ["id"], list(order_by), ["partition", "offset", "id", "ts", "vc"],
                                 "vc", ["ts"], "latest")
     return run_to_table(out, "topic_sensor_peak_stream")
 
 
-def topic_running_total_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
-    """Streaming per-sensor running level total over topic records."""
-    r = _topic_readings(spark, folder, topic)
-    out = running_sum_stream(r, ["id"], TOPIC_ORDER, ["partition", "offset", "id", "ts", "vc"], "vc")
+def topic_running_total_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
+                               order_by: tuple[str, ...] = TOPIC_ORDER, brokers: str | None = None,
+                               group_id: str | None = None) -> DataFrame:
+    """Streaming per-sensor running level total over topic records, in ``order_by`` order."""
+    r = _topic_readings(spark, folder, topic, brokers, group_id)
+    out = running_sum_stream(r, ["id"], list(order_by), ["partition", "offset", "id", "ts", "vc"], "vc")
     return run_to_table(out, "topic_running_total_stream")
 
 
@@ -194,10 +210,11 @@ def readings_to_hash_stream(spark: SparkSession, folder: str, hash_key: str = "l
 
 
 def topic_to_hash_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
-                         hash_key: str = "levels") -> DataFrame:
+                         hash_key: str = "levels", order_by: tuple[str, ...] = TOPIC_ORDER,
+                         brokers: str | None = None, group_id: str | None = None) -> DataFrame:
     """Topic records streamed into the hash: latest reading JSON per sensor."""
-    return _hash_stream(_topic_readings(spark, folder, topic),
-                        read_table(spark, folder, "hash_snapshot"), TOPIC_ORDER,
+    return _hash_stream(_topic_readings(spark, folder, topic, brokers, group_id),
+                        read_table(spark, folder, "hash_snapshot"), list(order_by),
                         "topic_to_hash_stream", hash_key)
 
 
@@ -213,9 +230,11 @@ def readings_to_topic_stream(spark: SparkSession, folder: str, brokers: str | No
 
 
 def topic_relay_json_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
-                            brokers: str | None = None, out_topic: str = "sensor_json") -> DataFrame:
+                            brokers: str | None = None, out_topic: str = "sensor_json",
+                            group_id: str | None = None) -> DataFrame:
     """Topic records parsed and relayed as keyless JSON messages (partition, offset, value)."""
-    msgs = json_messages(_topic_readings(spark, folder, topic), keep=("partition", "offset"))
+    msgs = json_messages(_topic_readings(spark, folder, topic, brokers, group_id),
+                         keep=("partition", "offset"))
     if brokers:
         publish_stream(msgs, brokers, out_topic,
                        f"{run_folder(spark, 'topic_relay')}/checkpoint",

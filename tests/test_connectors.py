@@ -82,3 +82,18 @@ def test_redis_writer_sends_one_hset_per_field(spark, scratch):
     lines = [line.rstrip("\n").split("\t") for name in os.listdir(sent)
              for line in open(f"{sent}/{name}")]
     assert sorted(lines) == sorted(["levels", f"s{i}", f'{{"id":"s{i}"}}'] for i in range(25))
+
+
+def test_topic_source_and_sink_name_the_kafka_connector(spark):
+    import pytest
+
+    from keyedflow.sinks.topic import publish
+    from keyedflow.sources.topic import subscribe
+
+    # Without the connector on the classpath Spark cannot resolve the format;
+    # no broker is contacted.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        subscribe(spark, "broker.invalid:9092", "sensor", "readers")
+    msgs = spark.createDataFrame([("{}",)], "value string")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish(msgs, "broker.invalid:9092", "sensor_json")
