@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 from typing import Any, Callable, Iterable, Iterator, Protocol, Sequence
 
@@ -156,7 +157,9 @@ def _runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                  process: KeyedProcess, schema: T.StructType | str) -> DataFrame:
+                  process: KeyedProcess, schema: T.StructType | str,
+                  split_rows: int | None = DEFAULT_SPLIT_ROWS,
+                  row_bound: int | None = None) -> DataFrame:
     """Run ``process`` over each key's rows in ``order_by`` order, on a table.
 
     Rows are hashed by key and sorted within partitions, then each task walks
@@ -167,14 +170,42 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     gets a whole batch at once, ``run_ids`` numbering its key runs from 0,
     with ``state`` applying to run 0 only, and returns the output rows and
     the state after the last run.
+
+    A process that offers ``merge(state_a, state_b)`` (the state after two
+    consecutive stretches of a key's rows) and ``shift(rows_out, state)`` (the
+    output of a later stretch, given the state of everything before it) can be
+    split: keys with more than ``split_rows`` rows are then processed in
+    parallel order buckets and stitched together, as for rolling aggregates.
     """
     ship_package(df.sparkSession)
     keys, order_by = list(keys), list(order_by)
+    schema = _as_struct(df.sparkSession, schema)
+    split = None
+    if hasattr(process, "merge") and hasattr(process, "shift") and split_rows:
+        split = hot_key_buckets(df, keys, order_by, split_rows, row_bound=row_bound)
+    if split is None:
+        return _keyed_pass(df, keys, order_by, process, schema)
+    return _split_keyed_pass(split, keys, order_by, process, schema)
+
+
+def _keyed_pass(df: DataFrame, keys: list[str], order_by: list[str], process: KeyedProcess,
+                schema: T.StructType, emit_states: bool = False) -> DataFrame:
+    """One sequential pass per key.  With ``emit_states`` each key run also
+    yields a row holding its final state, pickled, in ``_kf_state``."""
     spread = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    whole_batches = hasattr(process, "run_batch")
+    whole_batches = hasattr(process, "run_batch") and not emit_states
+    names = [f.name for f in schema.fields]
+    out_schema = schema
+    if emit_states:
+        out_schema = T.StructType(list(schema.fields) + [T.StructField("_kf_state", T.BinaryType())])
+
+    def state_row(template: dict, state) -> pd.DataFrame:
+        row = {n: [template.get(n)] for n in names}
+        row["_kf_state"] = [pickle.dumps(state)]
+        return pd.DataFrame(row)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), None
+        current, state, template = _NO_KEY, None, {}
         for batch in batches:
             if batch.empty:
                 continue
@@ -189,12 +220,96 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                 continue
             for key, rows in _runs(batch, keys):
                 if key != current:
+                    if emit_states and current is not _NO_KEY:
+                        yield state_row(template, state)
                     current, state = key, None
+                    first = rows.iloc[0]
+                    template = {n: first[n] for n in names if n in rows.columns}
                 out, state = process(key, rows.reset_index(drop=True), state)
                 if len(out):
+                    if emit_states:
+                        out = out.assign(_kf_state=None)[names + ["_kf_state"]]
                     yield out
+        if emit_states and current is not _NO_KEY:
+            yield state_row(template, state)
+
+    return spread.mapInPandas(run, out_schema)
+
+
+_NO_KEY = ("\0no key",)
+
+
+class _Tagged:
+    """Wraps a process so its output rows carry the key and bucket columns."""
+
+    def __init__(self, process: KeyedProcess, tags: Sequence[str]):
+        self.process, self.tags = process, list(tags)
+
+    def __call__(self, key: tuple, rows: pd.DataFrame, state):
+        # The last key part is the order bucket, which the user's process does not know.
+        out, state = self.process(key[:-1], rows, state)
+        return out.assign(**{t: rows[t].iloc[0] for t in self.tags}), state
+
 
-    return spread.mapInPandas(run, schema)
+def _split_keyed_pass(split, keys: list[str], order_by: list[str], process: KeyedProcess,
+                      schema: T.StructType) -> DataFrame:
+    kalias = [f"_kf_k{i}" for i in range(len(keys))]
+    pre = split.df.select("*", *[F.col(k).alias(a) for k, a in zip(keys, kalias)])
+    tags = kalias + ["_kf_b", "_kf_hot"]
+    tag_fields = [T.StructField(t, pre.schema[t].dataType) for t in tags]
+    local_schema = T.StructType(list(schema.fields) + tag_fields)
+    local = _keyed_pass(pre, keys + ["_kf_b"], order_by, _Tagged(process, tags), local_schema,
+                        emit_states=True)
+    # The local pass feeds both the bucket states and the rows; it is
+    # checkpointed so the user's process runs once per row.
+    local = local.checkpoint()
+    states = local.filter(F.col("_kf_state").isNotNull() & F.col("_kf_hot"))
+    prefix_schema = T.StructType([T.StructField(a, pre.schema[a].dataType) for a in kalias]
+                                 + [T.StructField("_kf_b", T.LongType()),
+                                    T.StructField("_kf_prefix", T.BinaryType())])
+    prefix = _keyed_pass(states.select(*kalias, "_kf_b", "_kf_state"), kalias, ["_kf_b"],
+                         _PrefixStates(process, kalias), prefix_schema)
+    prefix = prefix.filter(F.col("_kf_prefix").isNotNull()).select(
+        *[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
+        F.col("_kf_b").alias("_kf_pb"), "_kf_prefix")
+    if split.buckets <= BROADCAST_ROWS:
+        prefix = F.broadcast(prefix)
+    rows = local.filter(F.col("_kf_state").isNull())
+    on = F.lit(True)
+    for i, a in enumerate(kalias):
+        on = on & rows[a].eqNullSafe(prefix[f"_kf_pk{i}"])
+    joined = rows.join(prefix, on & (rows["_kf_b"] == prefix["_kf_pb"]), "left")
+    names = [f.name for f in schema.fields]
+
+    def stitch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            plain = batch[batch["_kf_prefix"].isna()]
+            if len(plain):
+                yield plain[names]
+            shifted = batch[batch["_kf_prefix"].notna()]
+            for _, part in shifted.groupby([*kalias, "_kf_b"], sort=False, dropna=False):
+                state = pickle.loads(part["_kf_prefix"].iloc[0])
+                yield process.shift(part[names].reset_index(drop=True), state)[names]
+
+    return joined.mapInPandas(stitch, schema)
+
+
+class _PrefixStates:
+    """For each bucket of a key, in order: the merged state of the buckets before it."""
+
+    def __init__(self, process, kalias: Sequence[str]):
+        self.process, self.kalias = process, list(kalias)
+
+    def __call__(self, key: tuple, rows: pd.DataFrame, state):
+        acc = None if state is None else pickle.loads(state[0])
+        out = []
+        for rec in rows.to_dict("records"):
+            out.append([rec[a] for a in self.kalias] + [rec["_kf_b"],
+                                                        None if acc is None else pickle.dumps(acc)])
+            bucket_state = pickle.loads(rec["_kf_state"])
+            acc = bucket_state if acc is None else self.process.merge(acc, bucket_state)
+        frame = pd.DataFrame(out, columns=self.kalias + ["_kf_b", "_kf_prefix"])
+        return frame, (pickle.dumps(acc),)
 
 
 class FoldProcess:

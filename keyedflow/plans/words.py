@@ -112,6 +112,14 @@ class CountOccurrences:
         out["cnt"] = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
         return pd.DataFrame(out), (seen + len(rows),)
 
+    def merge(self, before, after):
+        """Count after two consecutive stretches of a word's occurrences."""
+        return (before[0] + after[0],)
+
+    def shift(self, out, before):
+        """Counts of a later stretch, given the count of the stretches before."""
+        return out.assign(cnt=out["cnt"] + before[0])
+
     def run_batch(self, rows, run_ids, state):
         """The same count for a whole batch of key runs at once."""
         out = rows[["seq", "pos", "word"]].copy()

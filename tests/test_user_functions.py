@@ -124,3 +124,16 @@ def test_associative_fold_splits_hot_keys(spark, split_rows):
                       associative=True, split_rows=split_rows)
     want = rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=None)
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+@pytest.mark.parametrize("split_rows", [None, 3, 25])
+def test_keyed_process_splits_hot_keys_when_mergeable(spark, split_rows):
+    from keyedflow.plans.words import KEYED_COUNT_SCHEMA, CountOccurrences
+
+    words = ["hot"] * 60 + ["a", "b", "c"] * 5 + [None] * 4
+    rows = [(i // 3, i % 3, w) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "seq bigint, pos int, word string")
+    got = keyed_process(df, ["word"], ["seq", "pos"], CountOccurrences(), KEYED_COUNT_SCHEMA,
+                        split_rows=split_rows)
+    want = rolling_count(df, ["word"], ["seq", "pos"], split_rows=None)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
