@@ -236,7 +236,7 @@ def _keyed_pass(df: DataFrame, keys: list[str], order_by: list[str], process: Ke
     return spread.mapInPandas(run, out_schema)
 
 
-_NO_KEY = ("\0no key",)
+_NO_KEY = object()  # stands before the first key of a task; equal to no key
 
 
 class _Tagged:
