@@ -72,11 +72,26 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
 STREAM_FILES_PER_TRIGGER = 32
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def stream_table_file(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER) -> DataFrame:
-    """The landed Parquet table ``name`` in ``folder`` (a file ``name.parquet``
-    or a folder of such files), read as a stream of at most
-    ``max_files_per_trigger`` files per micro-batch."""
-    schema = read_table(spark, folder, name).schema
-    return stream_table(spark, folder, schema, glob=f"{name}.parquet",
+    """The landed Parquet table ``name`` in ``folder``, read as a stream of at
+    most ``max_files_per_trigger`` files per micro-batch.
+
+    The table is either a folder ``name.parquet`` of Parquet files, or files
+    ``name*.parquet`` landing side by side in ``folder``.
+    """
+    base = folder.rstrip("/")
+    if _is_folder(spark, f"{base}/{name}.parquet"):
+        source, glob = f"{base}/{name}.parquet", "*.parquet"
+    else:
+        source, glob = base, f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
+    return stream_table(spark, source, schema, glob=glob,
                         max_files_per_trigger=max_files_per_trigger)

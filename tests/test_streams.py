@@ -154,3 +154,28 @@ def test_landed_sensor_lines_in_several_files(spark, data_dir, scratch):
     want = sensor_peak_latest(spark, f"{data_dir}/sf0.01")
     assert 0 < first < out.count()
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_ingest_job_resumes_over_landed_files(spark, data_dir, scratch):
+    """The ingest job over a landing folder of several sensor_lines files,
+    stopped and restarted, equals the table job."""
+    import pyarrow.parquet as pq
+
+    from keyedflow.plans.sensors import sensor_lines_quarantine
+    from keyedflow.plans.streams import sensor_stream_ingest
+
+    table = pq.read_table(f"{data_dir}/sf0.01/sensor_lines.parquet").sort_by("seq")
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    half = table.num_rows // 2
+    now = time.time()
+    for i, (start, length) in enumerate([(0, half), (half, table.num_rows - half)]):
+        if i == 1:
+            first = sensor_stream_ingest(spark, land, run=f"{scratch}/run").count()
+        path = f"{land}/sensor_lines-{i}.parquet"
+        pq.write_table(table.slice(start, length), path)
+        os.utime(path, (now - 50 + i, now - 50 + i))
+    out = sensor_stream_ingest(spark, land, run=f"{scratch}/run")
+    want = sensor_lines_quarantine(spark, f"{data_dir}/sf0.01")
+    assert 0 < first < out.count()
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())
