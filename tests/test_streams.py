@@ -179,3 +179,21 @@ def test_ingest_job_resumes_over_landed_files(spark, data_dir, scratch):
     want = sensor_lines_quarantine(spark, f"{data_dir}/sf0.01")
     assert 0 < first < out.count()
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_generator_stream_resumes_without_gaps_or_repeats(spark, scratch):
+    import pytest
+
+    from keyedflow.sources.generator import generate_readings
+    from keyedflow.streaming.generator import generate_stream
+
+    source = spark.range(3000).select((F.col("id") * 5 + 1).alias("seq"))
+    run = f"{scratch}/gen"
+    with pytest.raises(TimeoutError):
+        generate_stream(source, rate=100, seed=7, start_ms=0, folder=run, timeout_s=4,
+                        block_rows=700)
+    out = generate_stream(source, rate=100, seed=7, start_ms=0, folder=run, block_rows=700)
+    got = [tuple(r) for r in out.collect()]
+    assert len(got) == len(set(got)) == 3000
+    want = generate_readings(source, seed=7, start_ms=0)
+    assert sorted(got) == sorted(tuple(r) for r in want.collect())
