@@ -87,19 +87,23 @@ def _place(df: DataFrame, new: dict[str, Column], base: Sequence[str] | None = N
 class HotBuckets:
     """Rows with an order bucket ``_kf_b`` and a flag ``_kf_hot`` for split keys.
 
-    ``hot_keys`` keys were split; ``buckets`` bounds the number of their buckets.
-    Keys that were not split have bucket 0.
+    ``hot_keys`` keys were split; ``buckets`` bounds the number of their
+    buckets, unless ``estimated`` (counted on a sample), when it is only a
+    guide.  Keys that were not split have bucket 0.
     """
 
     df: DataFrame
     hot_keys: int
     buckets: int
+    estimated: bool = False
 
 
 def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                     split_rows: int | None = DEFAULT_SPLIT_ROWS,
                     broadcast_rows: int = BROADCAST_ROWS,
-                    row_bound: int | None = None) -> HotBuckets | None:
+                    row_bound: int | None = None,
+                    stats_from: DataFrame | None = None,
+                    stats_fraction: float = 1.0) -> HotBuckets | None:
     """Cut the order range of every key with more than ``split_rows`` rows
     into buckets of about ``split_rows`` rows.
 
@@ -119,9 +123,11 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         return None
     onum, integral = numbered
     dfo = df.withColumn("_kf_o", onum)
-    stats = (dfo.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_kf_n"), F.min("_kf_o").alias("_kf_lo"),
-                  F.max("_kf_o").alias("_kf_hi"))
+    counted = dfo if stats_from is None else stats_from.withColumn("_kf_o", onum)
+    scale = 1.0 if stats_from is None else 1.0 / stats_fraction
+    stats = (counted.groupBy(*keys)
+             .agg((F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("_kf_n"),
+                  F.min("_kf_o").alias("_kf_lo"), F.max("_kf_o").alias("_kf_hi"))
              .filter(F.col("_kf_n") > F.lit(split_rows)))
     bound = stats.agg(F.count(F.lit(1)).alias("hot"),
                       F.sum(F.ceil(F.col("_kf_n") / F.lit(split_rows)) + F.lit(2)).alias("buckets")).first()
@@ -146,12 +152,13 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
            .withColumn("_kf_hot", F.col("_kf_lo").isNotNull())
            .withColumn("_kf_b", bucket.cast("bigint"))
            .drop(*kalias, "_kf_lo", "_kf_w", "_kf_o"))
-    return HotBuckets(dfb, int(bound["hot"]), int(bound["buckets"]))
+    return HotBuckets(dfb, int(bound["hot"]), int(bound["buckets"]), stats_from is not None)
 
 
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             specs: Sequence[Running], *, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-            broadcast_rows: int = BROADCAST_ROWS, row_bound: int | None = None) -> DataFrame:
+            broadcast_rows: int = BROADCAST_ROWS, row_bound: int | None = None,
+            stats_from: DataFrame | None = None, stats_fraction: float = 1.0) -> DataFrame:
     """``df`` with one running aggregate column per spec.
 
     ``split_rows=None`` always uses one running window per key.  Otherwise
@@ -162,7 +169,8 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         if s.op not in _AGGS:
             raise ValueError(f"unsupported running aggregate {s.op!r}")
     frame = (Window.unboundedPreceding, Window.currentRow)
-    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows, row_bound)
+    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows, row_bound,
+                            stats_from, stats_fraction)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
         return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})
@@ -183,7 +191,7 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*kalias, "_kf_pb", *[_AGGS[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}")
                                                   for i, s in enumerate(specs)])
-    if bound["buckets"] <= broadcast_rows:
+    if bound["buckets"] <= broadcast_rows and not split.estimated:
         summary = F.broadcast(summary)
     on = _null_safe_on(local, summary, list(zip(keys, kalias))) & (local["_kf_b"] == summary["_kf_pb"])
     joined = local.join(summary, on, "left")

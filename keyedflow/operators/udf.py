@@ -272,7 +272,7 @@ def _split_keyed_pass(split, keys: list[str], order_by: list[str], process: Keye
     prefix = prefix.filter(F.col("_kf_prefix").isNotNull()).select(
         *[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
         F.col("_kf_b").alias("_kf_pb"), "_kf_prefix")
-    if split.buckets <= BROADCAST_ROWS:
+    if split.buckets <= BROADCAST_ROWS and not split.estimated:
         prefix = F.broadcast(prefix)
     rows = local.filter(F.col("_kf_state").isNull())
     on = F.lit(True)
@@ -423,7 +423,7 @@ def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     prefix = prefix.select(*[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
                            F.col("_kf_b").alias("_kf_pb"), "_kf_has",
                            *[f"_kf_p_{f}" for f in fields])
-    if split.buckets <= BROADCAST_ROWS:
+    if split.buckets <= BROADCAST_ROWS and not split.estimated:
         prefix = F.broadcast(prefix)
     on = F.lit(True)
     for i, a in enumerate(kalias):

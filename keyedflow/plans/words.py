@@ -29,11 +29,21 @@ SELECT word, count(*)::BIGINT AS cnt FROM ({DOCUMENT_WORDS_SQL}) GROUP BY word
 """
 
 
+STATS_FRACTION = 0.02
+"""Share of documents whose words are counted to find very frequent words."""
+
+
 def documents_rolling_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each word occurrence of the documents, in (doc_id, line_no, pos) order,
-    with the running count of that exact word."""
+    with the running count of that exact word.
+
+    Very frequent words are found on the words of a sample of the documents,
+    so the texts are cut into words once for the count itself.
+    """
     docs = spread_scan(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return rolling_count(document_words(docs), ["word"], ["doc_id", "line_no", "pos"])
+    sample = document_words(docs.sample(fraction=STATS_FRACTION, seed=17))
+    return rolling_count(document_words(docs), ["word"], ["doc_id", "line_no", "pos"],
+                         stats_from=sample, stats_fraction=STATS_FRACTION)
 
 
 DOCUMENTS_ROLLING_WORD_COUNT_SQL = f"""

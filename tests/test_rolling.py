@@ -113,3 +113,18 @@ def test_earliest_tie_with_extreme_order_values(spark):
     got = [(r["ts"], r["vc"]) for r in
            rolling_max_by(df, ["id"], ["seq"], "vc", ["ts"], "earliest").orderBy("seq").collect()]
     assert got == [(1, 5), (1, 5), (1, 5)]
+
+
+@pytest.mark.parametrize("fraction", [0.3, 1.0])
+def test_split_from_sampled_counts(spark, fraction):
+    rows = _random_rows(11, n=600)
+    df = spark.createDataFrame(rows, SCHEMA)
+    sample = df.sample(fraction=fraction, seed=3)
+    got = {r["seq"]: (r["ts"], r["vc"]) for r in
+           rolling_max_by(df, ["id"], ["seq"], "vc", ["ts"], "latest", split_rows=20,
+                          stats_from=sample, stats_fraction=fraction).collect()}
+    assert got == _fold(rows, "latest")
+    got = {r["seq"]: (r["ts"], r["vc"]) for r in
+           rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=20,
+                              stats_from=sample, stats_fraction=fraction).collect()}
+    assert got == _fold(rows, "sum")
