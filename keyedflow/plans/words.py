@@ -100,16 +100,7 @@ FROM ({LINE_WORDS_SQL})
 """
 
 
-def process_words_sql() -> str:
-    return f"SELECT seq, pos, word, 1 AS one FROM ({LINE_WORDS_SQL})"
-
-
-PROCESS_WORDS_SQL = process_words_sql()
-
-
-def word_lines_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed word lines' text."""
-    return read_table(spark, folder, "word_lines").select(F.col("value"))
+PROCESS_WORDS_SQL = f"SELECT seq, pos, word, 1 AS one FROM ({LINE_WORDS_SQL})"
 
 
 class CountOccurrences:
