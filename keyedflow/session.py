@@ -45,6 +45,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
     Adaptive execution re-plans joins from measured sizes (so a small side is
     broadcast only once its size is known) and splits skewed join partitions.
+    Stream state lives in RocksDB on local disk rather than in executor
+    memory, with changelog checkpoints, so millions of keys fit and each
+    micro-batch uploads only the keys it changed.
     """
     return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
@@ -54,6 +57,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
