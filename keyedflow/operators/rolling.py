@@ -111,9 +111,9 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     range.  Returns None when no key is that large, or when the first order
     column is not a number or a time.  ``row_bound``, a known upper bound on
     the rows of ``df`` (say, a source table's row count from its file
-    footers), skips the pass when no key could reach ``split_rows``.  The table of split keys has at most
-    (rows / split_rows) rows and is broadcast when that count is at most
-    ``broadcast_rows``.
+    footers), skips the pass when no key could reach ``split_rows``.  The
+    table of split keys has at most (rows / split_rows) rows and is broadcast
+    when that count is at most ``broadcast_rows``.
     """
     keys, order_by = list(keys), list(order_by)
     if row_bound is not None and split_rows and row_bound <= split_rows:
@@ -129,8 +129,8 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
              .agg((F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("_kf_n"),
                   F.min("_kf_o").alias("_kf_lo"), F.max("_kf_o").alias("_kf_hi"))
              .filter(F.col("_kf_n") > F.lit(split_rows)))
-    bound = stats.agg(F.count(F.lit(1)).alias("hot"),
-                      F.sum(F.ceil(F.col("_kf_n") / F.lit(split_rows)) + F.lit(2)).alias("buckets")).first()
+    per_key = F.ceil(F.col("_kf_n") / F.lit(split_rows)) + F.lit(2)
+    bound = stats.agg(F.count(F.lit(1)).alias("hot"), F.sum(per_key).alias("buckets")).first()
     if not bound or not bound["hot"]:
         return None
     kalias = [f"_kf_k{i}" for i in range(len(keys))]
@@ -176,7 +176,6 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})
     dfb = split.df
     kalias = [f"_kf_k{i}" for i in range(len(keys))]
-    bound = {"buckets": split.buckets}
 
     w_local = Window.partitionBy(*keys, "_kf_b").orderBy(*order_by).rangeBetween(*frame)
     local = dfb.select("*", *[_AGGS[s.op](s.expr).over(w_local).alias(f"_kf_l{i}")
@@ -189,13 +188,15 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                        *[f"_kf_s{i}" for i in range(len(specs))]))
     w_prev = (Window.partitionBy(*kalias).orderBy("_kf_pb")
               .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*kalias, "_kf_pb", *[_AGGS[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}")
-                                                  for i, s in enumerate(specs)])
-    if bound["buckets"] <= broadcast_rows and not split.estimated:
+    prefixes = [_AGGS[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}") for i, s in enumerate(specs)]
+    summary = summary.select(*kalias, "_kf_pb", *prefixes)
+    if split.buckets <= broadcast_rows and not split.estimated:
         summary = F.broadcast(summary)
-    on = _null_safe_on(local, summary, list(zip(keys, kalias))) & (local["_kf_b"] == summary["_kf_pb"])
+    on = (_null_safe_on(local, summary, list(zip(keys, kalias)))
+          & (local["_kf_b"] == summary["_kf_pb"]))
     joined = local.join(summary, on, "left")
-    new = {s.name: _combine(s.op, F.col(f"_kf_p{i}"), F.col(f"_kf_l{i}")) for i, s in enumerate(specs)}
+    new = {s.name: _combine(s.op, F.col(f"_kf_p{i}"), F.col(f"_kf_l{i}"))
+           for i, s in enumerate(specs)}
     return _place(joined, new, base=df.columns)
 
 
