@@ -197,3 +197,40 @@ def test_generator_stream_resumes_without_gaps_or_repeats(spark, scratch):
     assert len(got) == len(set(got)) == 3000
     want = generate_readings(source, seed=7, start_ms=0)
     assert sorted(got) == sorted(tuple(r) for r in want.collect())
+
+
+def test_user_functions_run_on_streams(spark, scratch):
+    import pandas as pd
+
+    from keyedflow.operators.udf import map_with_lifecycle, process_rows
+    from keyedflow.plans.words import PROCESS_WORDS_SCHEMA, emit_words
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    now = time.time()
+    _land(spark, land, "a", PART1, now - 20)
+    _land(spark, land, "b", PART2, now - 10)
+
+    class Tasks:
+        def open(self, info):
+            self.info = info
+
+        def process(self, batch):
+            return pd.DataFrame({"seq": batch["seq"], "stage": self.info.stage})
+
+        def close(self, failed):
+            pass
+
+    def lines():
+        return stream_table(spark, land, LINES, glob="*.parquet", max_files_per_trigger=1)
+
+    hooked = run_to_table(map_with_lifecycle(lines(), Tasks, "seq long, stage int"), "hooks",
+                          folder=f"{scratch}/hooks")
+    rows = hooked.collect()
+    assert sorted(r["seq"] for r in rows) == sorted(s for s, _ in PART1 + PART2)
+    assert len({r["stage"] for r in rows}) == 2  # one stage per micro-batch
+
+    words = run_to_table(process_rows(lines(), emit_words, PROCESS_WORDS_SCHEMA, ["value"],
+                                      keep=["seq"]), "words", folder=f"{scratch}/words")
+    want = [(s, p, w, 1) for s, v in PART1 + PART2 for p, w, _ in emit_words(v)]
+    assert sorted(tuple(r) for r in words.collect()) == sorted(want)
