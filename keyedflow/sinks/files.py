@@ -22,6 +22,12 @@ def _path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists."""
+    path, fs = _path(spark, folder)
+    return bool(fs.exists(path))
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished and committed."""
     marker, fs = _path(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}")

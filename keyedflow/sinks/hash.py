@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.readings import reading_json
 from keyedflow.operators.final import latest_per_key
-from keyedflow.sinks.files import write_batch
+from keyedflow.sinks.files import folder_exists, write_batch
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
 
@@ -102,10 +102,9 @@ class TableHash:
 
     def current(self, spark: SparkSession) -> DataFrame:
         initial = spark.read.parquet(f"{self.folder}/initial").withColumn("batch", F.lit(-1))
-        try:
-            batches = spark.read.parquet(f"{self.folder}/batches")
-        except Exception:  # no batch written yet
+        if not folder_exists(spark, f"{self.folder}/batches"):
             return initial.select(*HASH_COLUMNS)
+        batches = spark.read.parquet(f"{self.folder}/batches")
         both = initial.unionByName(batches.select(*HASH_COLUMNS, F.col("batch").cast("int")))
         last = F.max(F.struct(F.col("batch"), F.col("value")))
         return (both.groupBy("hash_key", "field").agg(last.alias("_last"))

@@ -234,3 +234,14 @@ def test_user_functions_run_on_streams(spark, scratch):
                                       keep=["seq"]), "words", folder=f"{scratch}/words")
     want = [(s, p, w, 1) for s, v in PART1 + PART2 for p, w, _ in emit_words(v)]
     assert sorted(tuple(r) for r in words.collect()) == sorted(want)
+
+
+def test_stream_with_no_output_rows_gives_empty_table(spark, scratch):
+    from keyedflow.operators.parsing import even_lines
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    _land(spark, land, "a", [(1, "3"), (2, "x")], time.time() - 5)
+    stream = stream_table(spark, land, LINES, glob="*.parquet")
+    out = run_to_table(even_lines(stream, on_error="drop"), "empty", folder=f"{scratch}/run")
+    assert out.count() == 0 and out.columns == ["seq", "value"]
