@@ -1,3 +1,10 @@
+"""Shared fixtures.
+
+Tests that read the landed tables take the folder holding ``sf0.001``,
+``sf0.01``, ``sf0.1`` and ``odd`` from the ``TEST_DATA_DIR`` environment
+variable; there is no default, so a missing setting fails loudly.
+"""
+
 import os
 import sys
 import tempfile
