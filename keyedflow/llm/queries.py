@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.chat import rotate_speakers
 from keyedflow.llm.contamination import find_leaks
+from keyedflow.llm.languages import fit as fit_languages
+from keyedflow.llm.languages import predict_language, training_texts
 from keyedflow.llm.mixing import mix_documents
 from keyedflow.llm.nearcopies import near_copies
+from keyedflow.llm.quality import fit_rated, grade_texts
 from keyedflow.llm.repeats import remove_repeats
 from keyedflow.llm.sharding import shard_of, with_slots
+from keyedflow.llm.tokens import count_tokens
 from keyedflow.llm.vectors import near_vectors
 from keyedflow.sources.files import read_table
 
@@ -67,3 +71,31 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate vectors: vec_id, n_links, component_id and kept."""
     found = near_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents graded 0 (toxic), 1 (poor) or 2 (good) after the rated ones among them:
+    doc_id, expected_grade, chance of grade 2, and kept where that is even or better."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    rated = read_table(spark, folder, "labels").where("quality IS NOT NULL AND toxic IS NOT NULL")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    model = fit_rated(docs.join(rated.select("doc_id", grade.alias("grade")), "doc_id"))
+    graded = grade_texts(docs, model, wanted=2)
+    return graded.select("doc_id", "expected_grade", "chance", (F.col("chance") >= 0.5).alias("kept"))
+
+
+def document_tokens(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """Token counts of the documents: doc_id, n_bytes, n_tokens, over_limit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return count_tokens(docs).select("doc_id", size.alias("n_bytes"), "n_tokens",
+                                     (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them: doc_id, held_out,
+    lang_pred and score."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(training_texts(docs.where(~held_out)))
+    return predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
