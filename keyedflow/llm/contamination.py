@@ -28,26 +28,32 @@ UNITS = ("mm cm m km inch inches feet foot yard yards mile miles mg g kg ton ton
          "day days week weeks month months year years cent cents dollar dollars euro euros percent "
          "degree degrees").split()
 
-#: Patterns of whole words and the placeholders that take their place.
-NUMBER = r"(?<![^ \t-\r])[$€£(+-]*\p{Nd}[^ \t-\r]*"
-UNIT = rf"(?<![^ \t-\r])(?:{'|'.join(UNITS)})(?=[.,;:!?)]*(?:[ \t-\r]|$))"
-NAME = r"(?<=[^ \t-\r.!?:] )\p{Lu}\p{Ll}[^ \t-\r]*"
-SLOTS = ["0", "1", "2"]
+#: Slots and the patterns that they stand for: a number to its word's end; after lower-casing, a
+#: unit after a number; a capitalised word inside a sentence.  Each pattern starts with a plain
+#: class of characters, so long texts are scanned quickly.
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = SLOTS = ["0", "1", "2"]
+NUMBER = r"\p{Nd}[^ \t-\r]*"
+UNIT = rf"0 (?:{'|'.join(UNITS)})(?= |$)"
+NAME = r"\p{Lu}(?<=[^ \t-\r.!?:] .)\p{Ll}[^ \t-\r]*"
+MARKS = r"""[.,;:!?"'()\[\]{}*#%&$€£|+]+"""
+
+
+def _split(text: Column) -> Column:
+    clean = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, SPACE))
 
 
 def words(text: str | Column) -> Column:
-    """The text's words; null and blank texts have none."""
-    clean = F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{SPACE}|{SPACE}$", "")
-    return F.when(clean == "", F.array().cast("array<string>")).otherwise(F.split(clean, SPACE))
+    """The text's words without punctuation; null and blank texts have none."""
+    return _split(F.regexp_replace(F.coalesce(text, F.lit("")), MARKS, ""))
 
 
 def template(text: str | Column) -> Column:
-    """One template word for each word of the text: a placeholder (``0`` number,
-    ``1`` unit, ``2`` name) or the word's letters in lower case."""
-    out = F.coalesce(text, F.lit(""))
-    for pattern, slot in zip((NUMBER, UNIT, NAME), SLOTS):
-        out = F.regexp_replace(out, pattern, slot)
-    return F.transform(words(F.lower(out)), lambda w: F.translate(w, ".,;:!?\"'()[]{}*#%&$|", ""))
+    """One template word for each of :func:`words`: a placeholder (``0`` number,
+    ``1`` unit, ``2`` name) or the word in lower case."""
+    out = F.regexp_replace(F.coalesce(text, F.lit("")), NUMBER, NUMBER_SLOT)
+    out = F.regexp_replace(F.regexp_replace(out, NAME, NAME_SLOT), MARKS, "")
+    return _split(F.regexp_replace(F.lower(out), UNIT, f"{NUMBER_SLOT} {UNIT_SLOT}"))
 
 
 def _windows(tokens: str, step: int) -> Column:
