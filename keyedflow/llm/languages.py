@@ -186,7 +186,8 @@ def training_texts(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE,
     share = F.least(F.lit(1.0), F.lit(float(texts)) / F.col("count"))
     counts = labelled.groupBy("lang").count().select(F.col("lang").alias("its"), share.alias("share"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    some = (labelled.join(counts, F.col("lang") == F.col("its")).where(chance < F.col("share"))
+    # one row per language, as in the model itself
+    some = (labelled.join(F.broadcast(counts), F.col("lang") == F.col("its")).where(chance < F.col("share"))
             .select("text", "lang").distinct())
     words = F.split("text", " ")
     start = F.floor(F.col("n") * F.greatest(F.lit(0), F.size(words) - SPAN) / max(1, spans - 1)).cast("int")
