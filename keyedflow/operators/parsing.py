@@ -58,13 +58,6 @@ def quarantine(df: DataFrame, value_col: str = "value", keep: list[str] | None =
             .select(*keep, F.col(value_col), F.col(f"{_PARSED}.reason").alias("reason")))
 
 
-def split_good_bad(df: DataFrame, value_col: str = "value",
-                   keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(readings, quarantine)`` of one input; together they hold every line."""
-    return (parse_readings(df, value_col, keep, on_error="drop"),
-            quarantine(df, value_col, keep))
-
-
 READINGS = "reading"
 QUARANTINE = "quarantine"
 
@@ -101,28 +94,35 @@ def ingest_readings(df: DataFrame, folder: str, value_col: str = "value",
     if on_error == "fail":
         parse_readings(df, value_col, keep, on_error="fail").withColumn(
             "outcome", F.lit(READINGS)).write.mode(mode).partitionBy("outcome").parquet(folder)
-        return {"good": _outcome(spark, folder, READINGS).count(), "bad": 0}
+        return {"good": _outcome(spark, folder, READINGS, []).count(), "bad": 0}
     parse_outcomes(df, value_col, keep).write.mode(mode).partitionBy("outcome").parquet(folder)
-    return {"good": _outcome(spark, folder, READINGS).count(),
-            "bad": _outcome(spark, folder, QUARANTINE).count()}
+    return {"good": _outcome(spark, folder, READINGS, []).count(),
+            "bad": _outcome(spark, folder, QUARANTINE, []).count()}
+
+
+#: Types of the columns that landed lines and topic records carry along.
+KEPT_TYPES = {"seq": "bigint", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
 
 
-def _outcome(spark, folder: str, outcome: str) -> DataFrame:
-    data = spark.read.parquet(folder)
-    return data.filter(F.col("outcome") == F.lit(outcome))
+def _outcome(spark, folder: str, outcome: str, keep: list[str], value_col: str = "value") -> DataFrame:
+    """Rows of one outcome; the schema is declared, since an empty input leaves no file to read it from."""
+    kept = [f"`{c}` {KEPT_TYPES.get(c, 'string')}" for c in keep]
+    schema = ", ".join([*kept, "id string", "ts bigint", "vc int", f"`{value_col}` string",
+                        "reason string", "outcome string"])
+    return spark.read.schema(schema).parquet(folder).filter(F.col("outcome") == F.lit(outcome))
 
 
 def read_readings(spark, folder: str, keep: list[str] | None = None) -> DataFrame:
     """The readings written by :func:`ingest_readings`: ``keep`` columns, id, ts, vc."""
     keep = list(keep if keep is not None else ["seq"])
-    return _outcome(spark, folder, READINGS).select(*keep, "id", "ts", "vc")
+    return _outcome(spark, folder, READINGS, keep).select(*keep, "id", "ts", "vc")
 
 
 def read_quarantine(spark, folder: str, keep: list[str] | None = None,
                     value_col: str = "value") -> DataFrame:
     """The bad lines written by :func:`ingest_readings`, with their reason."""
     keep = list(keep if keep is not None else ["seq"])
-    return _outcome(spark, folder, QUARANTINE).select(*keep, value_col, "reason")
+    return _outcome(spark, folder, QUARANTINE, keep, value_col).select(*keep, value_col, "reason")
 
 
 def even_lines(df: DataFrame, value_col: str = "value", on_error: str = "drop") -> DataFrame:

@@ -16,6 +16,7 @@ aggregates (sum, max, min and arg-max as the max of a struct).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -107,8 +108,9 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """Cut the order range of every key with more than ``split_rows`` rows
     into buckets of about ``split_rows`` rows.
 
-    A map-side combined pass counts rows per key and finds each key's order
-    range.  Returns None when no key is that large, or when the first order
+    A map-side combined pass counts rows per key; a second one, over the large
+    keys alone, finds their order values at even steps of the row count, so
+    uneven order values don't fill one bucket.  Returns None when no key is that large, or when the first order
     column is not a number or a time.  ``row_bound``, a known upper bound on
     the rows of ``df`` (say, a source table's row count from its file
     footers), skips the pass when no key could reach ``split_rows``.  The
@@ -126,33 +128,32 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     counted = dfo if stats_from is None else stats_from.withColumn("_kf_o", onum)
     scale = 1.0 if stats_from is None else 1.0 / stats_fraction
     stats = (counted.groupBy(*keys)
-             .agg((F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("_kf_n"),
-                  F.min("_kf_o").alias("_kf_lo"), F.max("_kf_o").alias("_kf_hi"))
+             .agg((F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("_kf_n"))
              .filter(F.col("_kf_n") > F.lit(split_rows)))
-    per_key = F.ceil(F.col("_kf_n") / F.lit(split_rows)) + F.lit(2)
-    bound = stats.agg(F.count(F.lit(1)).alias("hot"), F.sum(per_key).alias("buckets")).first()
+    bound = stats.agg(F.count(F.lit(1)).alias("hot"), F.max("_kf_n").alias("most")).first()
     if not bound or not bound["hot"]:
         return None
+    cuts = math.ceil(bound["most"] / split_rows)
     kalias = [f"_kf_k{i}" for i in range(len(keys))]
-    width = F.greatest(F.lit(1), F.ceil((F.col("_kf_hi") - F.col("_kf_lo") + F.lit(1))
-                                        * F.lit(split_rows) / F.col("_kf_n")))
-    hot = stats.select(*[F.col(k).alias(a) for k, a in zip(keys, kalias)],
-                       "_kf_lo", width.cast("bigint" if integral else "double").alias("_kf_w"))
+    names = list(zip(keys, kalias))
+    large = stats.select(*[F.col(k).alias(a) for k, a in names])
     if bound["hot"] <= broadcast_rows:
+        large = F.broadcast(large)
+    limits = F.percentile_approx("_kf_o", [i / cuts for i in range(1, cuts + 1)], max(10_000, 20 * cuts))
+    hot = (counted.join(large, _null_safe_on(counted, large, names), "left_semi")
+           .groupBy(*[F.col(k).alias(a) for k, a in names])
+           .agg(F.array_distinct(limits).alias("_kf_cuts")).withColumn("_kf_hot", F.lit(True)))
+    if bound["hot"] * (cuts + len(keys)) <= broadcast_rows:
         hot = F.broadcast(hot)
-    if integral:
-        in_bucket = F.expr("(_kf_o - _kf_lo) div _kf_w")
-    else:
-        in_bucket = F.floor((F.col("_kf_o") - F.col("_kf_lo")) / F.col("_kf_w")).cast("bigint")
     # Null order values sort first, so they get the lowest bucket.
-    bucket = (F.when(F.col("_kf_lo").isNull(), F.lit(0))
-              .when(F.col("_kf_o").isNull(), F.lit(-(2**62)))
-              .otherwise(in_bucket))
-    dfb = (dfo.join(hot, _null_safe_on(dfo, hot, list(zip(keys, kalias))), "left")
-           .withColumn("_kf_hot", F.col("_kf_lo").isNotNull())
+    bucket = (F.when(F.col("_kf_hot").isNull(), F.lit(0))
+              .when(F.col("_kf_o").isNull() | F.col("_kf_cuts").isNull(), F.lit(-1))
+              .otherwise(F.size(F.filter("_kf_cuts", lambda limit: limit < F.col("_kf_o")))))
+    dfb = (dfo.join(hot, _null_safe_on(dfo, hot, names), "left")
            .withColumn("_kf_b", bucket.cast("bigint"))
-           .drop(*kalias, "_kf_lo", "_kf_w", "_kf_o"))
-    return HotBuckets(dfb, int(bound["hot"]), int(bound["buckets"]), stats_from is not None)
+           .withColumn("_kf_hot", F.col("_kf_hot").isNotNull())
+           .drop(*kalias, "_kf_cuts", "_kf_o"))
+    return HotBuckets(dfb, int(bound["hot"]), int(bound["hot"]) * (cuts + 2), stats_from is not None)
 
 
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],

@@ -16,6 +16,7 @@ import pickle
 from dataclasses import dataclass
 from typing import Any, Callable, Iterable, Iterator, Protocol, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -134,13 +135,11 @@ class KeyedProcess(Protocol):
 
 def _run_ids(batch: pd.DataFrame, keys: Sequence[str]) -> "pd.Series":
     """Run number of each row of a key-sorted batch: it grows when a key changes."""
-    change = pd.Series(False, index=batch.index)
+    change = np.zeros(len(batch), dtype=bool)
     for k in keys:
-        s = batch[k]
-        prev = s.shift()
-        change |= (s != prev) & ~(s.isna() & prev.isna())
-    change.iloc[0] = True
-    return change.cumsum() - 1
+        here, null = batch[k].to_numpy(), batch[k].isna().to_numpy()
+        change[1:] |= np.asarray(here[1:] != here[:-1], dtype=bool) & ~(null[1:] & null[:-1])
+    return pd.Series(np.cumsum(change), index=batch.index)
 
 
 def _key_at(batch: pd.DataFrame, keys: Sequence[str], i: int) -> tuple:

@@ -19,7 +19,7 @@ from keyedflow.operators.udf import TaskInfo, fold_rows, map_with_lifecycle
 from keyedflow.plans.common import row_count, sensor_readings
 from keyedflow.plans.sql import PARSED_LINES_SQL, READINGS_SQL
 from keyedflow.session import run_folder
-from keyedflow.sinks.hash import latest_json, upsert
+from keyedflow.sinks.hash import TableHash, latest_json
 from keyedflow.sinks.text import labelled, write_lines
 from keyedflow.sinks.topic import json_messages, publish
 from keyedflow.sources.files import read_table
@@ -149,7 +149,7 @@ FROM ({READINGS_SQL}) GROUP BY id
 
 def latest_reading_json(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the JSON of its last-arriving reading: (field, value)."""
-    return latest_json(sensor_readings(spark, folder))
+    return latest_json(sensor_readings(spark, folder)).select("field", "value")
 
 
 LATEST_READING_JSON_SQL = f"""
@@ -160,9 +160,11 @@ FROM (SELECT seq, id, {_json_sql()} FROM ({READINGS_SQL})) GROUP BY id
 
 def readings_to_hash(spark: SparkSession, folder: str, hash_key: str = "levels") -> DataFrame:
     """The external hash after upserting each sensor's latest reading JSON into
-    ``hash_key``; the hash starts as the landed snapshot."""
-    current = read_table(spark, folder, "hash_snapshot")
-    return upsert(current, latest_json(sensor_readings(spark, folder)), hash_key)
+    ``hash_key``; the hash starts as the landed snapshot and is kept in a run folder."""
+    target = TableHash(f"{run_folder(spark, 'readings_to_hash')}/hash")
+    target.seed(read_table(spark, folder, "hash_snapshot"))
+    target.write(latest_json(sensor_readings(spark, folder)), hash_key, 0)
+    return target.current(spark)
 
 
 READINGS_TO_HASH_SQL = f"""
@@ -208,7 +210,7 @@ _LIMITS = {"ts": (-(2**63), 2**63 - 1), "vc": (-(2**31), 2**31 - 1)}
 
 
 def _strict(piece, name):
-    if piece is None or not _STRICT.fullmatch(piece):
+    if piece is None or not _STRICT.fullmatch(piece) or len(piece.lstrip("+-").lstrip("0")) > 19:
         return None
     value = int(piece)
     lo, hi = _LIMITS[name]
@@ -256,9 +258,6 @@ def map_with_lifecycle_readings(spark: SparkSession, folder: str) -> DataFrame:
     return map_with_lifecycle(_lines(spark, folder), ParseReadings, MAP_WITH_LIFECYCLE_SCHEMA)
 
 
-MAP_WITH_LIFECYCLE_SQL = READINGS_SQL
-
-
 # -- user-defined rolling reduce --------------------------------------------------------
 
 def sum_levels(previous: dict, current: dict) -> dict:

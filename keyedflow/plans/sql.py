@@ -51,8 +51,3 @@ SELECT doc_id, CAST(line_no AS INTEGER) AS line_no,
        CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word
 FROM _w
 """
-
-# Distinct topic records of topic 'sensor', value decoded (valid UTF-8 only).
-TOPIC_RECORDS_SQL = """
-SELECT DISTINCT "partition", "offset", "timestamp", value FROM sensor_topic WHERE topic = 'sensor'
-"""

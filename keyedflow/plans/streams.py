@@ -4,7 +4,7 @@ used up, with results returned as tables.
 Each job reads its table's landing folder with a bounded number of files per
 micro-batch, keeps per-key state in the checkpointed state store where it
 needs any, and writes to a run folder under the checkpoint root; rerunning
-with the same folder resumes from the checkpoint.
+with the same folder (``run``) resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.operators.parsing import even_lines, ingest_readings, parse_readings, read_readings
+from keyedflow.operators.rolling import rolling_max_by, rolling_reduce_sum
 from keyedflow.operators.transforms import words
 from keyedflow.operators.udf import FoldProcess
 from keyedflow.plans.generated import SEED, START_MS
 from keyedflow.plans.sensors import REDUCE_SCHEMA, sum_levels
 from keyedflow.plans.words import CountOccurrences
 from keyedflow.session import run_folder
-from keyedflow.sinks.files import write_batch
+from keyedflow.sinks.files import committed, write_batch
 from keyedflow.sinks.hash import TableHash, latest_json
 from keyedflow.sinks.topic import json_messages, publish_stream
 from keyedflow.sources.files import read_table, stream_table_file
@@ -60,35 +61,35 @@ def sensor_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
 READING_COLUMNS = ["seq", "id", "ts", "vc"]
 
 
-def sensor_peak_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_peak_latest_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running arg-max, newer reading on ties."""
     r = _stream_readings(spark, folder)
     return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
-                                              "latest"), "sensor_peak_latest_stream")
+                                              "latest"), "sensor_peak_latest_stream", folder=run)
 
 
-def sensor_peak_earliest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_peak_earliest_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running arg-max, older reading on ties."""
     r = _stream_readings(spark, folder)
     return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
-                                              "earliest"), "sensor_peak_earliest_stream")
+                                              "earliest"), "sensor_peak_earliest_stream", folder=run)
 
 
-def sensor_rolling_max_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_rolling_max_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running max level with the first reading's ts."""
     r = _stream_readings(spark, folder)
     return run_to_table(running_max_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"]),
-                        "sensor_rolling_max_stream")
+                        "sensor_rolling_max_stream", folder=run)
 
 
-def sensor_running_total_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_running_total_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor rolling reduce: own ts, running level total."""
     r = _stream_readings(spark, folder)
     return run_to_table(running_sum_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc"),
-                        "sensor_running_total_stream")
+                        "sensor_running_total_stream", folder=run)
 
 
-def reduce_custom_stream(spark: SparkSession, folder: str) -> DataFrame:
+def reduce_custom_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming user-defined rolling reduce with the reading fold."""
     r = _stream_readings(spark, folder).withColumn("vc", F.col("vc").cast("bigint"))
     state = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
@@ -96,22 +97,22 @@ def reduce_custom_stream(spark: SparkSession, folder: str) -> DataFrame:
     folded = keyed_process_stream(r, ["id"], ["seq"],
                                   FoldProcess(sum_levels, ["id", "ts", "vc"], carry=["seq"]),
                                   REDUCE_SCHEMA, state)
-    return run_to_table(folded, "reduce_custom_stream")
+    return run_to_table(folded, "reduce_custom_stream", folder=run)
 
 
-def even_numbers_stream(spark: SparkSession, folder: str) -> DataFrame:
+def even_numbers_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming even filter; lines that are not integers are dropped."""
     lines = stream_table_file(spark, folder, "number_lines").select("seq", "value")
-    return run_to_table(even_lines(lines, on_error="drop"), "even_numbers_stream")
+    return run_to_table(even_lines(lines, on_error="drop"), "even_numbers_stream", folder=run)
 
 
 def _word_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table_file(spark, folder, "word_lines").select("seq", "value")
 
 
-def line_words_stream(spark: SparkSession, folder: str) -> DataFrame:
+def line_words_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming flat map of landed lines into (seq, pos, word)."""
-    return run_to_table(words(_word_stream(spark, folder)), "line_words_stream")
+    return run_to_table(words(_word_stream(spark, folder)), "line_words_stream", folder=run)
 
 
 def word_count_rolling_stream(lines: DataFrame) -> DataFrame:
@@ -121,10 +122,10 @@ def word_count_rolling_stream(lines: DataFrame) -> DataFrame:
     return running_count_stream(w, ["word"], ["seq", "pos"], ["seq", "pos", "word"])
 
 
-def word_count_rolling_bounded(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_rolling_bounded(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Rolling word count over the landed lines read once as a bounded stream."""
     return run_to_table(word_count_rolling_stream(_word_stream(spark, folder)),
-                        "word_count_rolling_bounded")
+                        "word_count_rolling_bounded", folder=run)
 
 
 def word_count_rolling_unbounded(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -134,14 +135,14 @@ def word_count_rolling_unbounded(spark: SparkSession, folder: str, run: str | No
                         "word_count_rolling_unbounded", folder=run)
 
 
-def word_count_keyed_process(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_keyed_process(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming word count by a keyed process with per-word memory."""
     w = words(_word_stream(spark, folder))
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
                            T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
     state = T.StructType([T.StructField("count", T.LongType())])
     return run_to_table(keyed_process_stream(w, ["word"], ["seq", "pos"], CountOccurrences(),
-                                             schema, state), "word_count_keyed_process")
+                                             schema, state), "word_count_keyed_process", folder=run)
 
 
 def _topic_stream(spark: SparkSession, folder: str, topic: str, brokers: str | None = None,
@@ -153,48 +154,55 @@ def _topic_stream(spark: SparkSession, folder: str, topic: str, brokers: str | N
     return stream_table_file(spark, folder, "sensor_topic")
 
 
+def _topic_records(spark: SparkSession, folder: str, name: str, topic: str, brokers: str | None,
+                   group_id: str | None, run: str | None) -> DataFrame:
+    """Records of ``topic`` taken in so far, each once: the stream appends what arrives to
+    a table, and copies are removed there, however late they came."""
+    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic, dedupe=False)
+    return run_to_table(lines, name, folder=run).distinct()
+
+
 def topic_decode_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
-                        brokers: str | None = None, group_id: str | None = None) -> DataFrame:
+                        brokers: str | None = None, group_id: str | None = None,
+                        run: str | None = None) -> DataFrame:
     """Streaming decode of the topic's records, each once."""
-    records = _topic_stream(spark, folder, topic, brokers, group_id)
-    return run_to_table(topic_lines(records, topic), "topic_decode_stream")
+    return _topic_records(spark, folder, "topic_decode_stream", topic, brokers, group_id, run)
 
 
-def _topic_readings(spark: SparkSession, folder: str, topic: str, brokers: str | None = None,
-                    group_id: str | None = None) -> DataFrame:
-    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic)
-    return parse_readings(lines, keep=["partition", "offset", "timestamp"])
+def _landed_topic_readings(*args) -> DataFrame:
+    return parse_readings(_topic_records(*args), keep=["partition", "offset", "timestamp"])
 
 
 def topic_sensor_peak_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
                              order_by: tuple[str, ...] = TOPIC_ORDER, brokers: str | None = None,
-                             group_id: str | None = None) -> DataFrame:
-    """Streaming per-sensor running arg-max over topic records, newer on ties.
+                             group_id: str | None = None, run: str | None = None) -> DataFrame:
+    """Per-sensor running arg-max over the records that a topic stream took in, newer on ties.
 
-    A sensor's records are spread over partitions, so their order is a
-    parameter: record time, then partition, then offset by default.
+    A sensor's records are spread over partitions and may arrive in any order,
+    so their order is a parameter: record time, then partition, then offset by
+    default.  The result doesn't depend on how they arrived.
     """
-    r = _topic_readings(spark, folder, topic, brokers, group_id)
-    out = running_max_by_stream(r, ["id"], list(order_by), ["partition", "offset", "id", "ts", "vc"],
-                                "vc", ["ts"], "latest")
-    return run_to_table(out, "topic_sensor_peak_stream")
+    r = _landed_topic_readings(spark, folder, "topic_sensor_peak_stream", topic, brokers, group_id, run)
+    return rolling_max_by(r, ["id"], list(order_by), "vc", ["ts"], "latest").select(
+        "partition", "offset", "id", "ts", "vc")
 
 
 def topic_running_total_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
                                order_by: tuple[str, ...] = TOPIC_ORDER, brokers: str | None = None,
-                               group_id: str | None = None) -> DataFrame:
-    """Streaming per-sensor running level total over topic records, in ``order_by`` order."""
-    r = _topic_readings(spark, folder, topic, brokers, group_id)
-    out = running_sum_stream(r, ["id"], list(order_by), ["partition", "offset", "id", "ts", "vc"], "vc")
-    return run_to_table(out, "topic_running_total_stream")
+                               group_id: str | None = None, run: str | None = None) -> DataFrame:
+    """Per-sensor running level total over the records that a topic stream took in, in
+    ``order_by`` order."""
+    r = _landed_topic_readings(spark, folder, "topic_running_total_stream", topic, brokers, group_id, run)
+    return rolling_reduce_sum(r, ["id"], list(order_by), "vc").select("partition", "offset", "id", "ts", "vc")
 
 
 def _hash_stream(readings: DataFrame, snapshot: DataFrame, order_by: list[str], name: str,
-                 hash_key: str) -> DataFrame:
+                 hash_key: str, run: str | None) -> DataFrame:
     spark = readings.sparkSession
-    run = run_folder(spark, name)
+    run = run or run_folder(spark, name)
     target = TableHash(f"{run}/hash")
-    target.seed(snapshot)
+    if not committed(spark, f"{run}/hash/initial"):
+        target.seed(snapshot)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         target.write(latest_json(batch, "id", order_by), hash_key, batch_id)
@@ -203,43 +211,46 @@ def _hash_stream(readings: DataFrame, snapshot: DataFrame, order_by: list[str],
     return target.current(spark)
 
 
-def readings_to_hash_stream(spark: SparkSession, folder: str, hash_key: str = "levels") -> DataFrame:
+def readings_to_hash_stream(spark: SparkSession, folder: str, hash_key: str = "levels",
+                            run: str | None = None) -> DataFrame:
     """Streaming hash sink: each micro-batch upserts its sensors' latest reading JSON."""
     return _hash_stream(_stream_readings(spark, folder), read_table(spark, folder, "hash_snapshot"),
-                        ["seq"], "readings_to_hash_stream", hash_key)
+                        ["seq"], "readings_to_hash_stream", hash_key, run)
 
 
 def topic_to_hash_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
                          hash_key: str = "levels", order_by: tuple[str, ...] = TOPIC_ORDER,
-                         brokers: str | None = None, group_id: str | None = None) -> DataFrame:
-    """Topic records streamed into the hash: latest reading JSON per sensor."""
-    return _hash_stream(_topic_readings(spark, folder, topic, brokers, group_id),
+                         brokers: str | None = None, group_id: str | None = None,
+                         run: str | None = None) -> DataFrame:
+    """Topic records streamed into the hash: latest reading JSON per sensor.  A copy of a
+    record sets what is set already, so records need no de-duplication here."""
+    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic, dedupe=False)
+    return _hash_stream(parse_readings(lines, keep=["partition", "offset", "timestamp"]),
                         read_table(spark, folder, "hash_snapshot"), list(order_by),
-                        "topic_to_hash_stream", hash_key)
+                        "topic_to_hash_stream", hash_key, run)
 
 
 def readings_to_topic_stream(spark: SparkSession, folder: str, brokers: str | None = None,
-                             topic: str = "sensor_json") -> DataFrame:
+                             topic: str = "sensor_json", run: str | None = None) -> DataFrame:
     """Streaming topic sink: keyless JSON messages (seq, value) of good readings;
     sent to ``topic`` when ``brokers`` are given."""
     msgs = json_messages(_stream_readings(spark, folder))
+    run = run or run_folder(spark, "readings_to_topic_stream")
     if brokers:
-        publish_stream(msgs, brokers, topic, f"{run_folder(spark, 'readings_to_topic')}/checkpoint",
-                       {"availableNow": True}).awaitTermination()
-    return run_to_table(msgs, "readings_to_topic_stream")
+        publish_stream(msgs, brokers, topic, f"{run}/published", {"availableNow": True}).awaitTermination()
+    return run_to_table(msgs, "readings_to_topic_stream", folder=run)
 
 
 def topic_relay_json_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
                             brokers: str | None = None, out_topic: str = "sensor_json",
-                            group_id: str | None = None) -> DataFrame:
-    """Topic records parsed and relayed as keyless JSON messages (partition, offset, value)."""
-    msgs = json_messages(_topic_readings(spark, folder, topic, brokers, group_id),
-                         keep=("partition", "offset"))
+                            group_id: str | None = None, run: str | None = None) -> DataFrame:
+    """Topic records, each once, parsed and relayed as keyless JSON messages (partition, offset, value)."""
+    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic)
+    msgs = json_messages(parse_readings(lines, keep=["partition", "offset"]), keep=("partition", "offset"))
+    run = run or run_folder(spark, "topic_relay_json_stream")
     if brokers:
-        publish_stream(msgs, brokers, out_topic,
-                       f"{run_folder(spark, 'topic_relay')}/checkpoint",
-                       {"availableNow": True}).awaitTermination()
-    return run_to_table(msgs, "topic_relay_json_stream")
+        publish_stream(msgs, brokers, out_topic, f"{run}/published", {"availableNow": True}).awaitTermination()
+    return run_to_table(msgs, "topic_relay_json_stream", folder=run)
 
 
 def generated_readings_stream(spark: SparkSession, folder: str, rate: int = 50_000,

@@ -64,9 +64,12 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def build_session(app_name: str = "keyedflow", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session with :func:`recommended_conf`; ``master`` only for local runs."""
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with :func:`recommended_conf`; ``master`` only for local runs, and
+    ``checkpoint_dir`` only where the cluster sets no shared folder."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if master:
         builder = builder.master(master)
     for key, value in recommended_conf(shuffle_partitions).items():

@@ -26,14 +26,17 @@ HASH_COLUMNS = ["hash_key", "field", "value"]
 
 
 def latest_json(readings: DataFrame, key: str = "id", order_by: Sequence[str] = ("seq",)) -> DataFrame:
-    """Per ``key``, the JSON of its last reading in ``order_by`` order: (field, value).
+    """Per ``key``, the JSON of its last reading in ``order_by`` order, and that
+    reading's place in the order: (field, value, place).
 
     A two-phase aggregate of the last ts and vc, combined map-side; the JSON
     is rendered once per key after the aggregate.
     """
-    last = latest_per_key(readings, [key], list(order_by), ["ts", "vc"])
-    return last.select(F.col(key).alias("field"),
-                       reading_json(F.col(key), "ts", "vc").alias("value"))
+    places = [F.col(c).alias(f"_kf_place{i}") for i, c in enumerate(order_by)]
+    names = [f"_kf_place{i}" for i in range(len(places))]
+    last = latest_per_key(readings.select("*", *places), [key], list(order_by), ["ts", "vc", *names])
+    return last.select(F.col(key).alias("field"), reading_json(F.col(key), "ts", "vc").alias("value"),
+                       F.struct(*names).alias("place"))
 
 
 def upsert(current: DataFrame, updates: DataFrame, hash_key: str) -> DataFrame:
@@ -86,7 +89,8 @@ class TableHash:
 
     A batch already written is not written again, so a replayed batch
     leaves the hash unchanged.  :meth:`current` folds the snapshot and all
-    batches, the later batch winning per field.
+    batches; per field the value with the greatest ``place`` wins, so readings
+    that arrive in another order or in other batches give the same hash.
     """
 
     def __init__(self, folder: str):
@@ -96,7 +100,7 @@ class TableHash:
         snapshot.select(*HASH_COLUMNS).write.parquet(f"{self.folder}/initial")
 
     def write(self, updates: DataFrame, hash_key: str, batch_id: int) -> None:
-        rows = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value")
+        rows = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value", "place")
         write_batch(updates.sparkSession, f"{self.folder}/batches/batch={batch_id}",
                     lambda path: rows.write.mode("overwrite").parquet(path))
 
@@ -105,7 +109,9 @@ class TableHash:
         if not folder_exists(spark, f"{self.folder}/batches"):
             return initial.select(*HASH_COLUMNS)
         batches = spark.read.parquet(f"{self.folder}/batches")
-        both = initial.unionByName(batches.select(*HASH_COLUMNS, F.col("batch").cast("int")))
-        last = F.max(F.struct(F.col("batch"), F.col("value")))
+        place = batches.schema["place"].dataType
+        both = (initial.withColumn("place", F.lit(None).cast(place))
+                .unionByName(batches.select(*HASH_COLUMNS, F.col("batch").cast("int"), "place")))
+        last = F.max(F.struct("place", "batch", "value"))
         return (both.groupBy("hash_key", "field").agg(last.alias("_last"))
                 .select("hash_key", "field", F.col("_last.value").alias("value")))

@@ -58,18 +58,17 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, **options: str) ->
     return reader.load()
 
 
-def drop_redelivered(records: DataFrame, watermark_delay: str = "1 day") -> DataFrame:
+def drop_redelivered(records: DataFrame) -> DataFrame:
     """Each record once, by (topic, partition, offset).
 
-    On a table this is one de-duplicating aggregate, combined map-side.  On a
-    stream the record time is added to the key and a watermark of
-    ``watermark_delay`` lets old de-duplication state expire; copies repeat
-    the record time, so they still meet.
+    Copies are equal in every column, so on a table this is one hash aggregate,
+    combined map-side.  On a stream the identity of every record stays in the
+    checkpointed state, so a copy is known however late it comes; a job that
+    ends in a table can do without that state and de-duplicate the table.
     """
     if records.isStreaming:
-        return (records.withWatermark("timestamp", watermark_delay)
-                .dropDuplicates([*RECORD_ID, "timestamp"]))
-    return records.dropDuplicates(RECORD_ID)
+        return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def decode_value(binary_col: str = "value"):
