@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import prepare
 from keyedflow.llm.contamination import find_leaks
 from keyedflow.llm.languages import UNKNOWN, fit, predict_language, training_texts
-from keyedflow.llm.mixing import mix_documents
+from keyedflow.llm.mixing import MOST_COPIES, mix_documents
 from keyedflow.llm.nearcopies import near_copies
 from keyedflow.llm.sharding import shard_of
 from keyedflow.session import run_folder
@@ -43,7 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; rows that repeat an id are taken alike."""
+    """Documents as often as the mix of sources takes them, ``MOST_COPIES`` times at most; rows
+    that repeat an id are taken alike."""
     taken = mix_documents(docs).groupBy("id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
     return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

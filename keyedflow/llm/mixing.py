@@ -89,7 +89,7 @@ def settle(rows: Iterable[tuple[object, int, float]], salt: str
     """
     held = None
     for key, size, chance in rows:
-        if size == 0 or chance <= 1e-12 or chance >= 1 - 1e-12:
+        if not size or chance <= 1e-12 or chance >= 1 - 1e-12:
             yield key, size, float(round(chance))
             continue
         if held is None:
@@ -132,7 +132,7 @@ def copies_to_take(sizes: DataFrame, targets: DataFrame, leaf_rows: int = LEAF_R
     """How often each document is taken: (id, source, size, source_size, target, copies).
 
     ``sizes`` has (id, source, size), ``targets`` comes from :func:`source_targets`.
-    Documents of size 0 are taken as often as their source's ratio rounds to.
+    Documents of size 0 or null are taken as often as their source's ratio rounds to.
     """
     spark = prepare(sizes.sparkSession)
     ratio = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"),
