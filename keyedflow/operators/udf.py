@@ -353,7 +353,11 @@ class FoldProcess:
 
 
 class _PrefixFold:
-    """For each bucket of a key, in order: the fold of the buckets before it."""
+    """For each bucket of a key, in order: the fold of the buckets before it.
+
+    The first bucket has none; its own total stands in, marked as not there,
+    since a null would turn a column of exact integers into floats.
+    """
 
     def __init__(self, fn: Callable[[dict, dict], dict], fields: Sequence[str], keys: Sequence[str]):
         self.fn, self.fields, self.keys = fn, list(fields), list(keys)
@@ -364,7 +368,7 @@ class _PrefixFold:
         for rec in rows.to_dict("records"):
             total = {f: rec[f"_kf_t_{f}"] for f in self.fields}
             out.append([rec[k] for k in self.keys] + [rec["_kf_b"], acc is not None]
-                       + [None if acc is None else acc[f] for f in self.fields])
+                       + [(acc or total)[f] for f in self.fields])
             acc = total if acc is None else self.fn(acc, total)
         cols = self.keys + ["_kf_b", "_kf_has"] + [f"_kf_p_{f}" for f in self.fields]
         return pd.DataFrame(out, columns=cols), tuple(acc[f] for f in self.fields)
@@ -428,6 +432,7 @@ def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     for i, a in enumerate(kalias):
         on = on & local[a].eqNullSafe(prefix[f"_kf_pk{i}"])
     joined = local.join(prefix, on & (local["_kf_b"] == prefix["_kf_pb"]), "left")
+    joined = joined.withColumns({f"_kf_p_{f}": F.coalesce(f"_kf_p_{f}", f) for f in fields})
     names = [f.name for f in schema.fields]
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

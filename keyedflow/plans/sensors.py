@@ -3,6 +3,7 @@ per-sensor aggregates, JSON export, topic and hash sinks, printed output."""
 
 from __future__ import annotations
 
+import logging
 import re
 
 import numpy as np
@@ -26,6 +27,8 @@ from keyedflow.sources.files import read_table
 
 ORDER = ["seq"]
 
+log = logging.getLogger(__name__)
+
 
 def _bound(spark: SparkSession, folder: str) -> dict:
     # Readings never outnumber landed lines: a cheap bound on any sensor's rows.
@@ -48,9 +51,11 @@ def sensor_file_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the good readings and the quarantine of bad lines; return the readings."""
+    """Write the good readings and the quarantine of bad lines, and log how many there
+    are of each; return the readings."""
     out = run_folder(spark, "sensor_lines_quarantine")
-    ingest_readings(_lines(spark, folder), out)
+    counts = ingest_readings(_lines(spark, folder), out)
+    log.info("%(good)s readings written, %(bad)s lines set aside", counts)
     return read_readings(spark, out)
 
 

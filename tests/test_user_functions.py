@@ -137,3 +137,27 @@ def test_keyed_process_splits_hot_keys_when_mergeable(spark, split_rows):
                         split_rows=split_rows)
     want = rolling_count(df, ["word"], ["seq", "pos"], split_rows=None)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_exact_above_the_range_of_floats(spark):
+    """Totals and keys next to 2^53, which floats can't tell apart."""
+    big = 2**53
+    rows = [(i, f"s{i % 2}", i, big + i if i < 4 else 1) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc long")
+    add = lambda a, b: {"id": a["id"], "ts": b["ts"], "vc": a["vc"] + b["vc"]}
+    got = fold_rows(df, ["id"], ["seq"], add, ["id", "ts", "vc"], "seq long, id string, ts long, vc long",
+                    carry=["seq"], associative=True, split_rows=7)
+    want = rolling_reduce_sum(df, ["id"], ["seq"], "vc")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+    keys = spark.createDataFrame([(i, big + i % 2) for i in range(10)], "seq long, key long")
+    counted = keyed_process(keys, ["key"], ["seq"], RunningCount(["seq", "key"]), "seq long, key long, cnt long")
+    assert sorted(r.cnt for r in counted.collect()) == sorted([1, 2, 3, 4, 5] * 2)
+
+
+def test_uneven_order_values_fill_buckets_evenly(spark):
+    from keyedflow.operators.rolling import hot_key_buckets
+
+    df = spark.range(20_000).selectExpr("'hot' AS id", "if(id = 0, 4000000000000000000, id) AS seq")
+    sizes = [r["count"] for r in hot_key_buckets(df, ["id"], ["seq"], 1000).df.groupBy("_kf_b").count().collect()]
+    assert max(sizes) <= 2000 and sum(sizes) == 20_000
