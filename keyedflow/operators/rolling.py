@@ -17,7 +17,7 @@ aggregates (sum, max, min and arg-max as the max of a struct).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import reduce
 from typing import Sequence
@@ -32,7 +32,7 @@ DEFAULT_SPLIT_ROWS = 4_000_000
 BROADCAST_ROWS = 1_000_000
 """Largest row count of a summary table that is broadcast to every task."""
 
-_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,19 @@ class Running:
     expr: Column
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A rolling aggregate as running ``specs`` and the columns filled from them."""
+
+    specs: list[Running]
+    fill: dict[str, Column] = field(default_factory=dict)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """``df`` with the columns filled and the helper columns removed."""
+        helpers = [s.name for s in self.specs if s.name.startswith("_kf_")]
+        return _place(df, self.fill).drop(*helpers)
+
+
 def order_number(df: DataFrame, name: str) -> tuple[Column, bool] | None:
     """A numeric column rising with ``name``; ``(column, integral)``, or None if unsupported."""
     dtype = df.schema[name].dataType
@@ -167,29 +180,29 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """
     keys, order_by = list(keys), list(order_by)
     for s in specs:
-        if s.op not in _AGGS:
+        if s.op not in AGGREGATES:
             raise ValueError(f"unsupported running aggregate {s.op!r}")
     frame = (Window.unboundedPreceding, Window.currentRow)
     split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows, row_bound,
                             stats_from, stats_fraction)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
-        return _place(df, {s.name: _AGGS[s.op](s.expr).over(w) for s in specs})
+        return _place(df, {s.name: AGGREGATES[s.op](s.expr).over(w) for s in specs})
     dfb = split.df
     kalias = [f"_kf_k{i}" for i in range(len(keys))]
 
     w_local = Window.partitionBy(*keys, "_kf_b").orderBy(*order_by).rangeBetween(*frame)
-    local = dfb.select("*", *[_AGGS[s.op](s.expr).over(w_local).alias(f"_kf_l{i}")
+    local = dfb.select("*", *[AGGREGATES[s.op](s.expr).over(w_local).alias(f"_kf_l{i}")
                               for i, s in enumerate(specs)])
 
     summary = (dfb.filter("_kf_hot").groupBy(*keys, "_kf_b")
-               .agg(*[_AGGS[s.op](s.expr).alias(f"_kf_s{i}") for i, s in enumerate(specs)])
+               .agg(*[AGGREGATES[s.op](s.expr).alias(f"_kf_s{i}") for i, s in enumerate(specs)])
                .select(*[F.col(k).alias(a) for k, a in zip(keys, kalias)],
                        F.col("_kf_b").alias("_kf_pb"),
                        *[f"_kf_s{i}" for i in range(len(specs))]))
     w_prev = (Window.partitionBy(*kalias).orderBy("_kf_pb")
               .rowsBetween(Window.unboundedPreceding, -1))
-    prefixes = [_AGGS[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}") for i, s in enumerate(specs)]
+    prefixes = [AGGREGATES[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}") for i, s in enumerate(specs)]
     summary = summary.select(*kalias, "_kf_pb", *prefixes)
     if split.buckets <= broadcast_rows and not split.estimated:
         summary = F.broadcast(summary)
@@ -219,29 +232,34 @@ def _later_first(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
     return out
 
 
+def sum_rule(value: str, out: str | None = None) -> Rule:
+    """The rule of :func:`rolling_sum`."""
+    return Rule([Running(out or value, "sum", F.col(value))])
+
+
 def rolling_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
                 out: str | None = None, **kw) -> DataFrame:
     """Running total of ``value`` per key as ``out`` (bigint for integer input).
 
     Null values add nothing; the total is null until a non-null value arrives.
     """
-    return running(df, keys, order_by, [Running(out or value, "sum", F.col(value))], **kw)
+    return running(df, keys, order_by, sum_rule(value, out).specs, **kw)
+
+
+def count_rule(out: str = "cnt") -> Rule:
+    """The rule of :func:`rolling_count`."""
+    return Rule([Running(out, "sum", F.lit(1).cast("bigint"))])
 
 
 def rolling_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   out: str = "cnt", **kw) -> DataFrame:
     """Number of the key's rows up to and including each row, as ``out``."""
-    return running(df, keys, order_by, [Running(out, "sum", F.lit(1).cast("bigint"))], **kw)
+    return running(df, keys, order_by, count_rule(out).specs, **kw)
 
 
-def rolling_max_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], by: str,
-                   fields: Sequence[str], tie: str = "latest", **kw) -> DataFrame:
-    """Running arg-max: each row gets ``by`` and ``fields`` of its key's best row so far.
-
-    The best row has the highest ``by``; on equal ``by`` the later row wins
-    with ``tie="latest"`` and the earlier one with ``tie="earliest"``.  A null
-    ``by`` never becomes best; before any best the columns are null.
-    """
+def max_by_rule(df: DataFrame, order_by: Sequence[str], by: str, fields: Sequence[str],
+                tie: str = "latest") -> Rule:
+    """The rule of :func:`rolling_max_by`, for rows with the columns of ``df``."""
     if tie == "latest":
         tiebreak = [F.col(c) for c in order_by]
     elif tie == "earliest":
@@ -252,21 +270,35 @@ def rolling_max_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     candidate = F.when(F.col(by).isNotNull(), F.struct(
         F.col(by).alias("_by"), *[t.alias(f"_t{i}") for i, t in enumerate(tiebreak)],
         *[F.col(f).alias(f"_f{i}") for i, f in enumerate(fields)]))
-    with_best = running(df, keys, order_by, [Running("_kf_best", "max", candidate)], **kw)
-    new = {by: F.col("_kf_best._by")}
-    new.update({f: F.col(f"_kf_best._f{i}") for i, f in enumerate(fields)})
-    return _place(with_best, new).drop("_kf_best")
+    return Rule([Running("_kf_best", "max", candidate)],
+                {by: F.col("_kf_best._by"), **{f: F.col(f"_kf_best._f{i}") for i, f in enumerate(fields)}})
+
+
+def rolling_max_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], by: str,
+                   fields: Sequence[str], tie: str = "latest", **kw) -> DataFrame:
+    """Running arg-max: each row gets ``by`` and ``fields`` of its key's best row so far.
+
+    The best row has the highest ``by``; on equal ``by`` the later row wins
+    with ``tie="latest"`` and the earlier one with ``tie="earliest"``.  A null
+    ``by`` never becomes best; before any best the columns are null.
+    """
+    rule = max_by_rule(df, order_by, by, fields, tie)
+    return rule.finish(running(df, keys, order_by, rule.specs, **kw))
+
+
+def max_rule(order_by: Sequence[str], value: str, first_fields: Sequence[str]) -> Rule:
+    """The rule of :func:`rolling_max`."""
+    first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
+                     *[F.col(f).alias(f"_f{i}") for i, f in enumerate(first_fields)])
+    return Rule([Running(value, "max", F.col(value)), Running("_kf_first", "min", first)],
+                {f: F.col(f"_kf_first._f{i}") for i, f in enumerate(first_fields)})
 
 
 def rolling_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
                 first_fields: Sequence[str], **kw) -> DataFrame:
     """Running maximum of ``value``, other ``first_fields`` from the key's first row."""
-    first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                     *[F.col(f).alias(f"_f{i}") for i, f in enumerate(first_fields)])
-    out = running(df, keys, order_by, [Running(value, "max", F.col(value)),
-                                       Running("_kf_first", "min", first)], **kw)
-    return _place(out, {f: F.col(f"_kf_first._f{i}") for i, f in enumerate(first_fields)}
-                  ).drop("_kf_first")
+    rule = max_rule(order_by, value, first_fields)
+    return rule.finish(running(df, keys, order_by, rule.specs, **kw))
 
 
 def rolling_reduce_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],

@@ -1,20 +1,23 @@
 """Stream jobs: the landed tables read as streams, run until their input is
 used up, with results returned as tables.
 
-Each job reads its table's landing folder with a bounded number of files per
-micro-batch, keeps per-key state in the checkpointed state store where it
+Each job reads its table's landing folder in micro-batches of bounded
+size, keeps per-key state in the checkpointed state store where it
 needs any, and writes to a run folder under the checkpoint root; rerunning
 with the same folder (``run``) resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedflow.operators.parsing import even_lines, ingest_readings, parse_readings, read_readings
-from keyedflow.operators.rolling import rolling_max_by, rolling_reduce_sum
+from keyedflow.operators.rolling import (Rule, count_rule, max_by_rule, max_rule, rolling_max_by,
+                                          rolling_reduce_sum, sum_rule)
 from keyedflow.operators.transforms import words
 from keyedflow.operators.udf import FoldProcess
 from keyedflow.plans.generated import SEED, START_MS
@@ -28,10 +31,9 @@ from keyedflow.sources.files import read_table, stream_table_file
 from keyedflow.sources.generator import INSTANCES
 from keyedflow.sources.topic import subscribe, topic_lines
 from keyedflow.streaming.generator import generate_stream
+from keyedflow.streaming.rolling import roll_to_table
 from keyedflow.streaming.runner import run_batches, run_to_table
-from keyedflow.streaming.stateful import (keyed_process_stream, running_count_stream,
-                                          running_max_by_stream, running_max_stream,
-                                          running_sum_stream)
+from keyedflow.streaming.stateful import keyed_process_stream
 
 TOPIC = "sensor"
 TOPIC_ORDER = ("timestamp", "partition", "offset")
@@ -61,32 +63,34 @@ def sensor_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
 READING_COLUMNS = ["seq", "id", "ts", "vc"]
 
 
+def _roll_readings(spark: SparkSession, folder: str, name: str, rule: Callable[[DataFrame, list[str]], Rule],
+                   run: str | None) -> DataFrame:
+    return roll_to_table(_stream_readings(spark, folder), name, ["id"], ["seq"], rule,
+                         folder=run).select(*READING_COLUMNS)
+
+
 def sensor_peak_latest_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running arg-max, newer reading on ties."""
-    r = _stream_readings(spark, folder)
-    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
-                                              "latest"), "sensor_peak_latest_stream", folder=run)
+    return _roll_readings(spark, folder, "sensor_peak_latest_stream",
+                          lambda rows, order: max_by_rule(rows, order, "vc", ["ts"], "latest"), run)
 
 
 def sensor_peak_earliest_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running arg-max, older reading on ties."""
-    r = _stream_readings(spark, folder)
-    return run_to_table(running_max_by_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"],
-                                              "earliest"), "sensor_peak_earliest_stream", folder=run)
+    return _roll_readings(spark, folder, "sensor_peak_earliest_stream",
+                          lambda rows, order: max_by_rule(rows, order, "vc", ["ts"], "earliest"), run)
 
 
 def sensor_rolling_max_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor running max level with the first reading's ts."""
-    r = _stream_readings(spark, folder)
-    return run_to_table(running_max_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc", ["ts"]),
-                        "sensor_rolling_max_stream", folder=run)
+    return _roll_readings(spark, folder, "sensor_rolling_max_stream",
+                          lambda rows, order: max_rule(order, "vc", ["ts"]), run)
 
 
 def sensor_running_total_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming per-sensor rolling reduce: own ts, running level total."""
-    r = _stream_readings(spark, folder)
-    return run_to_table(running_sum_stream(r, ["id"], ["seq"], READING_COLUMNS, "vc"),
-                        "sensor_running_total_stream", folder=run)
+    return _roll_readings(spark, folder, "sensor_running_total_stream",
+                          lambda rows, order: sum_rule("vc"), run)
 
 
 def reduce_custom_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -115,24 +119,20 @@ def line_words_stream(spark: SparkSession, folder: str, run: str | None = None)
     return run_to_table(words(_word_stream(spark, folder)), "line_words_stream", folder=run)
 
 
-def word_count_rolling_stream(lines: DataFrame) -> DataFrame:
-    """Rolling word count of a line stream: (seq, pos, word, cnt) per word,
-    with 64-bit per-word totals in checkpointed state."""
-    w = words(lines)
-    return running_count_stream(w, ["word"], ["seq", "pos"], ["seq", "pos", "word"])
+def _roll_words(spark: SparkSession, folder: str, name: str, run: str | None) -> DataFrame:
+    return roll_to_table(words(_word_stream(spark, folder)), name, ["word"], ["seq", "pos"],
+                         lambda rows, order: count_rule("cnt"), folder=run)
 
 
 def word_count_rolling_bounded(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Rolling word count over the landed lines read once as a bounded stream."""
-    return run_to_table(word_count_rolling_stream(_word_stream(spark, folder)),
-                        "word_count_rolling_bounded", folder=run)
+    return _roll_words(spark, folder, "word_count_rolling_bounded", run)
 
 
 def word_count_rolling_unbounded(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Rolling word count over the landing folder as an endless stream, taken
     up to what has landed; ``run`` resumes an earlier run's checkpoint."""
-    return run_to_table(word_count_rolling_stream(_word_stream(spark, folder)),
-                        "word_count_rolling_unbounded", folder=run)
+    return _roll_words(spark, folder, "word_count_rolling_unbounded", run)
 
 
 def word_count_keyed_process(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

@@ -53,11 +53,12 @@ def stream_text(spark: SparkSession, folder: str, glob: str | None = None,
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
                  glob: str | None = None, max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` (matching ``glob``), as a stream.
 
-    The batch size is bounded by ``max_files_per_trigger``; files are taken
-    in the order they landed.
+    The batch size is bounded by ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger``, of which Spark takes one; files are taken in the
+    order they landed.
     """
     reader = spark.readStream.schema(schema)
     if glob:
@@ -69,7 +70,8 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-STREAM_FILES_PER_TRIGGER = 32
+STREAM_BYTES_PER_TRIGGER = 16 << 30
+"""Size of the files that one micro-batch takes at most, unless a single one is larger."""
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -80,9 +82,9 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table_file(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER) -> DataFrame:
-    """The landed Parquet table ``name`` in ``folder``, read as a stream of at
-    most ``max_files_per_trigger`` files per micro-batch.
+                      max_bytes_per_trigger: int = STREAM_BYTES_PER_TRIGGER) -> DataFrame:
+    """The landed Parquet table ``name`` in ``folder``, read as a stream of about
+    ``max_bytes_per_trigger`` per micro-batch.
 
     The table is either a folder ``name.parquet`` of Parquet files, or files
     ``name*.parquet`` landing side by side in ``folder``.
@@ -94,4 +96,4 @@ def stream_table_file(spark: SparkSession, folder: str, name: str,
         source, glob = base, f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
     return stream_table(spark, source, schema, glob=glob,
-                        max_files_per_trigger=max_files_per_trigger)
+                        max_bytes_per_trigger=max_bytes_per_trigger)

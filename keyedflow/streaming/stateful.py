@@ -1,9 +1,9 @@
-"""Keyed state across micro-batches.
+"""User-defined keyed state across micro-batches.
 
-:func:`keyed_process_stream` runs a keyed process (see
-:mod:`keyedflow.streaming.processes`) with one state row per key in Spark's
-checkpointed state store, so a restarted query resumes each key where it
-stopped.  Within a micro-batch a key's rows may arrive in several chunks and
+:func:`keyed_process_stream` runs a keyed process with one state row per key in
+Spark's checkpointed state store, so a restarted query resumes each key where
+it stopped.  Sums, counts and maxima need no user code:
+:mod:`keyedflow.streaming.rolling` computes them without leaving the JVM.  Within a micro-batch a key's rows may arrive in several chunks and
 in any order; they are put together and sorted by the order columns before
 the process sees them, so the batch size (bounded by the source's
 files or offsets per trigger) bounds the memory per key.
@@ -24,7 +24,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.operators.udf import KeyedProcess
 from keyedflow.shipping import ship_package
-from keyedflow.streaming import processes as P
 
 
 def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -60,50 +59,3 @@ def in_order(chunks: list[pd.DataFrame], order_by: Sequence[str]) -> pd.DataFram
             return rows.reset_index(drop=True)
         return rows.take(perm).reset_index(drop=True)
     return rows.sort_values(list(order_by), kind="stable", na_position="first").reset_index(drop=True)
-
-
-def _fields(df: DataFrame, names: Sequence[str]) -> list[T.StructField]:
-    return [df.schema[n] for n in names]
-
-
-def _state_fields(prefix: str, fields: Sequence[T.StructField]) -> list[T.StructField]:
-    return [T.StructField(f"{prefix}{i}", f.dataType) for i, f in enumerate(fields)]
-
-
-def running_count_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                         out_cols: Sequence[str], cnt: str = "cnt") -> DataFrame:
-    """Stream form of the rolling count: ``out_cols`` plus ``cnt`` per row."""
-    schema = T.StructType(_fields(df, out_cols) + [T.StructField(cnt, T.LongType())])
-    state = T.StructType([T.StructField("n", T.LongType())])
-    return keyed_process_stream(df, keys, order_by, P.RunningCount(out_cols, cnt), schema, state)
-
-
-def running_sum_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                       out_cols: Sequence[str], value: str) -> DataFrame:
-    """Stream form of the rolling sum: ``value`` becomes the key's running total (bigint)."""
-    fields = [T.StructField(c, T.LongType()) if c == value else df.schema[c] for c in out_cols]
-    state = T.StructType([T.StructField("total", T.LongType()), T.StructField("seen", T.BooleanType())])
-    return keyed_process_stream(df, keys, order_by, P.RunningSum(out_cols, value),
-                                T.StructType(fields), state)
-
-
-def running_max_by_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                          out_cols: Sequence[str], by: str, fields: Sequence[str],
-                          tie: str = "latest") -> DataFrame:
-    """Stream form of the running arg-max."""
-    proc = P.RunningArgMax(out_cols, by, fields, tie)
-    state = T.StructType([T.StructField("has", T.BooleanType()),
-                          T.StructField("best", T.LongType()),
-                          *_state_fields("f", _fields(df, proc.fields))])
-    return keyed_process_stream(df, keys, order_by, proc,
-                                T.StructType(_fields(df, out_cols)), state)
-
-
-def running_max_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                       out_cols: Sequence[str], value: str, first_fields: Sequence[str]) -> DataFrame:
-    """Stream form of the running maximum with the first row's other fields."""
-    state = T.StructType([T.StructField("has", T.BooleanType()),
-                          T.StructField("max", T.LongType()),
-                          *_state_fields("f", _fields(df, first_fields))])
-    return keyed_process_stream(df, keys, order_by, P.RunningMax(out_cols, value, first_fields),
-                                T.StructType(_fields(df, out_cols)), state)

@@ -8,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.operators.parsing import parse_readings
-from keyedflow.operators.rolling import (rolling_count, rolling_max, rolling_max_by,
-                                         rolling_reduce_sum)
+from keyedflow.operators.rolling import (count_rule, max_by_rule, max_rule, rolling_count, rolling_max,
+                                         rolling_max_by, rolling_reduce_sum, sum_rule)
 from keyedflow.operators.transforms import words
 from keyedflow.operators.udf import FoldProcess
 from keyedflow.sources.files import stream_table
 from keyedflow.streaming.runner import run_to_table
-from keyedflow.streaming.stateful import (keyed_process_stream, running_count_stream,
-                                          running_max_by_stream, running_max_stream,
-                                          running_sum_stream)
+from keyedflow.streaming.rolling import roll_to_table
+from keyedflow.streaming.stateful import keyed_process_stream
 from pyspark.sql import types as T
 
 LINES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("value", T.StringType())])
@@ -33,7 +32,7 @@ def _land(spark, folder, name, rows, mtime):
     os.utime(path, (mtime, mtime))
 
 
-def _run_twice(spark, scratch, build):
+def _run_twice(spark, scratch, build, run_stream=lambda s, run: run_to_table(s, "t", folder=run)):
     """Land part 1, run; land part 2, run again from the same checkpoint."""
     land = f"{scratch}/land"
     os.makedirs(land)
@@ -44,9 +43,9 @@ def _run_twice(spark, scratch, build):
     def stream():
         return build(stream_table(spark, land, LINES, glob="*.parquet",
                                   max_files_per_trigger=1))
-    first = run_to_table(stream(), "t", folder=run).count()
+    first = run_stream(stream(), run).count()
     _land(spark, land, "b", PART2, now - 50)
-    return first, run_to_table(stream(), "t", folder=run)
+    return first, run_stream(stream(), run)
 
 
 def _table(spark):
@@ -54,21 +53,22 @@ def _table(spark):
 
 
 CASES = {
-    "latest": (lambda r: running_max_by_stream(r, ["id"], ["seq"], ["seq", "id", "ts", "vc"], "vc", ["ts"], "latest"),
+    "latest": (lambda rows, order: max_by_rule(rows, order, "vc", ["ts"], "latest"),
                lambda r: rolling_max_by(r, ["id"], ["seq"], "vc", ["ts"], "latest")),
-    "earliest": (lambda r: running_max_by_stream(r, ["id"], ["seq"], ["seq", "id", "ts", "vc"], "vc", ["ts"], "earliest"),
+    "earliest": (lambda rows, order: max_by_rule(rows, order, "vc", ["ts"], "earliest"),
                  lambda r: rolling_max_by(r, ["id"], ["seq"], "vc", ["ts"], "earliest")),
-    "max": (lambda r: running_max_stream(r, ["id"], ["seq"], ["seq", "id", "ts", "vc"], "vc", ["ts"]),
+    "max": (lambda rows, order: max_rule(order, "vc", ["ts"]),
             lambda r: rolling_max(r, ["id"], ["seq"], "vc", ["ts"])),
-    "sum": (lambda r: running_sum_stream(r, ["id"], ["seq"], ["seq", "id", "ts", "vc"], "vc"),
+    "sum": (lambda rows, order: sum_rule("vc"),
             lambda r: rolling_reduce_sum(r, ["id"], ["seq"], "vc")),
 }
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_stream_equals_table_across_restart(spark, scratch, case):
-    stream_fn, table_fn = CASES[case]
-    first, out = _run_twice(spark, scratch, lambda s: stream_fn(parse_readings(s)))
+    rule, table_fn = CASES[case]
+    first, out = _run_twice(spark, scratch, parse_readings,
+                            lambda s, run: roll_to_table(s, "t", ["id"], ["seq"], rule, folder=run))
     assert first == 3
     got = sorted(tuple(r) for r in out.select("seq", "id", "ts", F.col("vc").cast("bigint")).collect())
     want = sorted(tuple(r) for r in table_fn(_table(spark)).select(
@@ -76,6 +76,18 @@ def test_stream_equals_table_across_restart(spark, scratch, case):
     assert got == want
 
 
+def test_totals_carry_over_many_batches(spark, scratch):
+    """20 files, one batch each, so that totals are merged once on the way; null keys too."""
+    os.makedirs(f"{scratch}/land")
+    rows = [(i, ["x", "y", None][i * i % 3] if i % 4 else f"once {i}") for i in range(80)]
+    for i in range(20):
+        _land(spark, f"{scratch}/land", f"{i:02}", rows[4 * i:4 * i + 4], time.time() - 100 + i)
+    stream = stream_table(spark, f"{scratch}/land", LINES, glob="*.parquet", max_files_per_trigger=1)
+    out = roll_to_table(stream, "t", ["value"], ["seq"], lambda rows, order: count_rule(), folder=f"{scratch}/run")
+    want = rolling_count(spark.createDataFrame(rows, LINES), ["value"], ["seq"])
+    assert sorted(map(str, out.collect())) == sorted(map(str, want.collect()))
+
+
 def test_fold_stream_equals_running_total(spark, scratch):
     fold = FoldProcess(lambda p, c: {"id": p["id"], "ts": c["ts"], "vc": p["vc"] + c["vc"]},
                        ["id", "ts", "vc"], carry=["seq"])
@@ -89,13 +101,9 @@ def test_fold_stream_equals_running_total(spark, scratch):
     assert got == want
 
 
-def test_word_count_stream_chunks_and_restart(spark, scratch):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    try:
-        _, out = _run_twice(spark, scratch, lambda s: running_count_stream(
-            words(s), ["word"], ["seq", "pos"], ["seq", "pos", "word"]))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+def test_word_count_stream_across_restart(spark, scratch):
+    _, out = _run_twice(spark, scratch, words, lambda s, run: roll_to_table(
+        s, "t", ["word"], ["seq", "pos"], lambda rows, order: count_rule(), folder=run))
     table = rolling_count(words(spark.createDataFrame(PART1 + PART2, LINES)), ["word"], ["seq", "pos"])
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in table.collect())
 
@@ -139,18 +147,17 @@ def test_landed_sensor_lines_in_several_files(spark, data_dir, scratch):
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
         os.utime(path, (now - 100 + i, now - 100 + i))
 
-    def stream():
+    def peaks():
         lines = stream_table(spark, land, LINES, glob="*.parquet", max_files_per_trigger=1)
-        return running_max_by_stream(parse_readings(lines), ["id"], ["seq"],
-                                     ["seq", "id", "ts", "vc"], "vc", ["ts"], "latest")
+        return roll_to_table(parse_readings(lines), "landed", ["id"], ["seq"], CASES["latest"][0], folder=run)
 
     run = f"{scratch}/run"
     land_part(0)
     land_part(1)
-    first = run_to_table(stream(), "landed", folder=run).count()
+    first = peaks().count()
     land_part(2)
     land_part(3)
-    out = run_to_table(stream(), "landed", folder=run)
+    out = peaks()
     want = sensor_peak_latest(spark, f"{data_dir}/sf0.01")
     assert 0 < first < out.count()
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())

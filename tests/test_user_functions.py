@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 from keyedflow.operators.rolling import rolling_count, rolling_reduce_sum
 from keyedflow.operators.udf import (FoldProcess, fold_rows, keyed_process, map_with_lifecycle,
                                      process_rows, process_rows_lateral)
-from keyedflow.streaming.processes import RunningCount
 
 class Recorder:
     """A task function that records its hooks in the row output."""
@@ -72,6 +71,17 @@ SCHEMA = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("wor
                        T.StructField("one", T.IntegerType())])
 
 
+class RunningCount:
+    """A keyed process: the ``columns`` of each row and how many of its key there were so far."""
+
+    def __init__(self, columns):
+        self.columns = columns
+
+    def __call__(self, key, rows, state):
+        seen = state[0] if state else 0
+        return rows[self.columns].assign(cnt=range(seen + 1, seen + len(rows) + 1)), (seen + len(rows),)
+
+
 @pytest.mark.parametrize("runner", [process_rows, process_rows_lateral])
 def test_process_rows(spark, runner):
     df = spark.createDataFrame([(1, "a  b"), (2, ""), (3, "   "), (4, None)], "seq bigint, value string")
