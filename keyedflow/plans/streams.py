@@ -1,10 +1,10 @@
 """Stream jobs: the landed tables read as streams, run until their input is
 used up, with results returned as tables.
 
-Each job reads its table's landing folder in micro-batches of bounded
-size, keeps per-key state in the checkpointed state store where it
-needs any, and writes to a run folder under the checkpoint root; rerunning
-with the same folder (``run``) resumes from the checkpoint.
+Each job reads its table's landing folder in micro-batches of bounded size and
+writes to a run folder under the checkpoint root; rerunning with the same folder
+(``run``) resumes from the checkpoint.  What must be known of a key from one
+batch to the next is kept there too.
 """
 
 from __future__ import annotations
