@@ -5,9 +5,11 @@ numbers, units and capitalised names inside a sentence become typed
 placeholders.  Runs of ``WINDOW`` template words are hashed, at every position
 of the benchmark and at every ``STEP``-th of the documents, and joined.  Every
 run of at least ``WINDOW + STEP - 1`` shared template words is found that way.
-Candidates are then compared word by word, and a placeholder's value must be
-replaced in the same way throughout: that tells a question with new numbers
-from text of a similar shape.  Everything is Spark SQL expressions.
+Each occurrence is then compared word by word, at one start or, where words were
+inserted or left out, at up to ``PIECES`` neighbouring ones.  Within it a
+placeholder's value must be replaced in the same way throughout: that tells a
+question with new numbers from text of a similar shape.  Everything is Spark
+SQL expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from keyedflow.llm.common import prepare
 
 WINDOW = 8
 STEP = 4
+PIECES = 8
 LEAST_COVERAGE = 0.7
 BROADCAST_ROWS = 500_000
 
@@ -70,14 +73,37 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _pieced(near: str, length: str) -> Column:
+    """The item's words, each compared at one of the starts in ``near``: the way through them with
+    the most shared words, where a change of start costs more than one word, and more the farther it goes."""
+    def change(one: Column, other: Column) -> Column:
+        far = F.abs(one["start"] - other["start"]).cast("double")
+        return F.when(far == 0, F.lit(0.0)).otherwise(1 + far / (far + 1))
+
+    def step(best: Column, i: Column) -> Column:
+        def to(here: Column, k: Column) -> Column:
+            came = F.array_max(F.transform(best, lambda b, j: F.struct(
+                (b["score"] - change(F.get(near, j), here)).alias("score"), b["path"].alias("path"))))
+            return F.transform(F.array(came), lambda c: F.struct(
+                (c["score"] + F.get(here["words"], i)["same"].cast("double")).alias("score"),
+                F.concat(c["path"], F.array(k)).alias("path")))[0]
+        return F.transform(near, to).cast(ways)
+
+    ways = "array<struct<score:double,path:array<int>>>"
+    begin = F.transform(near, lambda _: F.struct(F.lit(0.0).alias("score"), F.array().alias("path"))).cast(ways)
+    path = F.aggregate(F.sequence(F.lit(0), F.col(length) - 1), begin, step, lambda best: F.array_max(best)["path"])
+    return F.transform(path, lambda k, i: F.get(F.get(near, k)["words"], i))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame,
                least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Benchmark items that documents hold: (doc_id, item_id, coverage, changed_slots).
 
     ``coverage`` is the share of the item's template words found in place;
     ``changed_slots`` counts placeholders with another value than in the item.
-    Pairs below ``least_coverage``, or whose values are replaced inconsistently,
-    are left out.  Null and blank texts match nothing, nor do items under
+    Both are those of the best occurrence in the document.  Occurrences below
+    ``least_coverage``, or whose values are replaced inconsistently, do not
+    count.  Null and blank texts match nothing, nor do items under
     ``WINDOW`` words; repeated rows give one row per pair; ids may be null;
     empty tables give an empty result; other columns are ignored.
     """
@@ -92,29 +118,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     hashed = docs.select("doc_id", template("text").alias("t")).select(
         "doc_id", F.explode(_windows("t", STEP)).alias("w"))
     shared = (hashed.select("doc_id", "w.place", "w.hash").join(_small(known), "hash")
-              .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start"))
-              .distinct().checkpoint())
+              .groupBy("doc_id", "item_id")
+              .agg(F.sort_array(F.collect_set(F.col("place") - F.col("item_place"))).alias("starts"))
+              .checkpoint())
     found = (docs.select(F.col("doc_id").alias("id"), "text")
              .join(_small(shared), F.col("id").eqNullSafe(F.col("doc_id"))).drop("id")
-             .select("doc_id", "item_id", "start", words("text").alias("w"), template("text").alias("t")))
+             .select("doc_id", "item_id", "starts", words("text").alias("w"), template("text").alias("t")))
     pairs = found.join(_small(items.withColumnRenamed("item_id", "item")),
                        F.col("item_id").eqNullSafe(F.col("item")))
-    compared = F.transform("item_template", lambda token, i: F.struct(
-        i.alias("place"),
-        F.coalesce(F.get("t", F.col("start") + i) == token, F.lit(False)).alias("same"),
-        token.isin(SLOTS).alias("slot"),
-        F.get("item_words", i).alias("ours"), F.get("w", F.col("start") + i).alias("theirs")))
-    met = (pairs.select("doc_id", "item_id", F.size("item_words").alias("length"),
-                        F.filter(compared, lambda c: c["same"]).alias("met"))
-           .groupBy("doc_id", "item_id", "length")
-           .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met")))
+
+    def compared(start: Column) -> Column:
+        return F.transform("item_template", lambda token, i: F.struct(
+            F.coalesce(F.get("t", start + i) == token, F.lit(False)).alias("same"),
+            token.isin(SLOTS).alias("slot"),
+            F.get("item_words", i).alias("ours"), F.get("w", start + i).alias("theirs")))
+
+    places = pairs.select("doc_id", "item_id", F.size("item_words").alias("length"), F.transform(
+        "starts", lambda s: F.struct(s.alias("start"), compared(s).alias("words"))).alias("all"))
+    alone = F.transform("all", lambda one: F.array(one))
+    joined = F.filter(F.transform("all", lambda _, i: F.slice("all", i + 1, PIECES)), lambda g: F.size(g) > 1)
+    met = (places.select("doc_id", "item_id", "length", F.explode(F.concat(alone, joined)).alias("near"))
+           .select("doc_id", "item_id", "length", F.filter(
+               F.when(F.size("near") == 1, F.col("near")[0]["words"]).otherwise(_pieced("near", "length")),
+               lambda c: c["same"]).alias("met")))
     slots = F.filter("met", lambda c: c["slot"])
     ours = F.array_distinct(F.transform(slots, lambda c: c["ours"]))
     both = F.array_distinct(F.transform(slots, lambda c: F.struct(c["ours"], c["theirs"])))
-    places = F.array_distinct(F.transform("met", lambda c: c["place"]))
-    return (met.withColumn("coverage", F.size(places) / F.col("length"))
-            .where((F.col("coverage") >= least_coverage) & (F.size(both) == F.size(ours)))
-            .select("doc_id", "item_id", "coverage",
-                    F.size(F.filter(both, lambda p: p["ours"] != p["theirs"])).alias("changed_slots"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("coverage").alias("coverage"), F.min("changed_slots").alias("changed_slots")))
+    return (met.select("doc_id", "item_id", (F.size("met") / F.col("length")).alias("coverage"),
+                       F.size(ours).alias("values"), both.alias("both"))
+            .where((F.col("coverage") >= least_coverage) & (F.size("both") == F.col("values")))
+            .withColumn("kept", -F.size(F.filter("both", lambda p: p["ours"] != p["theirs"])))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "kept")).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", (-F.col("best.kept")).alias("changed_slots")))

@@ -29,7 +29,19 @@ def test_leaks(spark):
     bench = spark.createDataFrame([(7, QUESTION), (8, None), (9, "too short"), (7, QUESTION)],
                                   "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.changed_slots for r in find_leaks(docs, bench).collect()}
-    assert got[3, 7] == 0 and got[4, 7] == 3
+    assert got[3, 7] == 0 and got[4, 7] == 3 and got[8, 7] == 0
     assert {d for d, _ in got} >= {3, 4} and not {d for d, _ in got} & {0, 1, 2, 5, 7}
     assert find_leaks(docs.limit(0), bench).count() == 0
     assert find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_each_occurrence_counts_alone(spark):
+    # Made up: a list of numbers repeats its own template; the last text has words inserted.
+    numbers = "Sort the following list of numbers: 5 3 8 1 9 2 7 4 6 12 11 10 and name the third one."
+    longer = CHANGED.replace("and meets", "and then quite unexpectedly meets")
+    docs = spark.createDataFrame([(0, f"{CHANGED} {OTHER} {QUESTION}"), (1, f"{OTHER} {numbers}"),
+                                  (2, f"{longer} {QUESTION.replace('60', '90')}"), (3, longer)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(7, QUESTION), (8, numbers)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, r.changed_slots) for r in find_leaks(docs, bench).collect()}
+    assert got == {(0, 7): (1.0, 0), (1, 8): (1.0, 0), (2, 7): (1.0, 1), (3, 7): (1.0, 3)}
