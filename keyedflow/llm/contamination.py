@@ -2,9 +2,9 @@ r"""Benchmark questions found in documents, also with other numbers, names and u
 
 Texts are reduced to *templates*: each word loses case and punctuation, and
 numbers, units and capitalised names inside a sentence become typed
-placeholders.  Runs of ``WINDOW`` template words are hashed, at every position
-of the benchmark and at every ``STEP``-th of the documents, and joined.  Every
-run of at least ``WINDOW + STEP - 1`` shared template words is found that way.
+placeholders.  Runs of ``WINDOW`` template words, or of a whole shorter item,
+are hashed at every position of the benchmark and of the documents, and
+joined.  Every shared run of that length is found that way.
 Each occurrence is then compared word by word, at one start or, where words were
 inserted or left out, at up to ``PIECES`` neighbouring ones.  Within it a
 placeholder's value must be replaced in the same way throughout: that tells a
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import prepare
 
 WINDOW = 8
-STEP = 4
 PIECES = 8
 LEAST_COVERAGE = 0.7
 BROADCAST_ROWS = 500_000
@@ -59,13 +58,18 @@ def template(text: str | Column) -> Column:
     return _split(F.regexp_replace(F.lower(out), UNIT, f"{NUMBER_SLOT} {UNIT_SLOT}"))
 
 
-def _windows(tokens: str, step: int) -> Column:
-    """(place, hash) of each run of WINDOW template words at multiples of ``step``."""
-    last = F.size(tokens) - WINDOW
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(
-        F.array().cast("array<int>"))
+def _hash(tokens: Column, values: Column) -> Column:
+    """Hash of a run of template words; placeholders alone would fit any list of numbers or names,
+    so a run of nothing else is hashed by its values."""
+    return F.xxhash64(F.when(F.forall(tokens, lambda t: t.isin(SLOTS)), values).otherwise(tokens))
+
+
+def _windows(tokens: str, values: str, length: int | Column) -> Column:
+    """(place, hash) of each run of ``length`` template words."""
+    last = F.size(tokens) - length
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.slice(tokens, i + 1, WINDOW)).alias("hash")))
+        i.alias("place"), _hash(F.slice(tokens, i + 1, length), F.slice(values, i + 1, length)).alias("hash")))
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -103,20 +107,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     ``changed_slots`` counts placeholders with another value than in the item.
     Both are those of the best occurrence in the document.  Occurrences below
     ``least_coverage``, or whose values are replaced inconsistently, do not
-    count.  Null and blank texts match nothing, nor do items under
-    ``WINDOW`` words; repeated rows give one row per pair; ids may be null;
+    count.  Null and blank texts match nothing; items under ``WINDOW``
+    words match as a whole; repeated rows give one row per pair; ids may be null;
     empty tables give an empty result; other columns are ignored.
     """
     prepare(docs.sparkSession)
     items = (benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
              .select("item_id", words("item_text").alias("item_words"),
                      template("item_text").alias("item_template"))
-             .where(F.size("item_words") >= WINDOW).checkpoint())
-    known = (items.select("item_id", F.explode(_windows("item_template", 1)).alias("w"))
+             .where(F.size("item_words") > 0).checkpoint())
+    run = F.least(F.size("item_words"), F.lit(WINDOW))
+    known = (items.select("item_id", F.explode(_windows("item_template", "item_words", run)).alias("w"))
              .select("item_id", F.col("w.place").alias("item_place"), F.col("w.hash").alias("hash"))
              .checkpoint())
-    hashed = docs.select("doc_id", template("text").alias("t")).select(
-        "doc_id", F.explode(_windows("t", STEP)).alias("w"))
+    lengths = sorted(r[0] for r in items.select(run).distinct().collect())
+    hashed = docs.select("doc_id", template("text").alias("t"), words("text").alias("v")).select(
+        "doc_id", F.explode(F.concat(F.array().cast("array<struct<place:int,hash:bigint>>"),
+                                     *[_windows("t", "v", n) for n in lengths])).alias("w"))
     shared = (hashed.select("doc_id", "w.place", "w.hash").join(_small(known), "hash")
               .groupBy("doc_id", "item_id")
               .agg(F.sort_array(F.collect_set(F.col("place") - F.col("item_place"))).alias("starts"))

@@ -45,3 +45,17 @@ def test_each_occurrence_counts_alone(spark):
     bench = spark.createDataFrame([(7, QUESTION), (8, numbers)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (r.coverage, r.changed_slots) for r in find_leaks(docs, bench).collect()}
     assert got == {(0, 7): (1.0, 0), (1, 8): (1.0, 0), (2, 7): (1.0, 1), (3, 7): (1.0, 3)}
+
+
+def test_runs_are_found_at_every_place(spark):
+    # Made up: a question of 8 words, one of 17 with its middle word changed, one of 5, and numbers alone.
+    short, tiny, numbers = "what is left when nobody counts the loaves", "who counts 12 warm loaves", "4 8 15 16 23"
+    middle = "why does the old baker open the shop before anybody in town wants to buy some bread"
+    changed = middle.replace("before", "after")
+    docs = spark.createDataFrame(
+        [(10 * n + i, f"{'so ' * n}{t} then") for n in range(4) for i, t in enumerate(
+            (short, changed, tiny.replace("12", "30"), numbers, "1 2 3 4 5", "who counts 12 cold loaves"))],
+        "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate((short, middle, tiny, numbers))), "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.changed_slots for r in find_leaks(docs, bench).collect()}
+    assert got == {(10 * n + i, i): int(i == 2) for n in range(4) for i in range(4)}
