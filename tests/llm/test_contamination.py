@@ -59,3 +59,18 @@ def test_runs_are_found_at_every_place(spark):
     bench = spark.createDataFrame(list(enumerate((short, middle, tiny, numbers))), "item_id int, text string")
     got = {(r.doc_id, r.item_id): r.changed_slots for r in find_leaks(docs, bench).collect()}
     assert got == {(10 * n + i, i): int(i == 2) for n in range(4) for i in range(4)}
+
+
+def test_names_that_begin_sentences_and_units_anywhere(spark):
+    # Made up: short sentences that begin with a name, and a unit without a number before it.
+    apples = "Maria has 3 apples. Maria gives 2 apples to Tom. How many apples are left?"
+    road = "if the road over the hill is closed how many km must the postman walk"
+    docs = spark.createDataFrame(
+        [(0, apples.replace("Maria", "Pedro").replace("Tom", "Ann")), (1, road.replace("km", "miles")),
+         (2, f"He asked: {apples.lower()}"), (3, road.capitalize()), (4, OTHER)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, apples), (1, road)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, r.changed_slots) for r in find_leaks(docs, bench).collect()}
+    assert got == {(0, 0): (1.0, 2), (1, 1): (1.0, 1), (2, 0): (1.0, 0), (3, 1): (1.0, 0)}
+    short = spark.createDataFrame([(0, "Maria sold 3 hats."), (1, "how many km remain")], "item_id int, text string")
+    texts = spark.createDataFrame([(0, "Pedro sold 5 hats."), (1, "Say how many miles remain")], "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(texts, short).collect()} == {(0, 0), (1, 1)}
