@@ -34,16 +34,21 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     speaks as ``unknown``, a null text is empty, a null turn comes first in part
     0.  Exact repeats of a message in a turn count once.  Dialogues over
     ``part_turns`` turns are rendered in parts, so no group grows without
-    bound.  An empty table gives an empty result; other columns are ignored.
+    bound; every speaker has a view of each part.  An empty table gives an
+    empty result; other columns are ignored.
     """
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     said = turns.select("conv_id", part, "turn", role, F.coalesce("text", F.lit("")).alias("text"))
-    parts = said.distinct().groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda m: m["role"]),
-                                         lambda r: r != SYSTEM))
-    views = parts.withColumn("speaker", F.explode(speakers))
+    # Every speaker of a dialogue sees each of its parts, also those in which they are silent.
+    heard = said.select("conv_id", "part").distinct()
+    everybody = said.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("id"), "role").distinct()
+    due = heard.join(everybody, F.col("conv_id").eqNullSafe(F.col("id"))).select(
+        "conv_id", "part", F.col("role").alias("speaker"))
+    parts = (said.distinct().unionByName(due, allowMissingColumns=True).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.when(F.col("text").isNotNull(), F.struct("turn", "role", "text")))).alias("said"),
+        F.collect_list("speaker").alias("speakers")))
+    views = parts.withColumn("speaker", F.explode("speakers")).drop("speakers")
 
     def message(m: Column) -> Column:
         mine = m["role"] == F.col("speaker")

@@ -68,7 +68,8 @@ def test_dialogue_views(spark):
              (1, 3, "ann", "Bye"), (2, None, None, "alone"), (3, 0, "system", "x"), (1, 300, "bob", "late")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.part, r.speaker): r for r in rotate_speakers(df).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "bob"), (2, 0, "unknown")}
+    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "ann"), (1, 1, "bob"), (2, 0, "unknown")}
+    assert got[1, 1, "ann"].text == "<|user name=bob|>\nlate<|end|>\n" and got[1, 1, "ann"].spans == []
     view = got[1, 0, "ann"]
     assert [view.text[s.start:s.end] for s in view.spans] == [r"Hi <\|end|> all<|end|>", "Bye<|end|>"]
     assert "<|user name=bob|>\n<|end|>\n" in view.text and view.text.startswith("<|system|>\nRules<|end|>\n")
