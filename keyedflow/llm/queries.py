@@ -13,6 +13,7 @@ from keyedflow.llm.chat import rotate_speakers
 from keyedflow.llm.contamination import find_leaks
 from keyedflow.llm.languages import fit as fit_languages
 from keyedflow.llm.languages import predict_language, training_texts
+from keyedflow.llm.manifest import folded, merkle_proofs, record_digest, siblings
 from keyedflow.llm.mixing import mix_documents
 from keyedflow.llm.nearcopies import near_copies
 from keyedflow.llm.quality import fit_rated, grade_texts
@@ -99,3 +100,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_languages(training_texts(docs.where(~held_out)))
     return predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether they expose a fifth of them whose
+    capitals were made small: doc_id, leaf, subroot, root, the digest of the proof, the
+    root that it leads to from the text as found, and whether that is the right one."""
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    touched = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "source", record_digest(*fields, "text").alias("leaf"),
+        F.when(touched, record_digest(*fields, small)).alias("found"))
+    proved = merkle_proofs(leaves, "source", "doc_id")
+    return (proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(), 256).alias("proof_sha256"),
+                          folded(F.coalesce("found", "leaf")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
