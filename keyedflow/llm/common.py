@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyedflow.session import checkpoint_root
 from keyedflow.shipping import ship_package
 
+BROADCAST_MEGABYTES = 64
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -29,6 +30,13 @@ def spread(key: str | Column, groups: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")
 
 
+def small(rows: DataFrame, megabytes: float = BROADCAST_MEGABYTES) -> DataFrame:
+    """``rows`` (stored already) marked for broadcast if they measure no more than that; if they
+    are larger, Spark shuffles both sides of a join and splits its hot keys."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= megabytes * 1e6 else rows
+
+
 def block_pairs(key: str | Column, cuts: str | Column) -> Column:
     """Where the member ``key`` of a group cut into ``cuts`` blocks meets the others:
     an array of (own, one, two), one entry for each block that its block is paired

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.llm.alignment import align_tokens
 from keyedflow.llm.chat import rotate_speakers
 from keyedflow.llm.contamination import find_leaks
 from keyedflow.llm.languages import fit as fit_languages
@@ -20,6 +21,7 @@ from keyedflow.llm.quality import fit_rated, grade_texts
 from keyedflow.llm.repeats import remove_repeats
 from keyedflow.llm.sharding import shard_of, with_slots
 from keyedflow.llm.tokens import count_tokens
+from keyedflow.llm.urlrules import judge_urls
 from keyedflow.llm.vectors import near_vectors
 from keyedflow.sources.files import read_table
 
@@ -116,3 +118,19 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(), 256).alias("proof_sha256"),
                           folded(F.coalesce("found", "leaf")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary lie over each other in
+    every document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256."""
+    return align_tokens(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "tokens.*")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take by their URL: page_id, host, path, the listed rule that decides,
+    if any, and the verdict, block or allow."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "judged.*")
