@@ -16,23 +16,22 @@ Pairs are numbered in parts of at most ``PART_PAIRS``, split by the first id, so
 that everything sent to the executors has a bounded size; each part adds its
 share to the result.
 
-Neither vocabulary has tokens that reach over the start of a run of spaces, so
-texts are aligned in stretches between those, and a stretch seen before is
-remembered within a task.
+Neither vocabulary has tokens that reach over the start of a run of spaces.  So
+each batch of texts is cut into the parts between those, and each different part
+is encoded once and aligned together with all others.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import pickle
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from operator import attrgetter
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -45,11 +44,11 @@ from keyedflow.llm.common import prepare
 from keyedflow.llm.wordhash import mix, slices
 
 PART_PAIRS = 4_000_000
-HELD_PAIRS = 1_000_000
-REMEMBERED_BYTES = 64_000_000
 BITS = 32
 FIELDS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 CUT = re.compile(r"(?<=\S) ")
+#: How byte-level BPE cuts a text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class PerfectHash:
@@ -111,19 +110,26 @@ class PairCounts:
         return np.where(known, self.counts[at], 0), known & self.best[at]
 
 
-@dataclass(slots=True)
-class Stretch:
-    """A stretch of text under both vocabularies; ``pairs`` holds one entry per link.
-    ``n_best`` and ``count_sum`` are known once ``looked_up``."""
+@dataclass
+class Aligned:
+    """Texts as lists of parts, and the tokens of the different parts among them.
+
+    Text ``i`` has the parts ``parts[texts[i]:texts[i + 1]]``.  Part ``p`` has
+    ``sizes[:, p]`` (A tokens, B tokens, groups, links) and the links
+    ``pairs[links[p]:links[p + 1]]``; ``groups[p]`` lists its ids by group.
+    """
+
+    texts: np.ndarray
+    parts: np.ndarray
+    sizes: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
+    groups: list[str]
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: list[int]
-    groups: str
-    looked_up: bool = False
-    n_best: int = 0
-    count_sum: int = 0
+    def total(self, of_parts: np.ndarray) -> np.ndarray:
+        """A number of each part added up over each text."""
+        sums = np.concatenate([[0], np.cumsum(of_parts[self.parts])])
+        return np.diff(sums[self.texts]).astype(np.int64)
 
 
 class Aligner:
@@ -131,59 +137,93 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        letters = {c: bytes([b]) for b, c in _byte_letters().items()}
-        self.a_bytes = {i: b"".join(letters.get(c, c.encode()) for c in token)
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
+        from tiktoken import Encoding
+
+        model = json.loads(byte_level)
+        special = {token["content"] for token in model["added_tokens"]}
+        byte = {letter: value for value, letter in _byte_letters().items()}
+        ids = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+        self.a = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        self.a_size = np.zeros(max(ids.values()) + 1, np.int64)
+        self.a_size[list(ids.values())] = [len(token) for token in ids]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.known: dict[str, Stretch | None] = {}
-        self.held = 0
-
-    def stretches(self, text: str | None) -> list[Stretch] | None:
-        """The stretches of a text, or None if it has no tokens: null, empty, or one that a
-        vocabulary can't give back byte by byte."""
-        if not text:
-            return None
-        parts = CUT.split(text)
-        new = [p for p in dict.fromkeys(parts) if p not in self.known]
-        if new:
-            for part, a, b in zip(new, self.a.encode_batch([" " + p for p in new], add_special_tokens=False),
-                                  self.b.encode(new, num_threads=1)):
-                # A lone space at a text's end is an empty part here, which has no tokens of its own.
-                self.known[part] = found = self._aligned(part, a.ids, b or [self.b.piece_to_id("▁")])
-                self.held += 500 + len(part) + (50 * len(found.pairs) if found else 0)
-        out = [self.known[p] for p in parts]
-        if self.held > REMEMBERED_BYTES:
-            self.known.clear()
-            self.held = 0
-        return None if any(s is None for s in out) else out
-
-    def _aligned(self, part: str, a: list[int], b: list[int]) -> Stretch | None:
-        ours, theirs = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        whole = (" " + part).encode()
-        if b"".join(ours) != whole or b"".join(theirs) != whole:
-            return None
-        pairs, groups = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(ours[0]), len(theirs[0])
-        while True:
-            pairs.append(a[i] << BITS | b[j])
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i, j = i + 1, j + 1
-                if i == len(a):
-                    return Stretch(len(a), len(b), len(groups), pairs, ";".join(groups))
-                end_a, end_b = end_a + len(ours[i]), end_b + len(theirs[j])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(ours[i])
-            else:
-                j += 1
-                end_b += len(theirs[j])
+        self.b_size = np.array([len(piece) for piece in self.b_bytes])
+        # An id as text, followed by what stands after it inside a group and at the end of its side.
+        self.a_text, self.b_text = (np.array([f"{i}{mark}" for mark in marks for i in range(n)], object)
+                                    for marks, n in ((",|", len(self.a_size)), (",;", len(self.b_size))))
+
+    def align(self, texts: list[str | None], groups: bool = True) -> Aligned:
+        """Align ``texts``.  A text has no parts if it is null, empty or not given back byte by
+        byte by a vocabulary.  ``groups`` tells whether their ids are wanted as text."""
+        number: dict[str, int] = {}
+        split = [[number.setdefault(part, len(number)) for part in CUT.split(text)] if text else [] for text in texts]
+        parts = list(number)
+        # A lone space at a text's end leaves an empty part, which has no tokens of its own.
+        b_ids = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode(parts, num_threads=1)]
+        same = [b"".join(map(self.b_bytes.__getitem__, ids)) == f" {part}".encode() for part, ids in zip(parts, b_ids)]
+        if not all(same):
+            split = [found if all(map(same.__getitem__, found)) else [] for found in split]
+            place = np.cumsum(same) - 1
+            split = [place[found].tolist() if found else found for found in split]
+            parts, b_ids = list(compress(parts, same)), list(compress(b_ids, same))
+        of_texts = np.cumsum([0] + [len(found) for found in split])
+        flat = np.fromiter(chain.from_iterable(split), np.int64, of_texts[-1])
+        if not parts:
+            none = np.zeros(0, np.int64)
+            return Aligned(of_texts, flat, np.zeros((4, 0), np.int64), none, np.zeros(1, np.int64), [])
+        return Aligned(of_texts, flat, *self._tokens(parts, b_ids, groups))
+
+    def _tokens(self, parts: list[str], b_ids: list[list[int]], groups: bool):
+        """``sizes``, ``pairs``, ``links`` and ``groups`` of an :class:`Aligned`, for all parts in a row."""
+        a_first, a = self._encode_a(parts)
+        b_first = np.cumsum([0] + [len(ids) for ids in b_ids])
+        b = np.fromiter(chain.from_iterable(b_ids), np.int64, b_first[-1])
+        a_ends, b_ends = np.cumsum(self.a_size[a]) - 1, np.cumsum(self.b_size[b]) - 1
+        ends_a, ends_b = np.zeros((2, a_ends[-1] + 1), bool)
+        ends_a[a_ends] = ends_b[b_ends] = True
+        part_ends = a_ends[a_first[1:] - 1]
+        cuts = np.flatnonzero(ends_a | ends_b)                         # one link ends at each of them
+        links = np.concatenate([[0], np.searchsorted(cuts, part_ends, "right")])
+        at_a, at_b = np.cumsum(ends_a[cuts]) - ends_a[cuts], np.cumsum(ends_b[cuts]) - ends_b[cuts]
+        pairs = a[at_a] << BITS | b[at_b]
+        both = np.flatnonzero(ends_a & ends_b)
+        of_groups = np.concatenate([[0], np.searchsorted(both, part_ends, "right")])
+        sizes = np.stack([np.diff(x) for x in (a_first, b_first, of_groups, links)])
+        if not groups:
+            return sizes, pairs, links, []
+        a_group, b_group = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
+        text = np.empty(len(a) + len(b), object)                       # group by group, first A, then B
+        text[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.a_text[a + len(self.a_size) * ends_b[a_ends]]
+        text[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = \
+            self.b_text[b + len(self.b_size) * ends_a[b_ends]]
+        text, first = text.tolist(), (a_first + b_first).tolist()
+        return sizes, pairs, links, ["".join(text[i:j]) for i, j in zip(first, first[1:])]
+
+    def _encode_a(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each part's ids begin, and all ids.  Parts are read in one go, each after a space;
+        one that ends in white space, which would run into the next, is read alone."""
+        open_end = [not part or part[-1].isspace() for part in parts]
+        order = np.argsort(open_end, kind="stable")
+        closed = len(parts) - sum(open_end)
+        joined = [self.a.encode_to_numpy("".join(f" {parts[i]}" for i in order[:closed]), disallowed_special=())]
+        joined += [self.a.encode_to_numpy(f" {parts[i]}", disallowed_special=()) for i in order[closed:]]
+        ids = np.concatenate(joined).astype(np.int64)
+        bytes_of = np.array([len(part.encode()) + 1 for part in parts])
+        ends = np.searchsorted(np.cumsum(self.a_size[ids]), np.cumsum(bytes_of[order])) + 1
+        if not sum(open_end):
+            return np.concatenate([[0], ends]), ids
+        counts, begins = np.diff(ends, prepend=0), np.concatenate([[0], ends[:-1]])
+        back = np.empty(len(parts), np.int64)
+        back[order] = np.arange(len(parts))
+        first = np.concatenate([[0], np.cumsum(counts[back])])
+        return first, ids[spans(begins[back], counts[back])]
+
+
+def spans(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``first``, ``first + 1``, ... of each run of ``counts``, one run after the other."""
+    return np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -195,21 +235,18 @@ def _byte_letters() -> dict[int, str]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], make, text: str) -> Iterator[pa.RecordBatch]:
-    """(pair, docs): in how many texts of this task each pair is linked; pairs may come again."""
-    aligner, seen = make(), Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int64()), pa.array(seen.values(), pa.int64())],
-                                          ["pair", "docs"])
-
+    """(pair, docs): in how many texts of a batch each pair is linked."""
+    aligner = make()
     for batch in slices(batches, text):
-        for value in batch.column(text):
-            found = {id(s): s.pairs for s in aligner.stretches(value.as_py()) or ()}
-            seen.update(set().union(*found.values()))
-            if len(seen) > HELD_PAIRS:
-                yield rows()
-                seen.clear()
-    yield rows()
+        found = aligner.align(batch.column(text).to_pylist(), groups=False)
+        pairs, of_link = np.unique(found.pairs, return_inverse=True)
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(found.texts))
+        width = max(1, found.sizes.shape[1])
+        owner, part = np.divmod(np.unique(owner * width + found.parts), width)
+        links = found.sizes[3][part]
+        each = np.repeat(owner, links) * max(1, len(pairs)) + of_link[spans(found.links[part], links)]
+        docs = np.bincount(np.unique(each) % max(1, len(pairs)), minlength=len(pairs))
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs.astype(np.int64))], ["pair", "docs"])
 
 
 def _dense(batches: Iterator[pa.RecordBatch], index: PerfectHash) -> Iterator[pa.RecordBatch]:
@@ -280,28 +317,18 @@ def _looked_up(batches: Iterator[pa.RecordBatch], make, counts, last: bool) -> I
     """Rows with the counts of this part added; after the ``last`` one the text makes way for the result."""
     aligner, counts = make(), pickle.loads(counts.value)
 
-    def add_counts(found: list[Stretch]) -> None:
-        new = list({id(s): s for s in found if not s.looked_up}.values())
-        if not new:
-            return
-        pairs = np.fromiter(chain.from_iterable(s.pairs for s in new), np.int64)
-        first = np.cumsum([0] + [len(s.pairs) for s in new[:-1]])
-        totals, best = (np.add.reduceat(x.astype(np.int64), first).tolist() for x in counts.look_up(pairs))
-        for s, s.count_sum, s.n_best in zip(new, totals, best):
-            s.looked_up = True
-
     for batch in slices(batches, "text"):
-        texts = [aligner.stretches(value.as_py()) or [] for value in batch.column("text")]
-        add_counts([s for found in texts for s in found])
-        best, total = (pa.array([before + sum(getattr(s, name) for s in found) for before, found in zip(
-            batch.column(name).to_pylist(), texts)], pa.int64()) for name in ("n_best", "count_sum"))
+        found = aligner.align(batch.column("text").to_pylist(), last)
+        added = [np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in counts.look_up(found.pairs)]
+        total, best = (pa.array(batch.column(name).to_numpy() + found.total(np.diff(x[found.links])))
+                       for name, x in zip(("count_sum", "n_best"), added))
         if not last:
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), best, total],
                                              ["row", "text", "n_best", "count_sum"])
             continue
-        sizes = [pa.array([sum(map(size, found)) for found in texts], pa.int64()) for size in (
-            attrgetter("n_a"), attrgetter("n_b"), attrgetter("n_groups"), lambda s: len(s.pairs))]
-        digests = [hashlib.sha256(";".join(s.groups for s in found).encode()).hexdigest() if found else ""
-                   for found in texts]
-        tokens = pa.StructArray.from_arrays([*sizes, best, total, pa.array(digests, pa.string())], FIELDS)
+        parts, first = found.parts.tolist(), found.texts.tolist()
+        digests = [hashlib.sha256("".join(map(found.groups.__getitem__, parts[i:j]))[:-1].encode()).hexdigest()
+                   if i < j else "" for i, j in zip(first, first[1:])]
+        tokens = pa.StructArray.from_arrays(
+            [*[pa.array(found.total(size)) for size in found.sizes], best, total, pa.array(digests, pa.string())], FIELDS)
         yield pa.RecordBatch.from_arrays([batch.column("row"), tokens], ["row", "tokens"])
