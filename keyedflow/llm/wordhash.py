@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +37,8 @@ _BYTE_LOWER[65:91] = _BYTE[97:123]
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64, from the zeroth on."""
-    return _power_table(base, 1 << max(12, (n - 1).bit_length()))[:n]
-
-
-@lru_cache(maxsize=8)
-def _power_table(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
