@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 256
 SYSTEM = "system"
 
 
@@ -21,8 +20,15 @@ def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
 
 
-def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per dialogue, part and speaker: (conv_id, part, speaker, messages, text, spans).
+def escaped_name(name: Column) -> Column:
+    """``name`` with ``%``, ``|`` and line ends percent-encoded, so that it can't close its header."""
+    for mark, code in (("%", "%25"), ("|", "%7C"), ("\n", "%0A"), ("\r", "%0D")):
+        name = F.replace(name, F.lit(mark), F.lit(code))
+    return name
+
+
+def rotate_speakers(turns: DataFrame) -> DataFrame:
+    """One row per dialogue and speaker: (conv_id, speaker, messages, text, spans).
 
     ``turns`` has (conv_id, turn, role, text); the role names the speaker.
     ``text`` holds the messages by turn as ``<|assistant|>``, ``<|user name=...|>``
@@ -31,29 +37,22 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     speaker's messages with their end mark.
 
     System messages show in every view and have none of their own.  A null role
-    speaks as ``unknown``, a null text is empty, a null turn comes first in part
-    0.  Exact repeats of a message in a turn count once.  Dialogues over
-    ``part_turns`` turns are rendered in parts, so no group grows without
-    bound; every speaker has a view of each part.  An empty table gives an
+    speaks as ``unknown``, a null text is empty, a null turn comes first.  Exact
+    repeats of a message in a turn count once.  Dialogues are rendered whole, so a
+    task holds one dialogue at a time, as it does its result.  An empty table gives an
     empty result; other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
-    role = F.coalesce("role", F.lit("unknown")).alias("role")
-    said = turns.select("conv_id", part, "turn", role, F.coalesce("text", F.lit("")).alias("text"))
-    # Every speaker of a dialogue sees each of its parts, also those in which they are silent.
-    heard = said.select("conv_id", "part").distinct()
-    everybody = said.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("id"), "role").distinct()
-    due = heard.join(everybody, F.col("conv_id").eqNullSafe(F.col("id"))).select(
-        "conv_id", "part", F.col("role").alias("speaker"))
-    parts = (said.distinct().unionByName(due, allowMissingColumns=True).groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.when(F.col("text").isNotNull(), F.struct("turn", "role", "text")))).alias("said"),
-        F.collect_list("speaker").alias("speakers")))
-    views = parts.withColumn("speaker", F.explode("speakers")).drop("speakers")
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
+                        F.coalesce("text", F.lit("")).alias("text")).distinct()
+    views = (said.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"),
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"))
+        .withColumn("speaker", F.explode("speakers")).drop("speakers"))
 
     def message(m: Column) -> Column:
         mine = m["role"] == F.col("speaker")
         head = (F.when(mine, "<|assistant|>\n").when(m["role"] == SYSTEM, "<|system|>\n")
-                .otherwise(F.concat(F.lit("<|user name="), escaped(m["role"]), F.lit("|>\n"))))
+                .otherwise(F.concat(F.lit("<|user name="), escaped_name(m["role"]), F.lit("|>\n"))))
         return F.struct(mine.alias("mine"), head.alias("head"),
                         F.concat(escaped(m["text"]), F.lit("<|end|>")).alias("body"))
 
@@ -70,7 +69,7 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
                         .alias("spans"))
 
     return views.select(
-        "conv_id", "part", "speaker", F.size("messages").alias("messages"),
+        "conv_id", "speaker", F.size("messages").alias("messages"),
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))),
                      "").alias("text"),
         F.aggregate("messages", nothing, measure, lambda seen: seen["spans"]).alias("spans"))
