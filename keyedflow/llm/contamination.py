@@ -5,7 +5,7 @@ numbers, units and capitalised words become typed placeholders.  Runs of ``WINDO
 are hashed at every position of the benchmark and of the documents, and
 joined.  Every shared run of that length is found that way.
 Each occurrence is then compared word by word, at one start or, where words were
-inserted or left out, at up to ``PIECES`` neighbouring ones.  Within it a
+inserted or left out, at all the starts that lie within the item's length of each other.  Within it a
 placeholder's value must be replaced in the same way throughout: that tells a
 question with new numbers from text of a similar shape.  A capitalised word found
 only where sentences begin may be a name or not, so it may be replaced freely.
@@ -19,12 +19,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import prepare
+from keyedflow.llm.common import prepare, small
 
 WINDOW = 8
-PIECES = 8
 LEAST_COVERAGE = 0.7
-BROADCAST_ROWS = 500_000
 
 SPACE = r"[ \t-\r]+"
 UNITS = ("mm cm m km inch inches feet foot yard yards mile miles mg g kg ton tons ounce ounces pound "
@@ -118,9 +116,18 @@ def _item_windows(options: str, values: str, length: int) -> Column:
             i.alias("place"), _hash(run, 0, values, i, length).alias("hash")))))
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows`` (stored, short) marked for broadcast if few enough; else Spark shuffles both sides."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def _together(places: str, length: str) -> Column:
+    """The starts in ``places`` (by start) that may belong to one occurrence: each group spans at
+    most the item's length, so as many words as the item has may be inserted, in any number of
+    places.  Groups that are part of another one, and single starts, are left out."""
+    first = F.transform(places, lambda p: p["start"])
+
+    def group(place: Column, i: Column) -> Column:
+        end = place["start"] + F.col(length)
+        farther = (i == 0) | F.exists(first, lambda s: (s > F.get(first, i - 1) + F.col(length)) & (s <= end))
+        return F.when(farther, F.filter(places, lambda p: p["start"].between(place["start"], end)))
+
+    return F.filter(F.transform(places, group), lambda g: F.size(g) > 1)
 
 
 def _pieced(near: str, length: str) -> Column:
@@ -178,13 +185,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
              .checkpoint())
     hashed = _read(docs, "doc_id").select(
         "doc_id", F.explode(F.concat(none, *[_windows("t", "w", n) for n in lengths])).alias("w"))
-    shared = (hashed.select("doc_id", "w.place", "w.hash").join(_small(known), "hash")
+    shared = (hashed.select("doc_id", "w.place", "w.hash").join(small(known), "hash")
               .groupBy("doc_id", "item_id")
               .agg(F.sort_array(F.collect_set(F.col("place") - F.col("item_place"))).alias("starts"))
               .checkpoint())
     found = _read(docs.select(F.col("doc_id").alias("id"), "text")
-                  .join(_small(shared), F.col("id").eqNullSafe(F.col("doc_id"))), "doc_id", "item_id", "starts")
-    pairs = found.join(_small(items.withColumnRenamed("item_id", "item")),
+                  .join(small(shared), F.col("id").eqNullSafe(F.col("doc_id"))), "doc_id", "item_id", "starts")
+    pairs = found.join(small(items.withColumnRenamed("item_id", "item")),
                        F.col("item_id").eqNullSafe(F.col("item")))
 
     def compared(start: Column) -> Column:
@@ -198,8 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     places = pairs.select("doc_id", "item_id", F.size("item_words").alias("length"), F.transform(
         "starts", lambda s: F.struct(s.alias("start"), compared(s).alias("words"))).alias("all"))
     alone = F.transform("all", lambda one: F.array(one))
-    joined = F.filter(F.transform("all", lambda _, i: F.slice("all", i + 1, PIECES)), lambda g: F.size(g) > 1)
-    met = (places.select("doc_id", "item_id", "length", F.explode(F.concat(alone, joined)).alias("near"))
+    met = (places.select("doc_id", "item_id", "length", F.explode(F.concat(alone, _together("all", "length"))).alias("near"))
            .select("doc_id", "item_id", "length", F.filter(
                F.when(F.size("near") == 1, F.col("near")[0]["words"]).otherwise(_pieced("near", "length")),
                lambda c: c["same"]).alias("met")))

@@ -74,3 +74,13 @@ def test_names_that_begin_sentences_and_units_anywhere(spark):
     short = spark.createDataFrame([(0, "Maria sold 3 hats."), (1, "how many km remain")], "item_id int, text string")
     texts = spark.createDataFrame([(0, "Pedro sold 5 hats."), (1, "Say how many miles remain")], "doc_id int, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(texts, short).collect()} == {(0, 0), (1, 1)}
+
+
+def test_words_inserted_in_many_places(spark):
+    # Made up: an item of 180 different words with a word more after every 9 or 12 of them, and one of its halves alone.
+    item = [f"w{'abcdefghij'[i % 10]}{'klmnopqrstuvwxyz'[i // 10 % 16]}{'qrs'[i // 160]}" for i in range(180)]
+    texts = [" ".join(w + (" so" if i % n == n - 1 else "") for i, w in enumerate(item)) for n in (9, 12)]
+    texts += [" ".join(item[:90]), " ".join([*item[:90], *["so"] * 400, *item[90:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    assert {r.doc_id: r.coverage for r in find_leaks(docs, bench).collect()} == {0: 1.0, 1: 1.0}
