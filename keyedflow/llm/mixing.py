@@ -6,7 +6,8 @@ probability.  Drawing each document by itself would miss the target by chance,
 so the fractions are rounded together (pivotal sampling): two documents with
 open probabilities trade mass, counted in size, until one of them is settled
 at 0 or 1, and the other carries on.  Only the last open document of a source
-can leave its total off the target, by less than its own size.
+can leave its total off the target, by less than its own size; what it misses is
+made up by smaller documents that settled last.
 
 The trading runs as a reduction tree: documents are dealt into leaves of
 bounded size, each leaf settles all but one of its documents, and the open
@@ -111,16 +112,34 @@ def settle(rows: Iterable[tuple[object, int, float]], salt: str
         yield held
 
 
+def even_out(sizes: list[int], chances: list[float], wanted: float) -> list[float]:
+    """Settled ``chances`` (0 or 1) with some turned over, so that the size taken comes near ``wanted``.
+
+    Documents that fit into what is missed are turned over first, large ones before
+    small ones; then any that still brings the total nearer, from small to large.
+    """
+    out, off = list(chances), sum(s * c for s, c in zip(sizes, chances)) - wanted
+    down = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    for order, reach in ((down, 1), (down[::-1], 2)):
+        for i in order:
+            if sizes[i] and (off > 0) == (out[i] == 1) and sizes[i] < reach * abs(off):
+                off += sizes[i] * (1 - 2 * out[i])
+                out[i] = 1 - out[i]
+    return out
+
+
 def _level(last: bool, salt: str):
     """One level of the tree: settle the documents of one group, at the ``last`` one all of them."""
     def level(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("size", "ascending")])
         ids = table["id"].to_pylist()
-        rows = zip(range(len(table)), table["size"].to_pylist(), table["chance"].to_pylist())
-        chance = {i: c for i, _, c in settle(rows, f"{salt}/{ids[0]}")}
-        if last:
-            chance = {i: float(_draw(f"last/{ids[i]}") < c) for i, c in chance.items()}
+        sizes, odds = ([x or 0 for x in table[name].to_pylist()] for name in ("size", "chance"))
+        chance = {i: c for i, _, c in settle(zip(range(len(table)), sizes, odds), f"{salt}/{ids[0]}")}
         chance = [chance[i] for i in range(len(table))]
+        if last:
+            chance = [float(_draw(f"last/{i}") < c) for i, c in zip(ids, chance)]
+            if odds and max(odds) > 1e-12:                             # else all are taken a whole number of times
+                chance = even_out(sizes, chance, sum(s * c for s, c in zip(sizes, odds)))
         for name, values in (("chance", pa.array(chance, pa.float64())),
                              ("settled", pa.array([c in (0, 1) for c in chance], pa.bool_()))):
             table = table.set_column(table.schema.get_field_index(name), name, values)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm import languages, quality
 from keyedflow.llm.chat import rotate_speakers
-from keyedflow.llm.mixing import copies_to_take, settle, source_targets
+from keyedflow.llm.mixing import copies_to_take, even_out, settle, source_targets
 from keyedflow.llm.sharding import shard_of, with_slots
 from keyedflow.llm.tokens import count_tokens
 
@@ -64,17 +64,27 @@ def test_grades(spark):
 
 
 def test_dialogue_views(spark):
-    turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi <|end|> all"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
-             (1, 3, "ann", "Bye"), (2, None, None, "alone"), (3, 0, "system", "x"), (1, 300, "bob", "late")]
+    # Made-up dialogues; one name and one message try to pose as markup.
+    turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi <|end|> all"), (1, 2, "bob|>\n%", None), (1, 3, "ann", "Bye"),
+             (1, 3, "ann", "Bye"), (2, None, None, "alone"), (3, 0, "system", "x"), (1, 300, "bob|>\n%", "late")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    got = {(r.conv_id, r.part, r.speaker): r for r in rotate_speakers(df).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "ann"), (1, 1, "bob"), (2, 0, "unknown")}
-    assert got[1, 1, "ann"].text == "<|user name=bob|>\nlate<|end|>\n" and got[1, 1, "ann"].spans == []
-    view = got[1, 0, "ann"]
+    got = {(r.conv_id, r.speaker): r for r in rotate_speakers(df).collect()}
+    assert set(got) == {(1, "ann"), (1, "bob|>\n%"), (2, "unknown")}
+    view = got[1, "ann"]
     assert [view.text[s.start:s.end] for s in view.spans] == [r"Hi <\|end|> all<|end|>", "Bye<|end|>"]
-    assert "<|user name=bob|>\n<|end|>\n" in view.text and view.text.startswith("<|system|>\nRules<|end|>\n")
+    assert view.text.count("<|user name=bob%7C>%0A%25|>\n") == 2 and view.text.startswith("<|system|>\nRules<|end|>\n")
     said = re.findall(r"<\|[^|]*\|>\n(.*?)<\|end\|>", view.text)
-    assert [re.sub(r"<\\(\\*)\|", r"<\1|", s) for s in said] == ["Rules", "Hi <|end|> all", "", "Bye"]
+    assert [re.sub(r"<\\(\\*)\|", r"<\1|", s) for s in said] == ["Rules", "Hi <|end|> all", "", "Bye", "late"]
+
+
+def test_long_dialogues_stay_whole(spark):
+    # Made up: 1,000 turns by three speakers, one of whom speaks once.
+    turns = [(1, i, "cat" if i == 999 else "ab"[i % 2], f"line {i}") for i in range(1000)]
+    got = rotate_speakers(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
+    assert {r.speaker: (r.messages, len(r.spans)) for r in got} == {"a": (1000, 500), "b": (1000, 499), "cat": (1000, 1)}
+    for view in got:
+        assert re.findall(r"\n(line \d+)<", view.text) == [t for *_, t in turns]
+        assert [view.text[s.start:s.end] for s in view.spans] == [f"{t}<|end|>" for *_, r, t in turns if r == view.speaker]
 
 
 def test_settled_mass_stays():
@@ -85,6 +95,12 @@ def test_settled_mass_stays():
     assert abs(sum(s * c for _, s, c in done) - sum(s * c for _, s, c in rows)) < 1e-6
 
 
+def test_last_documents_make_up_for_what_is_missed():
+    assert even_out([100, 30, 9, 1, 0], [1, 0, 1, 0, 1], 80) == [1, 0, 0, 0, 1]
+    assert even_out([100, 30, 20, 2], [0, 0, 0, 0], 51) == [0, 1, 1, 0]
+    assert even_out([], [], 0) == []
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "abcd"[i % 4] if i % 5 else None, i % 97) for i in range(4000)] + [(9000, "tiny", 3), (None, "a", None)]
     sizes = spark.createDataFrame(rows, "id long, source string, size long")
@@ -96,7 +112,7 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, runs[0])) == sorted(map(str, runs[1])) and len(runs[0]) == len(rows)
     for source, row in table.items():
         taken = sum(r["size"] * r.copies for r in runs[0] if r.source == source and r["size"])
-        assert abs(taken - row.target) <= 97
+        assert abs(taken - row.target) <= 97 / 2
     assert max(r.copies for r in runs[0]) <= 3
     assert copies_to_take(sizes.limit(0), source_targets(sizes.limit(0))).count() == 0
 
