@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.common import prepare
-from keyedflow.llm.contamination import find_leaks
+from keyedflow.llm.contamination import find_leaks, words
 from keyedflow.llm.languages import UNKNOWN, fit, predict_language, training_texts
 from keyedflow.llm.mixing import MOST_COPIES, mix_documents
 from keyedflow.llm.nearcopies import near_copies
@@ -20,9 +20,17 @@ from keyedflow.session import run_folder
 from keyedflow.sources.files import read_table
 
 LEAST_SHARE = 0.3
+LEAST_WORDS = 5
 SHARDS = 8
 
 
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with letters, a fair share of which is in one of the corpus's languages."""
     model = fit(training_texts(docs))
@@ -37,22 +45,28 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no benchmark question.  Items of fewer than ``LEAST_WORDS`` words are
+    left out of the search: so little text stands in documents by chance.  Documents with a null
+    or blank text stay; rows that repeat an id go together."""
+    items = read_table(spark, folder, "benchmark").where(F.size(words("text")) >= LEAST_WORDS)
+    leaks = find_leaks(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, ``MOST_COPIES`` times at most; rows
-    that repeat an id are taken alike."""
-    taken = mix_documents(docs).groupBy("id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    that repeat an id are taken alike.  A null source is a source of its own."""
+    key, copies, each = (_free(name, docs) for name in ("_id", "_copies", "_copy"))
+    taken = (mix_documents(docs).groupBy(F.col("id").alias(key)).agg(F.max("copies").alias(copies))
+             .where(F.col(copies) > 0))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key)))
+            .withColumn(each, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
 
 
 def on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the shard that each belongs to."""
-    return docs.withColumn("shard", shard_of("doc_id", [1] * SHARDS))
+    """Documents with the ``shard`` that each belongs to (``shard_`` if they have such a column);
+    rows that repeat an id share one, as do those without an id."""
+    return docs.withColumn(_free("shard", docs), shard_of("doc_id", [1] * SHARDS))
 
 
 STAGES = [
