@@ -1,9 +1,9 @@
 """Global row rank by one integral column, computed without a single-task sort.
 
-The order range is cut into buckets of about ``rows_per_bucket`` rows.  Rows
-are counted per bucket (map-side combined), the counts are turned into
-offsets by a running sum over the small bucket table, and each row's rank is
-its bucket offset plus its row number inside the bucket.  Only the bucket
+The order range is cut into buckets of about ``rows_per_bucket`` rows, wherever
+its values lie.  Rows are counted per bucket (map-side combined), the counts are
+turned into offsets by a running sum over the small bucket table, and each row's
+rank is its bucket's offset plus its row number inside the bucket.  Only the bucket
 table (one row per bucket) passes through a single task.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.operators.rolling import BROADCAST_ROWS
+from keyedflow.operators.rolling import order_limits, part_of
 
 ROWS_PER_BUCKET = 2_000_000
 
@@ -29,24 +29,14 @@ def with_rank(df: DataFrame, order_col: str, out: str = "r",
     dtype = df.schema[order_col].dataType
     if not isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         raise TypeError(f"{order_col} must be an integer column, not {dtype.simpleString()}")
-    o = F.col(order_col).cast("bigint")
-    stats = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    lo = 0 if lo is None else lo
-    hi = lo if hi is None else hi
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.coalesce(F.expr(f"(CAST(`{order_col}` AS BIGINT) - ({lo})) div {width}"), F.lit(-1))
-    dfb = df.withColumn("_kf_rb", bucket)
-    counts = (dfb.groupBy("_kf_rb").agg(F.count(F.lit(1)).alias("_kf_cnt"))
-              .withColumnRenamed("_kf_rb", "_kf_ob"))
+    order = F.col(order_col).cast("bigint")
+    limits = order_limits(df, order, math.ceil(df.count() / rows_per_bucket))
+    dfb = df.withColumn("_kf_rb", part_of(order, limits))
+    counts = dfb.groupBy(F.col("_kf_rb").alias("_kf_ob")).agg(F.count(F.lit(1)).alias("_kf_cnt"))
     before = Window.orderBy("_kf_ob").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_kf_ob", F.coalesce(F.sum("_kf_cnt").over(before), F.lit(0)).alias("_kf_off"))
-    if buckets + 1 <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     within = F.row_number().over(Window.partitionBy("_kf_rb").orderBy(F.col(order_col)))
     ranked = dfb.withColumn("_kf_in", within)
-    joined = ranked.join(offsets, ranked["_kf_rb"] == offsets["_kf_ob"], "left")
+    # Two numbers for each ``rows_per_bucket`` rows: small at any size.
+    joined = ranked.join(F.broadcast(offsets), ranked["_kf_rb"] == offsets["_kf_ob"])
     return joined.select(*df.columns, (F.col("_kf_off") + F.col("_kf_in") - F.lit(1)).alias(out))

@@ -6,12 +6,12 @@ are peers and get equal results.
 
 On a table this is a running window.  A plain window sends all rows of a key
 to one task, so a key holding a large share of the data would become one
-huge task.  For keys with more than ``split_rows`` rows the order range is
-cut into buckets of about ``split_rows`` rows: each (key, bucket) gets its
-own running window, bucket totals are combined into a running prefix per key
-(a small table: at most one row per bucket of a hot key), and each row adds
-the prefix of the buckets before its own.  This is exact for associative
-aggregates (sum, max, min and arg-max as the max of a struct).
+huge task.  If some keys have more than ``split_rows`` rows, the aggregate is a
+*prefix scan*: the order range is cut into parts of about ``split_rows`` rows
+of such keys, each part gives one total per key, and the running totals of the parts
+before enter the next part's window ahead of its rows.  All rows cross the network
+once, each part to a task of its own, and nothing is joined afterwards.  This is
+exact for associative aggregates (sum, max, min and arg-max as the max of a struct).
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 DEFAULT_SPLIT_ROWS = 4_000_000
 """A key with more rows than this is split into order buckets of about this size."""
 
-BROADCAST_ROWS = 1_000_000
-"""Largest row count of a summary table that is broadcast to every task."""
+BROADCAST_BYTES = 64 << 20
+"""Largest summary table, measured as JSON, that is broadcast to every task."""
 
 AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -74,18 +74,43 @@ def order_number(df: DataFrame, name: str) -> tuple[Column, bool] | None:
     return None
 
 
+def order_limits(rows: DataFrame, order: Column, parts: int) -> list:
+    """Up to ``parts - 1`` values that cut ``rows`` by ``order`` into parts of about equal size.
+
+    They come from one pass with a bounded sketch per task, so values spread unevenly
+    or far outliers don't matter.
+    """
+    if parts < 2:
+        return []
+    steps = [i / parts for i in range(1, parts)]
+    found = rows.agg(F.percentile_approx(order, steps, max(10_000, 20 * parts))).first()[0]
+    return sorted(set(found or []))
+
+
+def part_of(order: Column, limits: list, dtype: str = "bigint") -> Column:
+    """The number of ``limits`` below ``order``, found by halving; null comes first."""
+    if not limits:
+        return F.lit(0)
+    table = F.split(F.lit(",".join(map(repr, limits))), ",").cast(f"array<{dtype}>")   # folded to a constant
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(limits).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) < order, at + step).otherwise(at))
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b,
                   [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
 
 
-def _combine(op: str, prefix: Column, local: Column) -> Column:
-    if op == "sum":
-        return (F.when(prefix.isNull(), local).when(local.isNull(), prefix)
-                .otherwise(prefix + local))
-    if op == "max":
-        return F.greatest(prefix, local)
-    return F.least(prefix, local)
+def json_bytes(*columns: str) -> Column:
+    """Size of all rows' ``columns`` as JSON: how large a table is that may be broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows``, stored, and marked for broadcast if they measure at most ``most`` bytes."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.agg(json_bytes(*rows.columns)).first()[0] <= most else rows
 
 
 def _place(df: DataFrame, new: dict[str, Column], base: Sequence[str] | None = None) -> DataFrame:
@@ -101,34 +126,27 @@ def _place(df: DataFrame, new: dict[str, Column], base: Sequence[str] | None = N
 class HotBuckets:
     """Rows with an order bucket ``_kf_b`` and a flag ``_kf_hot`` for split keys.
 
-    ``hot_keys`` keys were split; ``buckets`` bounds the number of their
-    buckets, unless ``estimated`` (counted on a sample), when it is only a
-    guide.  Keys that were not split have bucket 0.
+    Buckets number from 0 to ``buckets - 1`` in order; keys that were not split have
+    bucket 0.  ``rows`` is the number of all rows, an estimate if counted on a sample.
     """
 
     df: DataFrame
-    hot_keys: int
     buckets: int
-    estimated: bool = False
+    rows: int
 
 
 def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                    split_rows: int | None = DEFAULT_SPLIT_ROWS,
-                    broadcast_rows: int = BROADCAST_ROWS,
-                    row_bound: int | None = None,
-                    stats_from: DataFrame | None = None,
-                    stats_fraction: float = 1.0) -> HotBuckets | None:
-    """Cut the order range of every key with more than ``split_rows`` rows
-    into buckets of about ``split_rows`` rows.
+                    split_rows: int | None = DEFAULT_SPLIT_ROWS, row_bound: int | None = None,
+                    stats_from: DataFrame | None = None, stats_fraction: float = 1.0,
+                    buckets: int | None = None) -> HotBuckets | None:
+    """Cut the order range of all keys with more than ``split_rows`` rows into buckets that hold
+    about ``split_rows`` of their rows each, or into ``buckets`` of them.
 
     A map-side combined pass counts rows per key; a second one, over the large
-    keys alone, finds their order values at even steps of the row count, so
-    uneven order values don't fill one bucket.  Returns None when no key is that large, or when the first order
-    column is not a number or a time.  ``row_bound``, a known upper bound on
-    the rows of ``df`` (say, a source table's row count from its file
-    footers), skips the pass when no key could reach ``split_rows``.  The
-    table of split keys has at most (rows / split_rows) rows and is broadcast
-    when that count is at most ``broadcast_rows``.
+    keys alone, finds where to cut.  Returns None when no key is that large, or when
+    the first order column is not a number or a time.  ``row_bound``, a known upper
+    bound on the rows of ``df`` (say, a source table's row count from its file
+    footers), skips the pass when no key could reach ``split_rows``.
     """
     keys, order_by = list(keys), list(order_by)
     if row_bound is not None and split_rows and row_bound <= split_rows:
@@ -139,79 +157,68 @@ def hot_key_buckets(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     onum, integral = numbered
     dfo = df.withColumn("_kf_o", onum)
     counted = dfo if stats_from is None else stats_from.withColumn("_kf_o", onum)
-    scale = 1.0 if stats_from is None else 1.0 / stats_fraction
-    stats = (counted.groupBy(*keys)
-             .agg((F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("_kf_n"))
-             .filter(F.col("_kf_n") > F.lit(split_rows)))
-    bound = stats.agg(F.count(F.lit(1)).alias("hot"), F.max("_kf_n").alias("most")).first()
-    if not bound or not bound["hot"]:
+    names = [(k, f"_kf_k{i}") for i, k in enumerate(keys)]
+    aliases = [a for _, a in names]
+    stats = counted.groupBy(*[F.col(k).alias(a) for k, a in names]).agg(
+        (F.count(F.lit(1)) / F.lit(stats_fraction)).cast("bigint").alias("_kf_n"))
+    hot = F.col("_kf_n") > split_rows
+    found = stats.agg(F.sum("_kf_n").alias("rows"), F.sum(F.when(hot, F.col("_kf_n"))).alias("hot"),
+                      F.coalesce(F.sum(F.when(hot, F.octet_length(F.to_json(F.struct(*aliases))))), F.lit(0)).alias("bytes")
+                      ).first()
+    if not found["hot"]:
         return None
-    cuts = math.ceil(bound["most"] / split_rows)
-    kalias = [f"_kf_k{i}" for i in range(len(keys))]
-    names = list(zip(keys, kalias))
-    large = stats.select(*[F.col(k).alias(a) for k, a in names])
-    if bound["hot"] <= broadcast_rows:
+    large = stats.where(hot).select(*aliases, F.lit(True).alias("_kf_hot"))
+    if found["bytes"] <= BROADCAST_BYTES:
         large = F.broadcast(large)
-    limits = F.percentile_approx("_kf_o", [i / cuts for i in range(1, cuts + 1)], max(10_000, 20 * cuts))
-    hot = (counted.join(large, _null_safe_on(counted, large, names), "left_semi")
-           .groupBy(*[F.col(k).alias(a) for k, a in names])
-           .agg(F.array_distinct(limits).alias("_kf_cuts")).withColumn("_kf_hot", F.lit(True)))
-    if bound["hot"] * (cuts + len(keys)) <= broadcast_rows:
-        hot = F.broadcast(hot)
-    # Null order values sort first, so they get the lowest bucket.
-    bucket = (F.when(F.col("_kf_hot").isNull(), F.lit(0))
-              .when(F.col("_kf_o").isNull() | F.col("_kf_cuts").isNull(), F.lit(-1))
-              .otherwise(F.size(F.filter("_kf_cuts", lambda limit: limit < F.col("_kf_o")))))
-    dfb = (dfo.join(hot, _null_safe_on(dfo, hot, names), "left")
-           .withColumn("_kf_b", bucket.cast("bigint"))
-           .withColumn("_kf_hot", F.col("_kf_hot").isNotNull())
-           .drop(*kalias, "_kf_cuts", "_kf_o"))
-    return HotBuckets(dfb, int(bound["hot"]), int(bound["hot"]) * (cuts + 2), stats_from is not None)
+    chosen = counted.join(large, _null_safe_on(counted, large, names), "left_semi")
+    limits = order_limits(chosen, F.col("_kf_o"), buckets or math.ceil(found["hot"] / split_rows))
+    bucket = F.when(F.col("_kf_hot"), part_of(F.col("_kf_o"), limits, "bigint" if integral else "double"))
+    rows = (dfo.join(large, _null_safe_on(dfo, large, names), "left")
+            .withColumn("_kf_b", F.coalesce(bucket, F.lit(0)).cast("bigint"))
+            .withColumn("_kf_hot", F.col("_kf_hot").isNotNull()).drop(*aliases, "_kf_o"))
+    return HotBuckets(rows, len(limits) + 1, int(found["rows"]))
 
 
 def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
             specs: Sequence[Running], *, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-            broadcast_rows: int = BROADCAST_ROWS, row_bound: int | None = None,
-            stats_from: DataFrame | None = None, stats_fraction: float = 1.0) -> DataFrame:
+            row_bound: int | None = None, stats_from: DataFrame | None = None,
+            stats_fraction: float = 1.0, buckets: int | None = None) -> DataFrame:
     """``df`` with one running aggregate column per spec.
 
-    ``split_rows=None`` always uses one running window per key.  Otherwise
-    keys with more than ``split_rows`` rows are split as the module describes.
+    ``split_rows=None`` always uses one running window per key.  Otherwise keys with
+    more than ``split_rows`` rows are split as the module describes, into ``buckets``
+    parts if that is given.
     """
     keys, order_by = list(keys), list(order_by)
     for s in specs:
         if s.op not in AGGREGATES:
             raise ValueError(f"unsupported running aggregate {s.op!r}")
     frame = (Window.unboundedPreceding, Window.currentRow)
-    split = hot_key_buckets(df, keys, order_by, split_rows, broadcast_rows, row_bound,
-                            stats_from, stats_fraction)
+    split = hot_key_buckets(df, keys, order_by, split_rows, row_bound, stats_from, stats_fraction, buckets)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*order_by).rangeBetween(*frame)
         return _place(df, {s.name: AGGREGATES[s.op](s.expr).over(w) for s in specs})
-    dfb = split.df
-    kalias = [f"_kf_k{i}" for i in range(len(keys))]
-
-    w_local = Window.partitionBy(*keys, "_kf_b").orderBy(*order_by).rangeBetween(*frame)
-    local = dfb.select("*", *[AGGREGATES[s.op](s.expr).over(w_local).alias(f"_kf_l{i}")
-                              for i, s in enumerate(specs)])
-
-    summary = (dfb.filter("_kf_hot").groupBy(*keys, "_kf_b")
-               .agg(*[AGGREGATES[s.op](s.expr).alias(f"_kf_s{i}") for i, s in enumerate(specs)])
-               .select(*[F.col(k).alias(a) for k, a in zip(keys, kalias)],
-                       F.col("_kf_b").alias("_kf_pb"),
-                       *[f"_kf_s{i}" for i in range(len(specs))]))
-    w_prev = (Window.partitionBy(*kalias).orderBy("_kf_pb")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    prefixes = [AGGREGATES[s.op](f"_kf_s{i}").over(w_prev).alias(f"_kf_p{i}") for i, s in enumerate(specs)]
-    summary = summary.select(*kalias, "_kf_pb", *prefixes)
-    if split.buckets <= broadcast_rows and not split.estimated:
-        summary = F.broadcast(summary)
-    on = (_null_safe_on(local, summary, list(zip(keys, kalias)))
-          & (local["_kf_b"] == summary["_kf_pb"]))
-    joined = local.join(summary, on, "left")
-    new = {s.name: _combine(s.op, F.col(f"_kf_p{i}"), F.col(f"_kf_l{i}"))
-           for i, s in enumerate(specs)}
-    return _place(joined, new, base=df.columns)
+
+    inputs = [f"_kf_in{i}" for i in range(len(specs))]
+    types = [f.dataType for f in df.agg(*[AGGREGATES[s.op](s.expr).alias(n) for s, n in zip(specs, inputs)]).schema]
+    rows = split.df.select("*", F.lit(1).alias("_kf_own"),
+                           *[s.expr.cast(t).alias(n) for s, t, n in zip(specs, types, inputs)])
+    totals = rows.where("_kf_hot").groupBy(*keys, "_kf_b").agg(
+        *[AGGREGATES[s.op](n).alias(n) for s, n in zip(specs, inputs)])
+    before = Window.partitionBy(*keys).orderBy("_kf_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, "_kf_b", F.lit(True).alias("_kf_hot"), F.lit(0).alias("_kf_own"), *[
+        AGGREGATES[s.op](n).over(before).cast(t).alias(n) for s, t, n in zip(specs, types, inputs)])
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), split.buckets,
+                math.ceil(split.rows / split_rows))
+    # A key's buckets go to different tasks, and other keys stay whole.
+    task = F.pmod(F.hash(*keys).cast("bigint") + F.col("_kf_b"), F.lit(tasks)).cast("int")
+    placed = (rows.unionByName(carried, allowMissingColumns=True).withColumn("_kf_task", task)
+              .repartitionById(tasks, F.col("_kf_task")))
+    w = (Window.partitionBy("_kf_task", *keys, "_kf_b").orderBy("_kf_own", *order_by).rangeBetween(*frame))
+    out = [f"_kf_out{i}" for i in range(len(specs))]
+    rolled = placed.select("*", *[AGGREGATES[s.op](n).over(w).cast(t).alias(o)
+                                  for s, t, n, o in zip(specs, types, inputs, out)]).where("_kf_own = 1")
+    return _place(rolled, {s.name: F.col(o) for s, o in zip(specs, out)}, base=df.columns)
 
 
 def _later_first(df: DataFrame, order_by: Sequence[str]) -> list[Column]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
-from keyedflow.operators.rolling import BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, hot_key_buckets
+from keyedflow.operators.rolling import DEFAULT_SPLIT_ROWS, broadcast_if_small, hot_key_buckets
 from keyedflow.shipping import ship_package
 
 
@@ -271,8 +271,7 @@ def _split_keyed_pass(split, keys: list[str], order_by: list[str], process: Keye
     prefix = prefix.filter(F.col("_kf_prefix").isNotNull()).select(
         *[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
         F.col("_kf_b").alias("_kf_pb"), "_kf_prefix")
-    if split.buckets <= BROADCAST_ROWS and not split.estimated:
-        prefix = F.broadcast(prefix)
+    prefix = broadcast_if_small(prefix)
     rows = local.filter(F.col("_kf_state").isNull())
     on = F.lit(True)
     for i, a in enumerate(kalias):
@@ -426,8 +425,7 @@ def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     prefix = prefix.select(*[F.col(a).alias(f"_kf_pk{i}") for i, a in enumerate(kalias)],
                            F.col("_kf_b").alias("_kf_pb"), "_kf_has",
                            *[f"_kf_p_{f}" for f in fields])
-    if split.buckets <= BROADCAST_ROWS and not split.estimated:
-        prefix = F.broadcast(prefix)
+    prefix = broadcast_if_small(prefix)
     on = F.lit(True)
     for i, a in enumerate(kalias):
         on = on & local[a].eqNullSafe(prefix[f"_kf_pk{i}"])

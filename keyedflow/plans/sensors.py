@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.readings import printed_reading, reading_json
 from keyedflow.operators.final import final_max_by, final_total
-from keyedflow.operators.parsing import ingest_readings, quarantine, read_readings, with_parsed
+from keyedflow.operators.parsing import ingest_readings, parse_readings, quarantine, read_readings, with_parsed
 from keyedflow.operators.rolling import (rolling_max, rolling_max_by, rolling_reduce_sum)
 from keyedflow.operators.udf import TaskInfo, fold_rows, map_with_lifecycle
 from keyedflow.plans.common import row_count, sensor_readings
@@ -98,6 +98,23 @@ SENSOR_PEAK_LATEST_SQL = _window_sql(
     "arg_max(ts, vc::BIGINT * 4294967296 + seq) OVER w AS ts, max(vc) OVER w AS vc")
 
 
+HOT_ROWS = 2_000
+HOT_PARTS = 64
+
+
+def sensor_peak_latest_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Running arg-max over a gateway's lines, where one sensor may send a third of them.
+
+    The lines of each sensor with ``HOT_ROWS`` readings or more are dealt over up to
+    ``HOT_PARTS`` tasks by arrival.  ``part`` is the task that worked out the row:
+    (seq, id, ts, vc, part).
+    """
+    readings = parse_readings(read_table(spark, folder, "gateway_lines").select("seq", "value"))
+    best = rolling_max_by(readings, ["id"], ORDER, "vc", ["ts"], tie="latest",
+                          split_rows=HOT_ROWS - 1, buckets=HOT_PARTS)
+    return best.select("seq", "id", "ts", "vc", F.spark_partition_id().alias("part"))
+
+
 def sensor_peak_earliest(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor running arg-max of vc; a tie keeps the older reading."""
     return rolling_max_by(sensor_readings(spark, folder), ["id"], ORDER, "vc", ["ts"], tie="earliest",

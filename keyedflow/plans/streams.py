@@ -24,13 +24,14 @@ from keyedflow.plans.generated import SEED, START_MS
 from keyedflow.plans.sensors import REDUCE_SCHEMA, sum_levels
 from keyedflow.plans.words import CountOccurrences
 from keyedflow.session import run_folder
-from keyedflow.sinks.files import committed, write_batch
+from keyedflow.sinks.files import write_batch
 from keyedflow.sinks.hash import TableHash, latest_json
-from keyedflow.sinks.topic import json_messages, publish_stream
+from keyedflow.sinks.topic import json_messages, publish, publish_stream
 from keyedflow.sources.files import read_table, stream_table_file
 from keyedflow.sources.generator import INSTANCES
-from keyedflow.sources.topic import subscribe, topic_lines
+from keyedflow.sources.topic import TOPIC_SCHEMA, subscribe, topic_lines
 from keyedflow.streaming.generator import generate_stream
+from keyedflow.streaming.records import skip_held, take_in, taken_in
 from keyedflow.streaming.rolling import roll_to_table
 from keyedflow.streaming.runner import run_batches, run_to_table
 from keyedflow.streaming.stateful import keyed_process_stream
@@ -154,12 +155,44 @@ def _topic_stream(spark: SparkSession, folder: str, topic: str, brokers: str | N
     return stream_table_file(spark, folder, "sensor_topic")
 
 
+def _trigger(brokers: str | None) -> dict:
+    """From the brokers a stream takes in records until it is stopped; from a landed dump, to its end."""
+    return {"processingTime": "10 seconds"} if brokers else {"availableNow": True}
+
+
+def _take_in(spark: SparkSession, folder: str, topic: str, brokers: str | None, group_id: str | None, run: str,
+             deliver: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Records of ``topic``, each once, taken in until the stream ends or is stopped."""
+    records = _topic_stream(spark, folder, topic, brokers, group_id).where(F.col("topic") == topic)
+    records = records.select(*TOPIC_SCHEMA.names)
+    query = take_in(records, run, _trigger(brokers), deliver)
+    query.awaitTermination()
+    return taken_in(spark, run, records.schema)
+
+
+def topic_follow(spark: SparkSession, folder: str, topic: str = TOPIC, brokers: str | None = None,
+                 group_id: str | None = None, run: str | None = None) -> DataFrame:
+    """Decoded records that reached ``topic`` after the job's very first start, each once:
+    (partition, offset, timestamp, value).
+
+    What the topic holds at that start is skipped, also if it is delivered again later.
+    With ``brokers`` the job runs until its query is stopped; with a landed dump it takes
+    in what has landed.  A restart with the same ``run`` goes on where the job stopped, so
+    records that arrived in between are taken in too.
+    """
+    run = run or run_folder(spark, "topic_follow")
+    if not brokers:                                    # the brokers know their latest offsets themselves
+        held = stream_table_file(spark, folder, "sensor_topic", streaming=False)
+        skip_held(held.where(F.col("topic") == topic), run)
+    return topic_lines(_take_in(spark, folder, topic, brokers, group_id, run), topic, dedupe=False)
+
+
 def _topic_records(spark: SparkSession, folder: str, name: str, topic: str, brokers: str | None,
                    group_id: str | None, run: str | None) -> DataFrame:
     """Records of ``topic`` taken in so far, each once: the stream appends what arrives to
     a table, and copies are removed there, however late they came."""
     lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic, dedupe=False)
-    return run_to_table(lines, name, folder=run).distinct()
+    return run_to_table(lines, name, folder=run, trigger=_trigger(brokers)).distinct()
 
 
 def topic_decode_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
@@ -197,17 +230,16 @@ def topic_running_total_stream(spark: SparkSession, folder: str, topic: str = TO
 
 
 def _hash_stream(readings: DataFrame, snapshot: DataFrame, order_by: list[str], name: str,
-                 hash_key: str, run: str | None) -> DataFrame:
+                 hash_key: str, run: str | None, trigger: dict | None = None) -> DataFrame:
     spark = readings.sparkSession
     run = run or run_folder(spark, name)
     target = TableHash(f"{run}/hash")
-    if not committed(spark, f"{run}/hash/initial"):
-        target.seed(snapshot)
+    target.seed(snapshot)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         target.write(latest_json(batch, "id", order_by), hash_key, batch_id)
 
-    run_batches(readings, name, handle, folder=run)
+    run_batches(readings, name, handle, folder=run, trigger=trigger)
     return target.current(spark)
 
 
@@ -227,7 +259,7 @@ def topic_to_hash_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
     lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic, dedupe=False)
     return _hash_stream(parse_readings(lines, keep=["partition", "offset", "timestamp"]),
                         read_table(spark, folder, "hash_snapshot"), list(order_by),
-                        "topic_to_hash_stream", hash_key, run)
+                        "topic_to_hash_stream", hash_key, run, _trigger(brokers))
 
 
 def readings_to_topic_stream(spark: SparkSession, folder: str, brokers: str | None = None,
@@ -244,13 +276,17 @@ def readings_to_topic_stream(spark: SparkSession, folder: str, brokers: str | No
 def topic_relay_json_stream(spark: SparkSession, folder: str, topic: str = TOPIC,
                             brokers: str | None = None, out_topic: str = "sensor_json",
                             group_id: str | None = None, run: str | None = None) -> DataFrame:
-    """Topic records, each once, parsed and relayed as keyless JSON messages (partition, offset, value)."""
-    lines = topic_lines(_topic_stream(spark, folder, topic, brokers, group_id), topic)
-    msgs = json_messages(parse_readings(lines, keep=["partition", "offset"]), keep=("partition", "offset"))
+    """Topic records, each once, parsed and relayed as keyless JSON messages (partition, offset, value).
+
+    With ``brokers`` each batch is published to ``out_topic``, at least once, until the query is stopped.
+    """
+    def messages(records: DataFrame) -> DataFrame:
+        lines = topic_lines(records, topic, dedupe=False)
+        return json_messages(parse_readings(lines, keep=["partition", "offset"]), keep=("partition", "offset"))
+
     run = run or run_folder(spark, "topic_relay_json_stream")
-    if brokers:
-        publish_stream(msgs, brokers, out_topic, f"{run}/published", {"availableNow": True}).awaitTermination()
-    return run_to_table(msgs, "topic_relay_json_stream", folder=run)
+    deliver = (lambda new: publish(messages(new), brokers, out_topic)) if brokers else None
+    return messages(_take_in(spark, folder, topic, brokers, group_id, run, deliver))
 
 
 def generated_readings_stream(spark: SparkSession, folder: str, rate: int = 50_000,

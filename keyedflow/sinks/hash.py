@@ -97,7 +97,10 @@ class TableHash:
         self.folder = folder.rstrip("/")
 
     def seed(self, snapshot: DataFrame) -> None:
-        snapshot.select(*HASH_COLUMNS).write.parquet(f"{self.folder}/initial")
+        """Begin with ``snapshot``, unless the hash has begun already.  A job that died while
+        seeding seeds again."""
+        write_batch(snapshot.sparkSession, f"{self.folder}/initial",
+                    lambda path: snapshot.select(*HASH_COLUMNS).write.mode("overwrite").parquet(path))
 
     def write(self, updates: DataFrame, hash_key: str, batch_id: int) -> None:
         rows = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value", "place")

@@ -82,18 +82,21 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table_file(spark: SparkSession, folder: str, name: str,
-                      max_bytes_per_trigger: int = STREAM_BYTES_PER_TRIGGER) -> DataFrame:
+                      max_bytes_per_trigger: int = STREAM_BYTES_PER_TRIGGER, streaming: bool = True) -> DataFrame:
     """The landed Parquet table ``name`` in ``folder``, read as a stream of about
     ``max_bytes_per_trigger`` per micro-batch.
 
     The table is either a folder ``name.parquet`` of Parquet files, or files
-    ``name*.parquet`` landing side by side in ``folder``.
+    ``name*.parquet`` landing side by side in ``folder``.  With ``streaming=False`` it is
+    what has landed so far, as a table.
     """
     base = folder.rstrip("/")
     if _is_folder(spark, f"{base}/{name}.parquet"):
         source, glob = f"{base}/{name}.parquet", "*.parquet"
     else:
         source, glob = base, f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
-    return stream_table(spark, source, schema, glob=glob,
+    landed = spark.read.option("pathGlobFilter", glob).parquet(source)
+    if not streaming:
+        return landed
+    return stream_table(spark, source, landed.schema, glob=glob,
                         max_bytes_per_trigger=max_bytes_per_trigger)

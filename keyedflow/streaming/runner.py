@@ -18,9 +18,11 @@ from keyedflow.session import run_folder
 
 
 def run_to_table(stream: DataFrame, name: str, folder: str | None = None,
-                 timeout_s: float | None = None) -> DataFrame:
+                 timeout_s: float | None = None, trigger: dict | None = None) -> DataFrame:
     """Run ``stream`` until its input is used up; return the output as a table.
 
+    With a ``trigger`` that never ends, it runs until the query is stopped.
+
     ``folder`` (default: a new run folder) holds ``output`` and ``checkpoint``;
     passing the same folder again resumes from the checkpoint.
     """
@@ -29,7 +31,7 @@ def run_to_table(stream: DataFrame, name: str, folder: str | None = None,
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("path", f"{folder}/output")
              .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
+             .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

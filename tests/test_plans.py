@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from keyedflow.plans import sensors, words
+from keyedflow.plans.common import sensor_readings
+from keyedflow.sinks.hash import latest_json, upsert
 
 
 def plan(df) -> str:
@@ -20,7 +22,9 @@ def test_final_results_use_hash_aggregation(spark, data_dir):
 
 
 def test_hash_upsert_reads_the_lines_once(spark, data_dir):
-    text = plan(sensors.readings_to_hash(spark, f"{data_dir}/sf0.01"))
+    folder = f"{data_dir}/sf0.01"
+    latest = latest_json(sensor_readings(spark, folder))
+    text = plan(upsert(spark.read.parquet(f"{folder}/hash_snapshot.parquet"), latest, "levels"))
     assert text.count("sensor_lines.parquet") == 1
 
 

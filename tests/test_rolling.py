@@ -7,7 +7,7 @@ import pytest
 
 from keyedflow.operators.final import final_max_by, final_total
 from keyedflow.operators.rolling import (rolling_count, rolling_max, rolling_max_by,
-                                         rolling_reduce_sum)
+                                         rolling_reduce_sum, rolling_sum)
 
 F3 = [(1, "s1", 10, 5), (2, "s2", 11, 7), (3, "s1", 12, 9), (4, "s1", 13, 9),
       (5, "s1", 9, 3), (6, "s2", 15, -2)]
@@ -128,3 +128,27 @@ def test_split_from_sampled_counts(spark, fraction):
            rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=20,
                               stats_from=sample, stats_fraction=fraction).collect()}
     assert got == _fold(rows, "sum")
+
+
+def test_hot_sensor_is_spread_over_tasks(spark, data_dir):
+    from keyedflow.operators.parsing import parse_readings
+    from keyedflow.plans.sensors import sensor_peak_latest_hot
+
+    folder = f"{data_dir}/sf0.01"
+    got = sensor_peak_latest_hot(spark, folder).collect()
+    readings = parse_readings(spark.read.parquet(f"{folder}/gateway_lines.parquet"))
+    want = rolling_max_by(readings, ["id"], ["seq"], "vc", ["ts"], split_rows=None).select("seq", "id", "ts", "vc")
+    assert sorted(tuple(r)[:4] for r in got) == sorted(tuple(r) for r in want.collect())
+    lines, parts = {}, {}
+    for r in got:
+        lines[r.id] = lines.get(r.id, 0) + 1
+        parts[r.id, r.part] = parts.get((r.id, r.part), 0) + 1
+    hot = {i for i, n in lines.items() if n >= 2000}
+    assert hot and all(4 * n <= lines[i] for (i, _), n in parts.items() if i in hot)
+
+
+def test_types_stay_when_keys_are_split(spark):
+    rows = spark.range(100).selectExpr("id AS seq", "'k' AS id", "CAST(id AS DECIMAL(10,2)) AS vc")
+    split, whole = (rolling_sum(rows, ["id"], ["seq"], "vc", split_rows=n) for n in (9, None))
+    assert [f.dataType for f in split.schema] == [f.dataType for f in whole.schema]
+    assert sorted(split.collect()) == sorted(whole.collect())

@@ -128,3 +128,13 @@ def test_writers_never_replace_existing_folders(spark, scratch):
         write_batch(spark, target, lambda path: (calls.append(path),
                                                  lines.write.mode("overwrite").parquet(path)))
     assert committed(spark, target) and len(calls) == 1
+
+
+def test_ranks_over_the_full_range(spark):
+    from keyedflow.operators.ranking import with_rank
+
+    seqs = [-(2**63), -1, *range(2000), 2**62, 2**63 - 1]
+    rows = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    ranked = with_rank(rows, "seq", rows_per_bucket=100)
+    assert [r.seq for r in ranked.orderBy("r").collect()] == seqs
+    assert ranked.selectExpr("max(r)", "count(DISTINCT r)").first() == (len(seqs) - 1, len(seqs))
