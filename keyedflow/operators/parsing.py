@@ -8,7 +8,7 @@ large job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyedflow.functions.numbers import strict_int
@@ -28,12 +28,20 @@ def _fail_on_bad(df: DataFrame, bad: Column, message: Column) -> DataFrame:
     return df.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def _counted(df: DataFrame, skipped: Column, counts: Observation | None) -> DataFrame:
+    """``df``, whose next use tells ``counts`` the number of ``lines`` and of those ``skipped``."""
+    if counts is None:
+        return df
+    return df.observe(counts, F.count(F.lit(1)).alias("lines"), F.count_if(skipped).alias("skipped"))
+
+
 def parse_readings(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
-                   on_error: str = "drop") -> DataFrame:
+                   on_error: str = "drop", counts: Observation | None = None) -> DataFrame:
     """Readings parsed from ``value_col``: the ``keep`` columns, then id, ts, vc.
 
     ``on_error``: ``"drop"`` skips lines that do not parse; ``"fail"`` raises
-    an error that shows the first bad line met.
+    an error that shows the first bad line met.  ``counts`` learns, in the same pass, how
+    many ``lines`` were read and how many of them ``skipped``.
     """
     keep = list(keep if keep is not None else ["seq"])
     parsed = with_parsed(df, value_col)
@@ -43,7 +51,7 @@ def parse_readings(df: DataFrame, value_col: str = "value", keep: list[str] | No
                            F.coalesce(F.col(value_col), F.lit("<null>")))
         parsed = _fail_on_bad(parsed, reason.isNotNull(), message)
     elif on_error == "drop":
-        parsed = parsed.filter(reason.isNull())
+        parsed = _counted(parsed, reason.isNotNull(), counts).filter(reason.isNull())
     else:
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
     return parsed.select(*keep, F.col(f"{_PARSED}.id").alias("id"),
@@ -125,11 +133,12 @@ def read_quarantine(spark, folder: str, keep: list[str] | None = None,
     return _outcome(spark, folder, QUARANTINE, keep, value_col).select(*keep, value_col, "reason")
 
 
-def even_lines(df: DataFrame, value_col: str = "value", on_error: str = "drop") -> DataFrame:
+def even_lines(df: DataFrame, value_col: str = "value", on_error: str = "drop",
+               counts: Observation | None = None) -> DataFrame:
     """Rows whose ``value_col`` is an even 32-bit integer, text unchanged.
 
     ``on_error="fail"`` raises on the first line that is not an integer;
-    ``"drop"`` skips such lines.
+    ``"drop"`` skips such lines, and ``counts`` learns how many of the ``lines`` were ``skipped``.
     """
     n = strict_int(F.col(value_col), "int")
     if on_error == "fail":
@@ -138,4 +147,4 @@ def even_lines(df: DataFrame, value_col: str = "value", on_error: str = "drop")
                                    F.coalesce(F.col(value_col), F.lit("<null>")), F.lit("'")))
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    return df.filter(n.isNotNull() & (F.pmod(n, F.lit(2)) == 0))
+    return _counted(df, n.isNull(), counts).filter(n.isNotNull() & (F.pmod(n, F.lit(2)) == 0))

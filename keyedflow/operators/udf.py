@@ -6,7 +6,7 @@
   input row (a Python table function joined laterally).
 * :func:`keyed_process`: user logic with memory per key, fed each key's rows
   in order.  The same process object runs on streams through
-  :func:`keyedflow.streaming.stateful.keyed_process_stream`.
+  :func:`keyedflow.streaming.stateful.process_to_table`.
 * :func:`fold_rows`: a user-defined rolling reduce built on keyed_process.
 """
 
@@ -143,11 +143,10 @@ def _run_ids(batch: pd.DataFrame, keys: Sequence[str]) -> "pd.Series":
 
 
 def _key_at(batch: pd.DataFrame, keys: Sequence[str], i: int) -> tuple:
-    row = batch.iloc[i]
-    return tuple(None if pd.isna(row[k]) else row[k] for k in keys)
+    return tuple(None if pd.isna(v) else v for v in (batch[k].iloc[i] for k in keys))
 
 
-def _runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+def key_runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
     """Consecutive runs of equal keys in a key-sorted batch."""
     if batch.empty:
         return
@@ -178,7 +177,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """
     ship_package(df.sparkSession)
     keys, order_by = list(keys), list(order_by)
-    schema = _as_struct(df.sparkSession, schema)
+    schema = as_struct(df.sparkSession, schema)
     split = None
     if hasattr(process, "merge") and hasattr(process, "shift") and split_rows:
         split = hot_key_buckets(df, keys, order_by, split_rows, row_bound=row_bound)
@@ -217,7 +216,7 @@ def _keyed_pass(df: DataFrame, keys: list[str], order_by: list[str], process: Ke
                 if len(out):
                     yield out
                 continue
-            for key, rows in _runs(batch, keys):
+            for key, rows in key_runs(batch, keys):
                 if key != current:
                     if emit_states and current is not _NO_KEY:
                         yield state_row(template, state)
@@ -373,7 +372,8 @@ class _PrefixFold:
         return pd.DataFrame(out, columns=cols), tuple(acc[f] for f in self.fields)
 
 
-def _as_struct(spark, schema: T.StructType | str) -> T.StructType:
+def as_struct(spark, schema: T.StructType | str) -> T.StructType:
+    """``schema``, parsed if it is given as text."""
     if isinstance(schema, T.StructType):
         return schema
     return spark.createDataFrame([], schema).schema
@@ -395,7 +395,7 @@ def fold_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     is as in :func:`keyedflow.operators.rolling.hot_key_buckets`.
     """
     keys, order_by, fields, carry = list(keys), list(order_by), list(fields), list(carry)
-    schema = _as_struct(df.sparkSession, schema)
+    schema = as_struct(df.sparkSession, schema)
     split = None
     if associative:
         split = hot_key_buckets(df, keys, order_by, split_rows or DEFAULT_SPLIT_ROWS,

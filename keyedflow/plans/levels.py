@@ -11,8 +11,8 @@ from keyedflow.session import run_folder
 from keyedflow.sinks.files import write_batch
 from keyedflow.sources.files import read_table, stream_table_file
 from keyedflow.sources.topic import topic_lines
-from keyedflow.streaming.runner import run_batches, run_to_table
-from keyedflow.streaming.stateful import keyed_process_stream
+from keyedflow.streaming.runner import run_batches
+from keyedflow.streaming.stateful import process_to_table
 
 
 def _take_in(lines: DataFrame, name: str, folder: str, keep: list[str]) -> DataFrame:
@@ -77,10 +77,8 @@ def rising_level_alerts(spark: SparkSession, folder: str, rises: int = 3,
     """Streaming flood warning: the reading that completes ``rises`` rises in a row of its
     sensor, and the level before the first of them (seq, id, ts, vc, from_vc)."""
     readings = parse_readings(stream_table_file(spark, folder, "sensor_lines").select("seq", "value"))
-    alerts = keyed_process_stream(readings, ["id"], ["seq"], RisingLevels(rises),
-                                  "seq bigint, id string, ts bigint, vc int, from_vc int",
-                                  "last int, count int, start int")
-    return run_to_table(alerts, "rising_level_alerts", folder=run)
+    return process_to_table(readings, "rising_level_alerts", ["id"], ["seq"], RisingLevels(rises),
+                            "seq bigint, id string, ts bigint, vc int, from_vc int", folder=run)
 
 
 def silent_sensors(spark: SparkSession, folder: str, hash_key: str = "levels") -> DataFrame:
@@ -91,5 +89,8 @@ def silent_sensors(spark: SparkSession, folder: str, hash_key: str = "levels") -
     heard = parse_readings(lines).select("id").unionByName(parse_readings(records, keep=[]).select("id"))
     stored = read_table(spark, folder, "hash_snapshot").where(F.col("hash_key") == hash_key)
     silent = stored.join(heard.distinct(), F.col("field") == F.col("id"), "left_anti")
-    last = F.from_json("value", "ts bigint, vc int")
+    # Inside brackets a value with text after its object is no JSON at all.
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<ts:bigint,vc:int>>",
+                          {"allowSingleQuotes": "false"})
+    last = F.when(F.size(objects) == 1, objects[0])
     return silent.select("field", last["ts"].alias("ts"), last["vc"].alias("vc"))

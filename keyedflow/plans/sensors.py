@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,12 +199,14 @@ SELECT 'levels' AS hash_key, field, value FROM upd
 
 
 def readings_to_topic(spark: SparkSession, folder: str, brokers: str | None = None,
-                      topic: str = "sensor_json") -> DataFrame:
+                      topic: str = "sensor_json", counts: Observation | None = None) -> DataFrame:
     """Keyless JSON messages of every good reading: (seq, value).
 
-    With ``brokers`` the messages are also published to ``topic``.
+    With ``brokers`` the messages are also published to ``topic``.  ``counts`` (by default
+    one that query listeners see under this job's name) learns, in the pass that makes the messages,
+    how many ``lines`` there were and how many were ``skipped``.
     """
-    msgs = json_messages(sensor_readings(spark, folder))
+    msgs = json_messages(parse_readings(_lines(spark, folder), counts=counts or Observation("readings_to_topic")))
     if brokers:
         publish(msgs, brokers, topic)
     return msgs
@@ -232,9 +234,12 @@ _LIMITS = {"ts": (-(2**63), 2**63 - 1), "vc": (-(2**31), 2**31 - 1)}
 
 
 def _strict(piece, name):
-    if piece is None or not _STRICT.fullmatch(piece) or len(piece.lstrip("+-").lstrip("0")) > 19:
+    if piece is None or not _STRICT.fullmatch(piece):
         return None
-    value = int(piece)
+    digits = piece.lstrip("+-").lstrip("0")            # any number of leading zeros is fine
+    if len(digits) > 19:
+        return None
+    value = int(digits or "0") * (-1 if piece[0] == "-" else 1)
     lo, hi = _LIMITS[name]
     return value if lo <= value <= hi else None
 

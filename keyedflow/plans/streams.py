@@ -13,7 +13,6 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyedflow.operators.parsing import even_lines, ingest_readings, parse_readings, read_readings
 from keyedflow.operators.rolling import (Rule, count_rule, max_by_rule, max_rule, rolling_max_by,
@@ -22,7 +21,7 @@ from keyedflow.operators.transforms import words
 from keyedflow.operators.udf import FoldProcess
 from keyedflow.plans.generated import SEED, START_MS
 from keyedflow.plans.sensors import REDUCE_SCHEMA, sum_levels
-from keyedflow.plans.words import CountOccurrences
+from keyedflow.plans.words import KEYED_COUNT_SCHEMA, CountOccurrences
 from keyedflow.session import run_folder
 from keyedflow.sinks.files import write_batch
 from keyedflow.sinks.hash import TableHash, latest_json
@@ -34,7 +33,7 @@ from keyedflow.streaming.generator import generate_stream
 from keyedflow.streaming.records import skip_held, take_in, taken_in
 from keyedflow.streaming.rolling import roll_to_table
 from keyedflow.streaming.runner import run_batches, run_to_table
-from keyedflow.streaming.stateful import keyed_process_stream
+from keyedflow.streaming.stateful import process_to_table
 
 TOPIC = "sensor"
 TOPIC_ORDER = ("timestamp", "partition", "offset")
@@ -97,12 +96,8 @@ def sensor_running_total_stream(spark: SparkSession, folder: str, run: str | Non
 def reduce_custom_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming user-defined rolling reduce with the reading fold."""
     r = _stream_readings(spark, folder).withColumn("vc", F.col("vc").cast("bigint"))
-    state = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
-                          T.StructField("vc", T.LongType())])
-    folded = keyed_process_stream(r, ["id"], ["seq"],
-                                  FoldProcess(sum_levels, ["id", "ts", "vc"], carry=["seq"]),
-                                  REDUCE_SCHEMA, state)
-    return run_to_table(folded, "reduce_custom_stream", folder=run)
+    return process_to_table(r, "reduce_custom_stream", ["id"], ["seq"],
+                            FoldProcess(sum_levels, ["id", "ts", "vc"], carry=["seq"]), REDUCE_SCHEMA, folder=run)
 
 
 def even_numbers_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -138,12 +133,8 @@ def word_count_rolling_unbounded(spark: SparkSession, folder: str, run: str | No
 
 def word_count_keyed_process(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming word count by a keyed process with per-word memory."""
-    w = words(_word_stream(spark, folder))
-    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                           T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
-    state = T.StructType([T.StructField("count", T.LongType())])
-    return run_to_table(keyed_process_stream(w, ["word"], ["seq", "pos"], CountOccurrences(),
-                                             schema, state), "word_count_keyed_process", folder=run)
+    return process_to_table(words(_word_stream(spark, folder)), "word_count_keyed_process", ["word"],
+                            ["seq", "pos"], CountOccurrences(), KEYED_COUNT_SCHEMA, folder=run)
 
 
 def _topic_stream(spark: SparkSession, folder: str, topic: str, brokers: str | None = None,

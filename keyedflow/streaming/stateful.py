@@ -1,61 +1,113 @@
-"""User-defined keyed state across micro-batches.
-
-:func:`keyed_process_stream` runs a keyed process with one state row per key in
-Spark's checkpointed state store, so a restarted query resumes each key where
-it stopped.  Sums, counts and maxima need no user code:
-:mod:`keyedflow.streaming.rolling` computes them without leaving the JVM.  Within a micro-batch a key's rows may arrive in several chunks and
-in any order; they are put together and sorted by the order columns before
-the process sees them, so the batch size (bounded by the source's
-files or offsets per trigger) bounds the memory per key.
-
-Rows folded in a later micro-batch count as later whatever their order
-columns say, so stream and table results agree when input lands in order.
+"""User-defined keyed processes over streams.
+
+Sums, counts and maxima need no user code: :mod:`keyedflow.streaming.rolling` computes
+them without leaving the JVM.
+
+Each micro-batch is a table.  Its rows are hashed by key and sorted, and each task
+walks its rows once in Arrow pieces; a key's state from earlier batches stands
+before its first row, and its new state comes out after its last.  A task therefore
+holds one piece and one state at a time, however many rows of a batch share a key.
+
+Rows of a later micro-batch count as later whatever their order columns say, so stream
+and table results agree when input lands in order.
 """
 
 from __future__ import annotations
 
+import pickle
 from typing import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyedflow.operators.udf import KeyedProcess
+from keyedflow.operators.udf import KeyedProcess, as_struct, key_runs
+from keyedflow.session import run_folder
 from keyedflow.shipping import ship_package
+from keyedflow.sinks.files import folder_exists, write_batch
+from keyedflow.streaming.carried import BATCH, CarriedRows
+from keyedflow.streaming.runner import run_batches
+
+STATE = "_kf_state"
+
+
+def _resumed(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``rows`` with the states ``known`` of their keys as rows of their own (``_kf_own`` = 0)."""
+    rows = rows.withColumns({"_kf_own": F.lit(1), STATE: F.lit(None).cast("binary")})
+    if known is None:
+        return rows
+    # Numbers get 0 there: a null would turn a column of exact integers into floats.
+    filled = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema
+              if isinstance(f.dataType, T.NumericType) and f.name not in known.columns}
+    return rows.unionByName(known.drop(BATCH).withColumns(filled), allowMissingColumns=True)
+
 
+def walk_keys(rows: DataFrame, keys: list[str], order_by: list[str], process: KeyedProcess,
+              schema: T.StructType, known: DataFrame | None) -> DataFrame:
+    """The output of ``process``, and after it for each key a row with its state, pickled, in
+    ``_kf_state`` and the key in ``_kf_k0``, ``_kf_k1``, ..."""
+    names, aliases = schema.names, [f"_kf_k{i}" for i in range(len(keys))]
+    tags = [T.StructField(a, rows.schema[k].dataType) for a, k in zip(aliases, keys)]
+    resumed = _resumed(rows, known)
 
-def keyed_process_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                         process: KeyedProcess, schema: T.StructType | str,
-                         state_schema: T.StructType | str) -> DataFrame:
-    """Run ``process`` per key over a stream (or table), emitting in append mode.
+    def walk(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None                    # a key is a tuple, so None is no key
+        for piece in pieces:
+            out, done = [], []
+            for key, part in key_runs(piece.reset_index(drop=True), keys):
+                if key != current:
+                    if current is not None:
+                        done.append((*current, pickle.dumps(state)))
+                    current, state = key, None
+                    if part["_kf_own"].iloc[0] == 0:
+                        state, part = pickle.loads(part[STATE].iloc[0]), part.iloc[1:]
+                if len(part):
+                    found, state = process(key, part.drop(columns=["_kf_own", STATE]).reset_index(drop=True), state)
+                    if len(found):
+                        out.append(found)
+            if out:
+                yield pd.concat(out, ignore_index=True)[names].assign(**dict.fromkeys([*aliases, STATE]))
+            if done:
+                yield _states(done)
+        if current is not None:
+            yield _states([(*current, pickle.dumps(state))])
 
-    ``state_schema`` describes the state tuple the process returns.
+    def _states(done: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame({**{n: [None] * len(done) for n in names},
+                             **{c: pd.Series(list(v), dtype=object) for c, v in zip([*aliases, STATE], zip(*done))}})
+
+    return (resumed.repartition(*keys).sortWithinPartitions(*keys, "_kf_own", *order_by)
+            .mapInPandas(walk, T.StructType([*schema.fields, *tags, T.StructField(STATE, T.BinaryType())])))
+
+
+def process_to_table(stream: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str],
+                     process: KeyedProcess, schema: T.StructType | str, folder: str | None = None) -> DataFrame:
+    """Run ``process`` per key over ``stream`` until its input is used up; return its output.
+
+    ``folder`` (default: a new run folder) holds output, states and checkpoint; passing
+    the same folder again resumes.  Each batch's rows go through the user's code once,
+    and a batch that was interrupted starts anew from the states before it.
     """
-    ship_package(df.sparkSession)
-    order_by = list(order_by)
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = in_order(list(chunks), order_by)
-        before = tuple(state.get) if state.exists else None
-        out, after = process(key, rows, before)
-        state.update(tuple(after))
-        yield out
-
-    return df.groupBy(*keys).applyInPandasWithState(
-        step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def in_order(chunks: list[pd.DataFrame], order_by: Sequence[str]) -> pd.DataFrame:
-    """One key's chunks as one frame sorted by ``order_by`` (nulls first)."""
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if len(rows) < 2:
-        return rows.reset_index(drop=True)
-    columns = [rows[c] for c in order_by]
-    if all(c.dtype.kind in "iub" for c in columns):
-        perm = np.lexsort([c.to_numpy() for c in reversed(columns)])
-        if np.all(perm[1:] > perm[:-1]):
-            return rows.reset_index(drop=True)
-        return rows.take(perm).reset_index(drop=True)
-    return rows.sort_values(list(order_by), kind="stable", na_position="first").reset_index(drop=True)
+    outer, keys, order_by = stream.sparkSession, list(keys), list(order_by)
+    ship_package(outer)
+    folder, schema = folder or run_folder(outer, name), as_struct(outer, schema)
+    aliases = [f"_kf_k{i}" for i in range(len(keys))]
+    states = CarriedRows(f"{folder}/states", keys, [F.max_by(STATE, BATCH).alias(STATE)])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, known = batch.sparkSession, None
+        if batch_id:
+            own = batch.select(*keys).distinct().withColumns({STATE: F.lit(None).cast("binary"), BATCH: F.lit(batch_id)})
+            known = states.before(own.checkpoint(), batch_id)
+        path = f"{folder}/output/batch={batch_id}"
+        walked = walk_keys(batch, keys, order_by, process, schema, known)
+        write_batch(spark, path, lambda to: walked.write.mode("overwrite").parquet(to))
+        ended = spark.read.schema(walked.schema).parquet(path).where(F.col(STATE).isNotNull())
+        states.store(ended.select(*[F.col(a).alias(k) for a, k in zip(aliases, keys)], STATE), batch_id)
+
+    run_batches(stream, name, handle, folder=folder)
+    if not folder_exists(outer, f"{folder}/output"):
+        return outer.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(STATE, T.BinaryType())])
+    return outer.read.schema(stored).parquet(f"{folder}/output").where(F.col(STATE).isNull()).select(*schema.names)

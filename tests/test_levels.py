@@ -18,7 +18,9 @@ def folder(spark, scratch):
              for i, text in enumerate([b"s2 -1 7", b"s2 -2 3", b"s2 -2 3", None, b"\xff"])]
     spark.createDataFrame(topic, TOPIC_SCHEMA).write.parquet(f"{scratch}/sensor_topic.parquet")
     stored = [("levels", "s1", "{}"), ("levels", "S1", '{"vc": 4, "ts": 9}'), ("levels", "s3", ""),
-              ("levels", "s4", '{"ts":1.5,"vc":99999999999}'), ("old", "s9", "{}")]
+              ("levels", "s4", '{"ts":1.5,"vc":99999999999}'), ("old", "s9", "{}"), ("levels", "s5", "{'ts':1,'vc':2}"),
+              ("levels", "s6", '{"ts":1,"vc":2} junk'), ("levels", "s7", '{"ts":1,"vc":2},{"ts":3,"vc":4}'),
+              ("levels", "s8", '[{"ts":1,"vc":2}]')]
     spark.createDataFrame(stored, "hash_key string, field string, value string").write.parquet(
         f"{scratch}/hash_snapshot.parquet")
     return scratch
@@ -38,4 +40,4 @@ def test_alerts(spark, folder):
 
 def test_silent_sensors(spark, folder):
     got = levels.silent_sensors(spark, folder).collect()
-    assert sorted((tuple(r) for r in got), key=str) == [("S1", 9, 4), ("s3", None, None), ("s4", None, None)]
+    assert sorted((tuple(r) for r in got), key=str) == [("S1", 9, 4), *[(f"s{i}", None, None) for i in range(3, 9)]]

@@ -72,3 +72,21 @@ def test_reading_json_and_printed_form(spark):
     assert got[2] == '{"id":"é","ts":3,"vc":-4}'
     printed = df.limit(1).select(printed_reading()).first()[0]
     assert printed == "WaterSensor(id=s1, ts=10, vc=5)"
+
+
+def test_skipped_lines_are_counted_in_the_same_pass(spark):
+    from pyspark.sql import Observation
+
+    from keyedflow.operators.parsing import even_lines, parse_readings
+
+    lines = spark.createDataFrame([("2",), ("3",), ("x",), (None,), ("s 1 2",), ("s 1",)], "value string")
+    evens, readings = Observation(), Observation()
+    assert even_lines(lines, counts=evens).count() == 1 and evens.get == {"lines": 6, "skipped": 4}
+    assert parse_readings(lines, keep=[], counts=readings).count() == 1 and readings.get == {"lines": 6, "skipped": 5}
+
+
+def test_numbers_with_thousands_of_zeros():
+    from keyedflow.plans.sensors import _strict
+
+    assert _strict("-" + "0" * 5000 + "12", "vc") == -12 and _strict("0" * 5000, "ts") == 0
+    assert _strict("9" * 5000, "ts") is None and _strict("+-1", "vc") is None

@@ -15,7 +15,7 @@ from keyedflow.operators.udf import FoldProcess
 from keyedflow.sources.files import stream_table
 from keyedflow.streaming.runner import run_to_table
 from keyedflow.streaming.rolling import roll_to_table
-from keyedflow.streaming.stateful import keyed_process_stream
+from keyedflow.streaming.stateful import process_to_table
 from pyspark.sql import types as T
 
 LINES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("value", T.StringType())])
@@ -92,15 +92,44 @@ def test_fold_stream_equals_running_total(spark, scratch):
     fold = FoldProcess(lambda p, c: {"id": p["id"], "ts": c["ts"], "vc": p["vc"] + c["vc"]},
                        ["id", "ts", "vc"], carry=["seq"])
     schema = "seq bigint, id string, ts bigint, vc bigint"
-    state = "id string, ts bigint, vc bigint"
-    _, out = _run_twice(spark, scratch, lambda s: keyed_process_stream(
-        parse_readings(s).withColumn("vc", F.col("vc").cast("bigint")), ["id"], ["seq"], fold,
-        schema, state))
+    _, out = _run_twice(spark, scratch, lambda s: parse_readings(s).withColumn("vc", F.col("vc").cast("bigint")),
+                        lambda s, run: process_to_table(s, "t", ["id"], ["seq"], fold, schema, folder=run))
     got = sorted(tuple(r) for r in out.collect())
     want = sorted(tuple(r) for r in rolling_reduce_sum(_table(spark), ["id"], ["seq"], "vc").collect())
     assert got == want
 
 
+def test_keyed_process_over_many_batches(spark, scratch):
+    """20 files, one batch each, read in Arrow pieces of 3 rows: one hot key, null keys, rare keys and exact
+    numbers above 2^53.  One batch runs again after its progress was lost."""
+    class Latest:
+        """Made up: numbers a key's rows and remembers the greatest seq, also where no row comes out."""
+
+        def __call__(self, key, rows, state):
+            count, most = state or (0, 0)
+            assert len(rows) <= 3 and (rows.seq > most).all()
+            out = rows.assign(n=range(count + 1, count + len(rows) + 1))
+            return out[out.n % 2 == 1], (count + len(rows), int(rows.seq.max()))
+
+    os.makedirs(f"{scratch}/land")
+    rows = [(2**53 + i, None if i % 9 == 0 else "hot" if i % 4 else f"once {i}") for i in range(160)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        for half in (0, 1):
+            for i in range(10 * half, 10 * half + 10):
+                _land(spark, f"{scratch}/land", f"{i:02}", rows[8 * i:8 * i + 8], time.time() - 100 + i)
+            stream = stream_table(spark, f"{scratch}/land", LINES, glob="*.parquet", max_files_per_trigger=1)
+            out = process_to_table(stream, "t", ["value"], ["seq"], Latest(), "seq bigint, value string, n bigint",
+                                   folder=f"{scratch}/run")
+            for name in ("{}", ".{}.crc"):
+                os.remove(f"{scratch}/run/checkpoint/commits/{name.format(10 * half + 9)}")
+        got = sorted(map(str, out.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = rolling_count(spark.createDataFrame(rows, LINES), ["value"], ["seq"], out="n").where("n % 2 = 1")
+    assert got == sorted(map(str, want.collect()))
+
+
 def test_word_count_stream_across_restart(spark, scratch):
     _, out = _run_twice(spark, scratch, words, lambda s, run: roll_to_table(
         s, "t", ["word"], ["seq", "pos"], lambda rows, order: count_rule(), folder=run))
