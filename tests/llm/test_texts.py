@@ -40,13 +40,46 @@ def test_languages(spark, data_dir):
     assert {r.lang_pred for r in languages.predict_language(docs.limit(9), empty).collect()} == {"und"}
 
 
-def test_transitions_share_a_mixed_text():
-    """A text of two halves gets about half of each language."""
-    model = languages.fit([("abba baab abab " * 30, "a"), ("xyyx yxxy xyxy " * 30, "x")] * 8)
-    features, begins, texts = languages.word_features(
-        languages.pa.array(["abba abab baab " * 10 + "xyyx xyxy yxxy " * 10]))
-    share = languages.language_shares(languages.emissions(features, begins, model.weights), texts, model.moves)
-    assert np.allclose(share, 0.5, atol=0.05)
+# Made-up languages of two letters each.
+TWO = [("abba baab abab " * 30, "a"), ("xyyx yxxy xyxy " * 30, "x")] * 8
+
+
+def test_words_of_a_mixed_text_are_labelled(spark, monkeypatch):
+    """A text of two halves gets about half of each language, and the place where it changes."""
+    model = languages.fit(TWO)
+    one, two = "ABBA abab baab " * 70, "é xyyx xyxy yxxy " * 70
+    rows = spark.createDataFrame([(one + two, 1), (one, 2), ("12", 3), (None, 4)], "text string, spans int")
+    got = languages.language_spans(rows, model).collect()
+    a, x = len(one) - 1, len(one) + 2
+    assert [tuple(s) for s in got[1].spans] == [(0, a, "a")] and got[2].spans == got[3].spans == []
+    assert [s.lang for s in got[0].spans] == ["a", "x"] and got[0].spans[0].start == 0
+    assert abs(got[0].spans[0].end - a) <= 2 and abs(got[0].spans[1].start - x) <= 2
+    # Read in pieces, a long text gives the same.
+    whole = sum(languages.measure(languages.pa.array([part]), model) for _, part in languages.pieces(one + two))
+    monkeypatch.setattr(languages, "PIECE", 100)
+    parts = languages.pieces(one + two)
+    assert len(parts) > 20 and "".join(t for _, t in parts) == one + two
+    again = sum(languages.measure(languages.pa.array([part]), model) for _, part in parts)
+    assert np.allclose(whole, again, rtol=0.02) and np.allclose(whole[0, 0], whole[0, 1], rtol=0.3)
+
+
+def test_unknown_text_is_not_familiar(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit(languages.training_texts(docs.where(~held_out)))
+    known = languages.predict_language(docs.where(held_out).withColumn("familiar", F.lit("x")), model)
+    assert known.columns == [*docs.columns, "lang_pred", "score", "familiar"]
+    assert known.agg(F.min("familiar")).first()[0] > 0.7
+    pick = np.random.default_rng(1)
+    noise = [" ".join("".join(pick.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(30)) for _ in range(50)]
+    other = ["Это русский текст, которого модель не знает.", "これは日本語の文章です"]       # made up
+    strange = languages.predict_language(spark.createDataFrame([(t,) for t in noise + other], "text string"), model)
+    assert strange.agg(F.max("familiar")).first()[0] < 0.3
+
+
+def test_training_reads_all_of_a_text_without_spaces(spark):
+    rows = spark.createDataFrame([("a" * 9000 + "b" * 9000 + "c" * 9000, "x")], "text string, lang string")
+    assert {t[0] for t, _ in languages.training_texts(rows)} == {"a", "b", "c"}
 
 
 def test_grades(spark):
