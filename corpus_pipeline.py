@@ -19,7 +19,7 @@ from keyedflow.llm.sharding import shard_of
 from keyedflow.session import run_folder
 from keyedflow.sources.files import read_table
 
-LEAST_SHARE = 0.3
+LEAST_FAMILIAR = 0.5
 LEAST_WORDS = 5
 SHARDS = 8
 
@@ -32,14 +32,18 @@ def _free(name: str, docs: DataFrame) -> str:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters, a fair share of which is in one of the corpus's languages."""
+    """Documents in one of the corpus's languages: most of their words look like those that the
+    documents with a known language hold.  Null texts, those without letters, and texts in an
+    unknown language or of random letters go.  Repeated rows are judged alike."""
     model = fit(training_texts(docs))
-    found = predict_language(docs, model, out=("_language", "_share"))
-    return found.where((F.col("_language") != UNKNOWN) & (F.col("_share") >= LEAST_SHARE)).select(*docs.columns)
+    names = tuple(_free(name, docs) for name in ("_language", "_share", "_familiar"))
+    found = predict_language(docs, model, out=names)
+    return found.where((F.col(names[0]) != UNKNOWN) & (F.col(names[2]) >= LEAST_FAMILIAR)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the near copies of a document that stays."""
+    """Documents without the near copies of a document that stays: of each group the one with the
+    smallest id.  Null and blank texts have no copies; rows that repeat an id stay or go together."""
     gone = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
