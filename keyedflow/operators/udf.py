@@ -146,12 +146,12 @@ def _key_at(batch: pd.DataFrame, keys: Sequence[str], i: int) -> tuple:
     return tuple(None if pd.isna(v) else v for v in (batch[k].iloc[i] for k in keys))
 
 
-def key_runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Consecutive runs of equal keys in a key-sorted batch."""
-    if batch.empty:
-        return
-    for _, run in batch.groupby(_run_ids(batch, keys), sort=False):
-        yield _key_at(run, keys, 0), run
+def key_runs(batch: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, int, int]]:
+    """Consecutive runs of equal keys in a key-sorted batch: the key, and where the run begins and ends."""
+    begins = np.flatnonzero(np.diff(_run_ids(batch, keys).to_numpy(), prepend=-1)).tolist()
+    columns = [[None if null else v for v, null in zip(batch[k].iloc[begins], batch[k].iloc[begins].isna())]
+               for k in keys]
+    yield from zip(zip(*columns), begins, [*begins[1:], len(batch)])
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -216,7 +216,8 @@ def _keyed_pass(df: DataFrame, keys: list[str], order_by: list[str], process: Ke
                 if len(out):
                     yield out
                 continue
-            for key, rows in key_runs(batch, keys):
+            for key, begin, end in key_runs(batch, keys):
+                rows = batch.iloc[begin:end]
                 if key != current:
                     if emit_states and current is not _NO_KEY:
                         yield state_row(template, state)

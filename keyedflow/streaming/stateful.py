@@ -54,16 +54,18 @@ def walk_keys(rows: DataFrame, keys: list[str], order_by: list[str], process: Ke
     def walk(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None                    # a key is a tuple, so None is no key
         for piece in pieces:
+            piece = piece.reset_index(drop=True)
+            before, plain = piece[STATE], piece.drop(columns=["_kf_own", STATE])
             out, done = [], []
-            for key, part in key_runs(piece.reset_index(drop=True), keys):
+            for key, first, last in key_runs(piece, keys):
                 if key != current:
                     if current is not None:
                         done.append((*current, pickle.dumps(state)))
                     current, state = key, None
-                    if part["_kf_own"].iloc[0] == 0:
-                        state, part = pickle.loads(part[STATE].iloc[0]), part.iloc[1:]
-                if len(part):
-                    found, state = process(key, part.drop(columns=["_kf_own", STATE]).reset_index(drop=True), state)
+                    if before[first] is not None:
+                        state, first = pickle.loads(before[first]), first + 1
+                if first < last:
+                    found, state = process(key, plain.iloc[first:last].reset_index(drop=True), state)
                     if len(found):
                         out.append(found)
             if out:
