@@ -83,14 +83,18 @@ class RedisHash:
         updates.select("field", "value").foreachPartition(send)
 
 
+MERGE_EVERY = 16
+
+
 class TableHash:
     """A hash kept as Parquet in ``folder``: an initial snapshot plus one
     upsert set per batch, in ``batch=<id>`` sub-folders.
 
     A batch already written is not written again, so a replayed batch
-    leaves the hash unchanged.  :meth:`current` folds the snapshot and all
-    batches; per field the value with the greatest ``place`` wins, so readings
-    that arrive in another order or in other batches give the same hash.
+    leaves the hash unchanged.  Every ``MERGE_EVERY`` batches a set takes in all
+    earlier ones, and :meth:`current` reads from the last such set on.  Per field the
+    value with the greatest ``place`` wins, so readings that arrive in another order or
+    in other batches give the same hash.
     """
 
     def __init__(self, folder: str):
@@ -102,19 +106,33 @@ class TableHash:
         write_batch(snapshot.sparkSession, f"{self.folder}/initial",
                     lambda path: snapshot.select(*HASH_COLUMNS).write.mode("overwrite").parquet(path))
 
+    def _sets(self, spark: SparkSession, before: int) -> DataFrame:
+        """All upserts of the batches before that number: (hash_key, field, value, place)."""
+        merged = (before - 1) // MERGE_EVERY * MERGE_EVERY
+        sets = spark.read.parquet(f"{self.folder}/batches")
+        return sets.where(F.col("batch").between(merged, before - 1)).select(*HASH_COLUMNS, "place")
+
     def write(self, updates: DataFrame, hash_key: str, batch_id: int) -> None:
+        """Set the ``(field, value, place)`` rows of ``updates`` in ``hash_key``."""
         rows = updates.select(F.lit(hash_key).alias("hash_key"), "field", "value", "place")
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            rows = _latest(rows.unionByName(self._sets(updates.sparkSession, batch_id)))
         write_batch(updates.sparkSession, f"{self.folder}/batches/batch={batch_id}",
                     lambda path: rows.write.mode("overwrite").parquet(path))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        initial = spark.read.parquet(f"{self.folder}/initial").withColumn("batch", F.lit(-1))
+        """The hash as it stands: (hash_key, field, value)."""
+        initial = spark.read.parquet(f"{self.folder}/initial")
         if not folder_exists(spark, f"{self.folder}/batches"):
             return initial.select(*HASH_COLUMNS)
-        batches = spark.read.parquet(f"{self.folder}/batches")
-        place = batches.schema["place"].dataType
-        both = (initial.withColumn("place", F.lit(None).cast(place))
-                .unionByName(batches.select(*HASH_COLUMNS, F.col("batch").cast("int"), "place")))
-        last = F.max(F.struct("place", "batch", "value"))
-        return (both.groupBy("hash_key", "field").agg(last.alias("_last"))
-                .select("hash_key", "field", F.col("_last.value").alias("value")))
+        last = spark.read.parquet(f"{self.folder}/batches").agg(F.max("batch")).first()[0]
+        sets = self._sets(spark, 1 + (last or 0))
+        first = initial.select(*HASH_COLUMNS, F.lit(None).cast(sets.schema["place"].dataType).alias("place"))
+        return _latest(first.unionByName(sets)).select(*HASH_COLUMNS)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per (hash key, field) the row with the greatest place."""
+    last = F.max(F.struct("place", "value")).alias("_last")
+    return rows.groupBy("hash_key", "field").agg(last).select(
+        "hash_key", "field", F.col("_last.value").alias("value"), F.col("_last.place").alias("place"))

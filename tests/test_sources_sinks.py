@@ -138,3 +138,29 @@ def test_ranks_over_the_full_range(spark):
     ranked = with_rank(rows, "seq", rows_per_bucket=100)
     assert [r.seq for r in ranked.orderBy("r").collect()] == seqs
     assert ranked.selectExpr("max(r)", "count(DISTINCT r)").first() == (len(seqs) - 1, len(seqs))
+
+
+def test_hash_of_many_batches(spark, scratch):
+    """20 batches in turn, some readings late, one batch sent twice, and a crash while seeding."""
+    import os
+
+    from keyedflow.sinks.hash import TableHash
+
+    target = TableHash(f"{scratch}/hash")
+    os.makedirs(f"{scratch}/hash/initial/_temporary")                  # what a job leaves that died
+    seed = [("levels", "s0", "old"), ("levels", "idle", "kept"), ("other", "s0", "kept")]
+    for _ in range(2):
+        target.seed(spark.createDataFrame(seed, "hash_key string, field string, value string"))
+    want = {(k, f): v for k, f, v in seed}
+    order = [*range(10), 12, 11, 10, *range(13, 20)]                   # places 11 and 10 arrive after 12
+    for batch, place in enumerate(order):
+        rows = spark.createDataFrame([(f"s{place % 3 if place != 10 else 0}", f"v{place}", (place,))],
+                                     "field string, value string, place struct<seq: int>")
+        target.write(rows, "levels", batch)
+        target.write(rows.withColumn("value", F.lit("again")), "levels", batch)
+    best = {}
+    for place in order:
+        field = f"s{place % 3 if place != 10 else 0}"
+        best[field] = max(place, best.get(field, -1))
+    want |= {("levels", f): f"v{p}" for f, p in best.items()}
+    assert {(r.hash_key, r.field): r.value for r in target.current(spark).collect()} == want
