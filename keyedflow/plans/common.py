@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.parsing import parse_readings
@@ -14,6 +14,11 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return parse_readings(read_table(spark, folder, "sensor_lines").select("seq", "value"))
 
 
+def time_slot(ts: str, width_ms: int) -> Column:
+    """Number of the stretch of ``width_ms`` that ``ts`` falls into, rounded down also below zero."""
+    return F.expr(f"{ts} div {width_ms} - CASE WHEN {ts} % {width_ms} < 0 THEN 1 ELSE 0 END")
+
+
 def row_count(spark: SparkSession, folder: str, name: str) -> int:
     """Row count of a landed table, read from its Parquet footers."""
     return read_table(spark, folder, name).count()

@@ -7,44 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.parsing import ingest_readings, parse_readings, read_readings
+from keyedflow.plans.common import time_slot
 from keyedflow.session import run_folder
 from keyedflow.sinks.files import write_batch
 from keyedflow.sources.files import read_table, stream_table_file
 from keyedflow.sources.topic import topic_lines
+from keyedflow.streaming.carried import CarriedRows
+from keyedflow.streaming.fresh import fresh_readings
 from keyedflow.streaming.runner import run_batches
 from keyedflow.streaming.stateful import process_to_table
 
 
-def _take_in(lines: DataFrame, name: str, folder: str, keep: list[str]) -> DataFrame:
-    """Good readings of a stream of lines, which goes on where ``folder`` left off; bad
-    lines are set aside beside them."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.sparkSession, f"{folder}/lines/batch={batch_id}",
-                    lambda path: ingest_readings(batch, path, keep=keep, mode="overwrite"))
-
-    run_batches(lines, name, handle, folder=folder)
-    return read_readings(lines.sparkSession, f"{folder}/lines", keep)
+HOUR_MS = 3_600_000
+HOURS = "id string, hour bigint, readings bigint, low int, high int, total bigint"
 
 
 def sensor_hourly_levels(spark: SparkSession, folder: str, topic: str = "sensor",
                          run: str | None = None) -> DataFrame:
-    """Readings, lowest, highest and mean level of each sensor and hour over both feeds.
+    """Readings, lowest, highest and mean level of each sensor and hour over both feeds:
+    (id, hour, readings, low, high, mean).
 
-    Landed lines and topic records stream into one table of readings each, with a
-    quarantine beside it.  Equal readings count once, whichever feed brings them, and a
-    late one counts in its own hour: (id, hour, readings, low, high, mean).
+    Landed lines and topic records are one stream.  Bad ones are set aside with their
+    source in ``lines`` under the folder ``run`` (default: a new one; the same again goes
+    on).  Equal readings count once, whichever feed brings them.  Hours are stored; a
+    batch adds to those that its new readings fall into, however late these are.
     """
     run = run or run_folder(spark, "sensor_hourly_levels")
-    landed = stream_table_file(spark, folder, "sensor_lines").select("seq", "value")
+    landed = stream_table_file(spark, folder, "sensor_lines").select(F.lit("line").alias("source"), "seq", "value")
     records = topic_lines(stream_table_file(spark, folder, "sensor_topic"), topic,
-                          keep=("partition", "offset"), dedupe=False)
-    readings = (_take_in(landed, "hourly_lines", f"{run}/landed", ["seq"]).select("id", "ts", "vc")
-                .unionByName(_take_in(records, "hourly_topic", f"{run}/topic", ["partition", "offset"])
-                             .select("id", "ts", "vc")).distinct())
-    hour = F.expr("ts div 3600000 - CASE WHEN ts % 3600000 < 0 THEN 1 ELSE 0 END").alias("hour")
-    return readings.groupBy("id", hour).agg(
-        F.count("*").alias("readings"), F.min("vc").alias("low"), F.max("vc").alias("high"),
-        F.avg("vc").alias("mean"))
+                          keep=("partition", "offset"), dedupe=False).withColumn("source", F.lit("topic"))
+    hours = CarriedRows(f"{run}/hours", ["id", "hour"], [
+        F.sum("readings").alias("readings"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.sum("total").alias("total")])
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        lines = f"{run}/lines/batch={batch_id}"
+        write_batch(batch.sparkSession, lines, lambda path: ingest_readings(
+            batch, path, keep=["source", "seq", "partition", "offset"], mode="overwrite"))
+        new = fresh_readings(read_readings(batch.sparkSession, lines, []), f"{run}/readings", batch_id)
+        hours.store(new.groupBy("id", time_slot("ts", HOUR_MS).alias("hour")).agg(
+            F.count("*").alias("readings"), F.min("vc").alias("low"), F.max("vc").alias("high"),
+            F.sum("vc").alias("total")), batch_id)
+
+    run_batches(landed.unionByName(records, allowMissingColumns=True), "sensor_hourly_levels", take_in, folder=run)
+    return hours.current(spark, HOURS).select("id", "hour", "readings", "low", "high",
+                                              (F.col("total") / F.col("readings")).alias("mean"))
 
 
 class RisingLevels:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from keyedflow.operators.final import word_totals
 from keyedflow.operators.rolling import rolling_count
 from keyedflow.operators.transforms import document_words, words
 from keyedflow.operators.udf import keyed_process, process_rows
-from keyedflow.plans.sql import DOCUMENT_WORDS_SQL, LINE_WORDS_SQL
+from keyedflow.plans.sql import DOCUMENT_WORDS_SQL, LINE_WORDS_SQL, words_sql
 from keyedflow.sinks.text import tuple_line, write_lines
 from keyedflow.session import run_folder
 from keyedflow.sources.files import read_table, spread_scan
@@ -87,6 +87,56 @@ FROM ({LINE_WORDS_SQL}) GROUP BY word
 """
 
 
+def trending_words(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The ``top`` words of each day whose share of all words rose most since the day before:
+    (day, rank, word, cnt, cnt_before, rise).
+
+    A line's day is the folder that its file landed in; a line that landed twice counts
+    once.  Rises are compared as whole numbers, over the day's common denominator, so ties
+    are true ones; they go by word.
+    """
+    path = F.split("file_name", "/", -1)
+    lines = read_table(spark, folder, "word_lines").select("file_name", "line_no", "value").distinct().where(
+        F.size(path) >= 3).select(F.get(path, F.size(path) - 2).alias("day"), "value")
+    counts = words(lines, keep=["day"]).groupBy("word", "day").agg(F.count(F.lit(1)).alias("cnt"))
+
+    in_order = Window.orderBy("day")                                            # one row per day
+    days = counts.groupBy("day").agg(F.sum("cnt").alias("total")).select(
+        "day", "total", F.lag("day").over(in_order).alias("day_before"),
+        F.lag("total").over(in_order).alias("total_before"))
+    of_word = Window.partitionBy("word").orderBy("day")
+    last = F.lag(F.struct("day", "cnt")).over(of_word)
+    compared = counts.withColumn("last", last).join(days, "day").where("day_before IS NOT NULL")
+    before = F.when(F.col("last.day") == F.col("day_before"), F.col("last.cnt")).otherwise(0)
+
+    def exact(name: str):
+        return F.col(name).cast("decimal(19,0)")
+
+    gained = exact("cnt") * exact("total_before") - exact("cnt_before") * exact("total")
+    whole = F.col("total").cast("double") * F.col("total_before").cast("double")
+    risen = compared.withColumn("cnt_before", before).withColumn("gained", gained).where("gained > 0")
+    best = Window.partitionBy("day").orderBy(F.desc("gained"), "word")
+    return risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "day", "rank", "word", "cnt", "cnt_before", (F.col("gained").cast("double") / whole).alias("rise"))
+
+
+TRENDING_WORDS_SQL = f"""
+WITH _l AS (SELECT DISTINCT file_name, line_no, value FROM word_lines),
+_w AS (SELECT string_split(file_name, '/')[-2] AS day, unnest({words_sql('value')}) AS word
+       FROM _l WHERE len(string_split(file_name, '/')) >= 3),
+_c AS (SELECT day, word, count(*)::HUGEINT AS cnt FROM _w GROUP BY day, word),
+_d AS (SELECT day, sum(cnt)::HUGEINT AS total, lag(day) OVER (ORDER BY day) AS day_before,
+              lag(sum(cnt)::HUGEINT) OVER (ORDER BY day) AS total_before FROM _c GROUP BY day),
+_r AS (SELECT _c.day, _c.word, _c.cnt, coalesce(b.cnt, 0) AS cnt_before, total, total_before,
+              _c.cnt * total_before - coalesce(b.cnt, 0) * total AS gained
+       FROM _c JOIN _d ON _c.day = _d.day LEFT JOIN _c b ON b.day = day_before AND b.word = _c.word
+       WHERE day_before IS NOT NULL)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY gained DESC, word))::INTEGER AS rank, word,
+       cnt::BIGINT AS cnt, cnt_before::BIGINT AS cnt_before, gained::DOUBLE / (total * total_before)::DOUBLE AS rise
+FROM _r WHERE gained > 0 QUALIFY rank <= 10
+"""
+
+
 def word_count_rolling_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling word count over the landed lines as a table: (seq, pos, word, cnt)."""
     return rolling_count(line_words(spark, folder), ["word"], ["seq", "pos"])

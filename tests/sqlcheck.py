@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["sensor_lines", "sensor_topic", "word_lines", "number_lines", "int_values",
-          "hash_snapshot", "events", "documents"]
+          "hash_snapshot", "events", "documents", "gateway_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

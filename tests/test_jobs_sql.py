@@ -3,7 +3,7 @@ regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from keyedflow.plans import events, generated, numbers, sensors, streams, topics, words
+from keyedflow.plans import events, floods, gateways, generated, numbers, sensors, streams, topics, words
 from tests.sqlcheck import duck, same
 
 JOBS = [
@@ -13,6 +13,9 @@ JOBS = [
     (words.word_count_batch, words.WORD_COUNT_BATCH_SQL),
     (words.word_count_print, words.WORD_COUNT_PRINT_SQL),
     (words.word_count_keyed_process_table, words.WORD_COUNT_ROLLING_SQL),
+    (floods.flood_episodes, floods.FLOOD_EPISODES_SQL),
+    (words.trending_words, words.TRENDING_WORDS_SQL),
+    (gateways.gateway_daily_health, gateways.GATEWAY_DAILY_HEALTH_SQL),
     (words.process_words, words.PROCESS_WORDS_SQL),
     (sensors.sensor_lines_quarantine, sensors.SENSOR_LINES_QUARANTINE_SQL),
     (sensors.parse_error_lines, sensors.PARSE_ERROR_LINES_SQL),

@@ -1,10 +1,19 @@
 """Hourly levels, rising-level alerts and silent sensors on small landed tables."""
 
+import os
+import random
+import shutil
 from datetime import datetime
+
+import duckdb
+import pandas as pd
 import pytest
 
-from keyedflow.plans import levels
+from keyedflow.operators.parsing import read_quarantine
+from keyedflow.plans import floods, levels
 from keyedflow.sources.topic import TOPIC_SCHEMA
+from keyedflow.streaming import carried
+from tests.sqlcheck import same
 
 LEVELS = [5, 6, 8, 9, 12, 9, 10, 11, 12]
 
@@ -33,6 +42,54 @@ def test_hourly_levels_twice(spark, folder):
             ("s1", 0, 9, 5, 12, sum(LEVELS) / 9), ("s2", -1, 2, 3, 7, 5.0), ("s2", 1, 1, 9, 9, 9.0)]
 
 
+def land(lines, path):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pd.DataFrame({"seq": range(len(lines)), "value": lines}).to_parquet(path)
+
+
+def test_stored_hours_take_late_readings(spark, folder, scratch):
+    landing = f"{scratch}/late"
+    shutil.copytree(f"{folder}/sensor_topic.parquet", f"{landing}/sensor_topic.parquet")
+    for i, lines in enumerate([["a 10 4", "a 3600000 6", "x"], ["a 20 8", "a 10 4"], ["a 30 -6", "a 20 8", "s2 -2 3"]]):
+        land(lines, f"{landing}/sensor_lines-{i}.parquet")
+        got = levels.sensor_hourly_levels(spark, landing, run=f"{scratch}/hours").where("id = 'a'")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 0, 3, -6, 8, 2.0), ("a", 1, 1, 6, 6, 6.0)]
+    aside = read_quarantine(spark, f"{scratch}/hours/lines", ["source"]).collect()
+    assert sorted((r.source, r.reason) for r in aside) == [
+        ("line", "too_few_fields"), ("topic", "null_value"), ("topic", "too_few_fields")]
+
+
+def test_late_readings_join_logged_floods(spark, scratch):
+    hour, log = 3_600_000, []
+    steps = [[f"a {hour} 1300", f"a {3 * hour} 1500", "a 5 1199", f"b {-2**63} 1200", f"b {2**63 - 1} 1200"],
+             [f"a {3 * hour} 1500", f"a {9 * hour} 1201"], [f"a {2 * hour} 1500", "c 1 1"]]
+    for i, lines in enumerate(steps):
+        land(lines, f"{scratch}/in/gateway_lines-{i}.parquet")
+        got = floods.flood_episodes(spark, f"{scratch}/in", run=f"{scratch}/run")
+        log.append(sorted(tuple(r)[1:] for r in got.where("id = 'a'").collect()))
+    last = (9 * hour, 9 * hour, 1, 1201, 9 * hour)
+    apart = [(hour, hour, 1, 1300, hour), (3 * hour, 3 * hour, 1, 1500, 3 * hour)]
+    assert log == [apart, [*apart, last], [(hour, 3 * hour, 3, 1500, 2 * hour), last]]
+    assert got.where("id = 'b'").count() == 2
+
+
+def test_flood_log_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(carried, "MERGE_EVERY", 2)
+    rng = random.Random(5)
+    lines = [f"s{rng.randrange(3)} {rng.randrange(60) * 1_200_000} {rng.randrange(900, 1500)}" for _ in range(60)]
+    for i in range(6):
+        land(lines[i * 10:i * 10 + 10], f"{scratch}/in/gateway_lines-{i}.parquet")
+        got = floods.flood_episodes(spark, f"{scratch}/in", run=f"{scratch}/run")
+    ok, got, want = same(got, duck_lines(f"{scratch}/in/gateway_lines-*.parquet"), floods.FLOOD_EPISODES_SQL)
+    assert ok and want, (got, want)
+
+
+def duck_lines(files):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW gateway_lines AS SELECT * FROM read_parquet('{files}')")
+    return con
+
+
 def test_alerts(spark, folder):
     got = levels.rising_level_alerts(spark, folder)
     assert sorted(tuple(r) for r in got.collect()) == [(3, "s1", 3000, 9, 5), (8, "s1", 8000, 12, 9)]
