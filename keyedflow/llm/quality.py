@@ -152,9 +152,10 @@ def grade_texts(docs: DataFrame, model: QualityModel, wanted: int) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``chance``, the probability of grade ``wanted`` or above.
 
     Null texts count as empty.  Under a model without thresholds all texts have
-    grade 0.  All other columns stay.
+    grade 0.  Columns of these names are replaced, and all others stay.
     """
     prepare(docs.sparkSession)
+    docs = docs.drop("expected_grade", "chance")
 
     def grade(batches):
         for batch in slices(batches):

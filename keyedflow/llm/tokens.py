@@ -5,13 +5,16 @@ can leave is then merged on its own: its symbols form a linked list, all
 adjacent pairs that the vocabulary knows stand in a heap by rank, and the best
 pair, the leftmost on a tie, is merged until none is left.  The count is the
 number of symbols less the merges; a symbol that the vocabulary lacks counts
-its bytes.  Words recur, so each worker remembers a bounded number of counts.
+its bytes.  Words recur, so each worker remembers the counts of a bounded number of
+short stretches.  Stretches are taken one by one, so a text needs little more memory
+than its own characters, and a stretch about 100 bytes for each of its characters.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -22,18 +25,26 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import prepare
 
 REMEMBERED = 500_000
+SHORT = 64
 SPACE = "▁"
 
 
 class StretchCounts(dict):
-    """Token count of each stretch of normalised text, worked out when first asked for."""
+    """Token count of each stretch of normalised text, worked out when first asked for.
+
+    Stretches of up to ``SHORT`` characters are remembered, ``REMEMBERED`` at most.
+    """
 
     def __init__(self, ranks: dict[str, int], single: set[str]):
         super().__init__()
         self.ranks, self.single = ranks, single
 
     def __missing__(self, stretch: str) -> int:
-        count = self[stretch] = self.count(stretch)
+        count = self.count(stretch)
+        if len(stretch) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[stretch] = count
         return count
 
     def count(self, stretch: str) -> int:
@@ -41,14 +52,14 @@ class StretchCounts(dict):
         count = n
         if not self.single.issuperset(parts):
             count += sum(len(c.encode()) - 1 for c in parts if c not in self.single)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(ranks[pair], i, pair) for i in range(n - 1)
-                if (pair := parts[i] + parts[i + 1]) in ranks]
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+        # An entry is rank * n + place, so the best pair comes first, the leftmost on a tie.
+        heap = [ranks[pair] * n + i for i in range(n - 1) if (pair := parts[i] + parts[i + 1]) in ranks]
         heapify(heap)
         while heap:
-            _, left, pair = heappop(heap)
+            rank, left = divmod(heappop(heap), n)
             right = after[left]
-            if right >= n or parts[left] + parts[right] != pair:
+            if right >= n or ranks.get(pair := parts[left] + parts[right]) != rank:
                 continue
             count -= 1
             parts[left], parts[right] = pair, "\0"
@@ -56,9 +67,9 @@ class StretchCounts(dict):
             if right < n:
                 before[right] = left
                 if (pair := parts[left] + parts[right]) in ranks:
-                    heappush(heap, (ranks[pair], left, pair))
+                    heappush(heap, ranks[pair] * n + left)
             if (first := before[left]) >= 0 and (pair := parts[first] + parts[left]) in ranks:
-                heappush(heap, (ranks[pair], first, pair))
+                heappush(heap, ranks[pair] * n + first)
         return count
 
 
@@ -87,9 +98,11 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, text: str = "te
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the
     environment variable TOKENIZER_DIR names; it is read once, where the job
     starts.  No begin or end token is counted, and special strings in a text are
-    ordinary text.  Null and empty texts have 0 tokens; all other columns stay.
+    ordinary text.  Null and empty texts have 0 tokens; a column named as ``out`` is
+    replaced, and all others stay.
     """
     prepare(docs.sparkSession)
+    docs = docs.drop(out)
     proto = Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
     def count(batches):
@@ -97,14 +110,13 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, text: str = "te
 
         model = SentencePieceProcessor(model_proto=proto)
         ranks, single = read_merges(model)
-        cut, known = stretches(ranks).findall, StretchCounts(ranks, single)
+        cut, known = stretches(ranks).finditer, StretchCounts(ranks, single)
         for batch in batches:
             totals = []
             for value in batch.column(text):
                 value = value.as_py()
-                totals.append(sum(map(known.__getitem__, cut(model.normalize(value)))) if value else 0)
-                if len(known) > REMEMBERED:
-                    known.clear()
+                found = map(re.Match.group, cut(model.normalize(value))) if value else ()
+                totals.append(sum(map(known.__getitem__, found)))
             yield batch.append_column(out, pa.array(totals, pa.int64()))
 
     return docs.mapInArrow(count, docs.withColumn(out, F.lit(0).cast("long")).schema)
