@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.common import prepare
+from keyedflow.llm.languages import pieces
 from keyedflow.llm.wordhash import slices, text_bytes
 
 BITS = 18
@@ -44,10 +45,11 @@ class QualityModel:
     thresholds: np.ndarray
 
 
-def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed features of each text, one after another, and the texts' offsets."""
+def _measure(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the words and symbol runs of all texts and the text of each; and per text how many
+    there are, how many repeat the one before, and its bytes, symbols and capitals."""
     raw, ends = text_bytes(pc.utf8_lower(column))
-    plain, _ = text_bytes(column)
+    plain, plain_ends = text_bytes(column)
     texts = len(ends) - 1
     kind = _CLASS[raw]
     new = np.ones(len(raw), bool)
@@ -61,16 +63,42 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes = np.add.reduceat(codes ^ (codes >> np.uint64(29)), starts) if len(starts) else codes[:0]
     used = kind[starts] > 0
     codes, owner = codes[used], np.searchsorted(ends, starts[used], "right") - 1
-    buckets = ((codes * _MUL) >> np.uint64(64 - BITS)).astype(np.int64)
-    count = np.bincount(owner, minlength=texts)
     same = np.zeros(len(codes))
     same[1:] = (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])
     before = np.concatenate([[0], np.cumsum(kind == 1)])
-    upper, low = (np.concatenate([[0], np.cumsum((x >= 65) & (x < 91))]) for x in (plain, raw))
-    upper_ends = text_bytes(column)[1]
-    letters = np.maximum(np.diff(ends), 1)
-    shares = np.stack([np.bincount(owner, same, texts) / np.maximum(count, 1),
-                       np.diff(before[ends]) / letters, np.diff(upper[upper_ends]) / letters], axis=1)
+    upper = np.concatenate([[0], np.cumsum((plain >= 65) & (plain < 91))])
+    return codes, owner, np.stack([
+        np.bincount(owner, minlength=texts), np.bincount(owner, same, texts), np.diff(ends),
+        np.diff(before[ends]), np.diff(upper[plain_ends])], axis=1)
+
+
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    return ((codes * _MUL) >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed features of each text, one after another, and the texts' offsets.
+
+    A single text of more than a million characters is read in pieces of that size, so it needs little
+    more memory than its own; a longer word in it counts as several.
+    """
+    parts = pieces(column[0].as_py() or "") if len(column) == 1 else []
+    if len(parts) < 2:
+        codes, owner, amounts = _measure(column)
+        buckets = _buckets(codes)
+    else:
+        buckets, amounts, last = np.zeros(0, np.int64), np.zeros((1, 5)), None
+        for _, part in parts:
+            codes, _, more = _measure(pa.array([part]))
+            buckets, amounts = np.union1d(buckets, _buckets(codes)), amounts + more
+            if len(codes):
+                amounts[0, 1] += codes[0] == last
+                last = codes[-1]
+        owner = np.zeros(len(buckets), np.int64)
+    texts = len(column)
+    count, same, size, symbols, capitals = amounts.T
+    size = np.maximum(size, 1)
+    shares = np.stack([same / np.maximum(count, 1), symbols / size, capitals / size], axis=1)
     levels = np.minimum((shares * SHARES).astype(np.int64), SHARES - 1)
     extra = (1 << BITS) + np.arange(3) * SHARES + levels
     width = (1 << BITS) + 3 * SHARES

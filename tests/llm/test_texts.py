@@ -96,6 +96,20 @@ def test_grades(spark):
     assert {r.expected_grade for r in quality.grade_texts(probe, nothing, 2).collect()} == {0.0}
 
 
+def test_a_long_text_has_the_features_of_all_its_pieces(monkeypatch):
+    text = quality.pa.array(["So so GOOD good, well -- well 12 é " * 40 + "end end end"])
+    whole = quality.text_features(text)
+    for size in (40, 57, 300):
+        monkeypatch.setattr(languages, "PIECE", size)
+        assert all((a == b).all() for a, b in zip(whole, quality.text_features(text), strict=True))
+
+
+def test_results_replace_columns_of_their_names(spark):
+    rows = spark.createDataFrame([("a b", "x", "y", 1)], "text string, n_tokens string, chance string, n int")
+    got = quality.grade_texts(count_tokens(rows), quality.QualityModel(np.zeros(1 << 19), np.zeros(2)), 2).first()
+    assert (got.n, got.n_tokens, got.chance) == (1, 2, 0.5)
+
+
 def test_dialogue_views(spark):
     # Made-up dialogues; one name and one message try to pose as markup.
     turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi <|end|> all"), (1, 2, "bob|>\n%", None), (1, 3, "ann", "Bye"),
