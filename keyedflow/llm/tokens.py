@@ -7,14 +7,13 @@ pair, the leftmost on a tie, is merged until none is left.  The count is the
 number of symbols less the merges; a symbol that the vocabulary lacks counts
 its bytes.  Words recur, so each worker remembers the counts of a bounded number of
 short stretches.  Stretches are taken one by one, so a text needs little more memory
-than its own characters, and a stretch about 100 bytes for each of its characters.
+than its own characters, and a stretch about 250 bytes for each of its characters.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -52,14 +51,14 @@ class StretchCounts(dict):
         count = n
         if not self.single.issuperset(parts):
             count += sum(len(c.encode()) - 1 for c in parts if c not in self.single)
-        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
-        # An entry is rank * n + place, so the best pair comes first, the leftmost on a tie.
-        heap = [ranks[pair] * n + i for i in range(n - 1) if (pair := parts[i] + parts[i + 1]) in ranks]
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(ranks[pair], i, pair) for i in range(n - 1)
+                if (pair := parts[i] + parts[i + 1]) in ranks]
         heapify(heap)
         while heap:
-            rank, left = divmod(heappop(heap), n)
+            _, left, pair = heappop(heap)
             right = after[left]
-            if right >= n or ranks.get(pair := parts[left] + parts[right]) != rank:
+            if right >= n or parts[left] + parts[right] != pair:
                 continue
             count -= 1
             parts[left], parts[right] = pair, "\0"
@@ -67,9 +66,9 @@ class StretchCounts(dict):
             if right < n:
                 before[right] = left
                 if (pair := parts[left] + parts[right]) in ranks:
-                    heappush(heap, ranks[pair] * n + left)
+                    heappush(heap, (ranks[pair], left, pair))
             if (first := before[left]) >= 0 and (pair := parts[first] + parts[left]) in ranks:
-                heappush(heap, ranks[pair] * n + first)
+                heappush(heap, (ranks[pair], first, pair))
         return count
 
 
