@@ -28,10 +28,11 @@ import json
 import os
 import pickle
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress
+from itertools import chain, compress, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -157,8 +158,8 @@ class Aligner:
     def align(self, texts: list[str | None], groups: bool = True) -> Aligned:
         """Align ``texts``.  A text has no parts if it is null, empty or not given back byte by
         byte by a vocabulary.  ``groups`` tells whether their ids are wanted as text."""
-        number: dict[str, int] = {}
-        split = [[number.setdefault(part, len(number)) for part in CUT.split(text)] if text else [] for text in texts]
+        number: dict[str, int] = defaultdict(count().__next__)
+        split = [[number[part] for part in CUT.split(text)] if text else [] for text in texts]
         parts = list(number)
         # A lone space at a text's end leaves an empty part, which has no tokens of its own.
         b_ids = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode(parts, num_threads=1)]
@@ -240,13 +241,13 @@ def _counted(batches: Iterator[pa.RecordBatch], make, text: str) -> Iterator[pa.
     for batch in slices(batches, text):
         found = aligner.align(batch.column(text).to_pylist(), groups=False)
         pairs, of_link = np.unique(found.pairs, return_inverse=True)
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(found.texts))
-        width = max(1, found.sizes.shape[1])
-        owner, part = np.divmod(np.unique(owner * width + found.parts), width)
-        links = found.sizes[3][part]
-        each = np.repeat(owner, links) * max(1, len(pairs)) + of_link[spans(found.links[part], links)]
-        docs = np.bincount(np.unique(each) % max(1, len(pairs)), minlength=len(pairs))
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs.astype(np.int64))], ["pair", "docs"])
+        links = found.sizes[3][found.parts]
+        linked = of_link[spans(found.links[found.parts], links)]
+        ends = np.concatenate([[0], np.cumsum(links)])[found.texts].tolist()
+        docs = np.zeros(len(pairs), np.int64)
+        for first, last in pairwise(ends):
+            docs[linked[first:last]] += 1                              # once, however often the text links the pair
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], ["pair", "docs"])
 
 
 def _dense(batches: Iterator[pa.RecordBatch], index: PerfectHash) -> Iterator[pa.RecordBatch]:
