@@ -1,12 +1,12 @@
 """Stand-in readings emitted as a stream at a set rate.
 
 The readings are built once, in parallel, and stored in rank order in
-blocks of ``block_rows`` rows (one folder per block, sorted by rank inside).
+blocks of ``block_rows`` rows (one folder per block, sorted by rank inside), by
+default one for each micro-batch, or for several small ones.
 A ``rate-micro-batch`` source then ticks ``rate`` positions per micro-batch;
 its position is checkpointed, so a restarted stream continues where it
-stopped.  Each micro-batch reads its rank range (a pruned read of at most a
-few block folders, with row groups skipped by rank statistics) and writes it
-to the output; a batch already written is not written again, so a replayed
+stopped.  Each micro-batch reads its rank range (only the block folders that hold it,
+whose files are listed once) and writes it to the output; a batch already written is not written again, so a replayed
 batch repeats nothing.
 """
 
@@ -22,12 +22,12 @@ from keyedflow.sinks.files import committed, write_batch
 from keyedflow.sources.generator import INSTANCES, generate_readings
 
 
-BLOCK_ROWS = 4_000_000
+BLOCK_ROWS = 50_000
 
 
 def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int = INSTANCES,
                     start_ms: int = 0, folder: str | None = None,
-                    timeout_s: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                    timeout_s: float | None = None, block_rows: int | None = None) -> DataFrame:
     """Emit one stand-in reading per row of ``source``, ``rate`` per micro-batch,
     and stop when all are out.  Returns the emitted rows; passing the same
     ``folder`` again resumes from its checkpoint."""
@@ -36,24 +36,26 @@ def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int
     staged = f"{folder}/staged"
     if not committed(spark, staged):  # first run: build and store the readings by block
         rows = generate_readings(source, seed, instances, start_ms, rank_col="_r")
-        block = F.floor(F.col("_r") / F.lit(block_rows)).cast("bigint")
+        block = F.floor(F.col("_r") / F.lit(block_rows or rate * -(-BLOCK_ROWS // rate))).cast("bigint")
         (rows.withColumn("block", block).repartitionByRange("block", "_r")
-         .sortWithinPartitions("_r").write.partitionBy("block").mode("overwrite").parquet(staged))
-    total = spark.read.parquet(staged).count()
+         .sortWithinPartitions("block", "_r").write.partitionBy("block").mode("overwrite").parquet(staged))
+    stored = spark.read.parquet(staged)
+    total = stored.count()
+    size = stored.filter("block = 0").count()  # as stored, also by a run at another rate
     chunks = -(-total // rate)
     done = threading.Event()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        first = batch.agg(F.min("value")).first()[0]
+        first = batch.select("value").first()
         if first is None:
             return
-        lo = int(first)
+        lo = first[0]
         hi = lo + rate
         if lo < total:
-            blocks = list(range(lo // block_rows, (hi - 1) // block_rows + 1))
-            rows = (spark.read.parquet(staged)
-                    .filter(F.col("block").isin(blocks) & (F.col("_r") >= lo) & (F.col("_r") < hi))
-                    .select("seq", "id", "ts", "vc"))
+            rows = stored.filter(F.col("block").between(lo // size, (hi - 1) // size))
+            if lo % size or hi % size:
+                rows = rows.filter((F.col("_r") >= lo) & (F.col("_r") < hi))
+            rows = rows.select("seq", "id", "ts", "vc")
             write_batch(spark, f"{folder}/output/batch={batch_id}",
                         lambda path: rows.write.mode("overwrite").parquet(path))
         if hi >= total:
@@ -62,7 +64,9 @@ def generate_stream(source: DataFrame, rate: int, seed: int = 42, instances: int
     if chunks == 0:
         done.set()
     else:
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rate).load()
+        # One partition, so that a batch's first row is its lowest position.
+        ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rate)
+                 .option("numPartitions", 1).load())
         query = (ticks.writeStream.foreachBatch(emit)
                  .option("checkpointLocation", f"{folder}/checkpoint")
                  .trigger(processingTime="0 seconds").start())
