feed_cross_check: busy sensors no longer multiply the parsing

Symptom: feed_cross_check took 1,383 s of CPU over 30 million lines and records, far more than ten times its cost over 3 million.
Evidence: once a sensor may have over 4 million readings, all texts were parsed six times: three times to count readings per sensor, once to find where to cut, once for the totals carried from part to part and once for the result.
Fix: busy sensors are found on a 2% sample taken before parsing, and carried totals are taken only from rows that can change them, here the topic's reports; the whole input still goes through the result. The report's time is sent once per row, not twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 661 s, shuffle 0.68 -> 0.57 GB, spill 0.01 -> 0.00 GB, read 1.78 -> 1.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 5646 -> 2481 s, shuffle 4.10 -> 3.40 GB, spill 0.33 -> 0.00 GB, read 10.72 -> 9.92 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 1229 -> 605 s, shuffle 0.68 -> 0.57 GB, spill 0.01 -> 0.00 GB, read 1.78 -> 1.65 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -24,9 +24,10 @@ def as_of(rows: DataFrame, reports: DataFrame, keys: Sequence[str], time: str,
     share of them are split over tasks (``kw`` goes to
     :func:`keyedflow.operators.rolling.running`).
     """
-    report = F.struct(F.col(time).alias("_at"), *[F.col(c).alias(f"_f{i}") for i, c in enumerate(fields)])
+    places = {c: "_at" if c == time else f"_f{i}" for i, c in enumerate(fields)}
+    report = F.struct(F.col(time).alias("_at"), *[F.col(c).alias(at) for c, at in places.items() if c != time])
     told = reports.where(F.col(time).isNotNull()).select(*keys, time, report.alias("_kf_report"))
     merged = rows.withColumn("_kf_asks", F.lit(True)).unionByName(told, allowMissingColumns=True)
     found = running(merged, keys, [time], [Running("_kf_last", "max", F.col("_kf_report"))], **kw)
     return found.where("_kf_asks").select(
-        *rows.columns, *[F.col(f"_kf_last._f{i}").alias(name) for i, name in enumerate(fields.values())])
+        *rows.columns, *[F.col(f"_kf_last.{places[c]}").alias(name) for c, name in fields.items()])

@@ -203,11 +203,19 @@ def running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     types = [f.dataType for f in df.agg(*[AGGREGATES[s.op](s.expr).alias(n) for s, n in zip(specs, inputs)]).schema]
     rows = split.df.select("*", F.lit(1).alias("_kf_own"),
                            *[s.expr.cast(t).alias(n) for s, t, n in zip(specs, types, inputs)])
-    totals = rows.where("_kf_hot").groupBy(*keys, "_kf_b").agg(
+    # Rows whose inputs are all null change no total: a source of such rows isn't read here.
+    adds = reduce(lambda a, b: a | b, [F.col(n).isNotNull() for n in inputs])
+    totals = rows.where(F.col("_kf_hot") & adds).groupBy(*keys, "_kf_b").agg(
         *[AGGREGATES[s.op](n).alias(n) for s, n in zip(specs, inputs)])
-    before = Window.partitionBy(*keys).orderBy("_kf_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*keys, "_kf_b", F.lit(True).alias("_kf_hot"), F.lit(0).alias("_kf_own"), *[
-        AGGREGATES[s.op](n).over(before).cast(t).alias(n) for s, t, n in zip(specs, types, inputs)])
+    in_order = Window.partitionBy(*keys).orderBy("_kf_b")
+    upto = totals.select(
+        *keys, "_kf_b", F.coalesce(F.lead("_kf_b").over(in_order), F.lit(split.buckets - 1)).alias("_kf_next"),
+        *[AGGREGATES[s.op](n).over(in_order.rowsBetween(*frame)).cast(t).alias(n)
+          for s, t, n in zip(specs, types, inputs)])
+    # A total enters every bucket after its own, up to the next that has one.
+    carried = upto.where("_kf_b < _kf_next").select(
+        *keys, F.explode(F.sequence(F.col("_kf_b") + 1, "_kf_next")).alias("_kf_b"),
+        F.lit(True).alias("_kf_hot"), F.lit(0).alias("_kf_own"), *inputs)
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), split.buckets,
                 math.ceil(split.rows / split_rows))
     # A key's buckets go to different tasks, and other keys stay whole.

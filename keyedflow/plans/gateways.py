@@ -8,20 +8,33 @@ from pyspark.sql import functions as F
 from keyedflow.operators.asof import as_of
 from keyedflow.operators.parsing import parse_readings, with_parsed
 from keyedflow.operators.rolling import rolling_sum
+from keyedflow.operators.transforms import union_all
 from keyedflow.plans.common import row_count
 from keyedflow.plans.sql import strict_sql, words_sql
 from keyedflow.sources.files import read_table
 from keyedflow.sources.topic import topic_lines
 
 
+STATS_FRACTION = 0.02
+"""Share of lines and records that are parsed to find the sensors with very many of them."""
+
+
 def feed_cross_check(spark: SparkSession, folder: str, topic: str = "sensor") -> DataFrame:
     """Each reading of the gateway beside what the topic last reported for its sensor by then:
-    (seq, id, ts, vc, topic_ts, topic_vc)."""
-    readings = parse_readings(read_table(spark, folder, "gateway_lines").select("seq", "value"))
+    (seq, id, ts, vc, topic_ts, topic_vc).
+
+    Sensors with very many readings are found on a sample taken before parsing, which
+    costs more than all else; the sample decides only how the work is cut.
+    """
+    lines = read_table(spark, folder, "gateway_lines").select("seq", "value")
     records = topic_lines(read_table(spark, folder, "sensor_topic"), topic, keep=(), dedupe=False)
-    reports = parse_readings(records, keep=[]).withColumn("at", F.col("ts"))
+    readings = parse_readings(lines)
+    reports = parse_readings(records, keep=[])
     bound = row_count(spark, folder, "gateway_lines") + row_count(spark, folder, "sensor_topic")
-    return as_of(readings, reports, ["id"], "ts", {"at": "topic_ts", "vc": "topic_vc"}, row_bound=bound)
+    few = [parse_readings(texts.select("value").sample(fraction=STATS_FRACTION, seed=17), keep=[])
+           for texts in (lines, records)]
+    return as_of(readings, reports, ["id"], "ts", {"ts": "topic_ts", "vc": "topic_vc"}, row_bound=bound,
+                 stats_from=union_all(*few), stats_fraction=STATS_FRACTION)
 
 
 DAY_MS = 86_400_000

@@ -54,6 +54,32 @@ def test_as_of_with_a_split_key(spark, split_rows):
     assert got.count() == 201
 
 
+def test_totals_of_split_keys_leave_the_asking_rows_alone(spark, scratch):
+    spark.range(300).selectExpr("id AS n", "'a' AS k", "id AS t").write.parquet(f"{scratch}/rows")
+    reports = spark.createDataFrame([("a", 5, 1), ("a", 290, 2)], "k string, t long, v int")
+    sample = spark.range(300).selectExpr("'a' AS k", "id AS t")
+    got = as_of(spark.read.parquet(f"{scratch}/rows"), reports, ["k"], "t", {"t": "at", "v": "said"},
+                split_rows=20, stats_from=sample)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    want = [(n, "a", n, *((None, None) if n < 5 else (5, 1) if n < 290 else (290, 2))) for n in range(300)]
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_busy_sensors_are_found_on_a_sample(spark, data_dir, monkeypatch):
+    """Also with split sensors the readings are the same, and the counts come from few parsed lines."""
+    given = {}
+
+    def small_splits(*args, **kw):
+        given.update(kw)
+        return as_of(*args, **{**kw, "split_rows": 1000})
+
+    folder = f"{data_dir}/sf0.01"
+    whole = gateways.feed_cross_check(spark, folder).collect()
+    monkeypatch.setattr(gateways, "as_of", small_splits)
+    assert sorted(gateways.feed_cross_check(spark, folder).collect(), key=str) == sorted(whole, key=str)
+    assert 0 < given["stats_from"].count() < len(whole) / 10
+
+
 def test_daily_health_of_odd_lines(spark, scratch):
     lines = [(1, datetime(2026, 3, 2, 23, 59, 59), None, "s1 1772495999000 5"),
              (2, datetime(2026, 3, 3), None, "s1 1772495999000 5"),

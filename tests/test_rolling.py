@@ -152,3 +152,12 @@ def test_types_stay_when_keys_are_split(spark):
     split, whole = (rolling_sum(rows, ["id"], ["seq"], "vc", split_rows=n) for n in (9, None))
     assert [f.dataType for f in split.schema] == [f.dataType for f in whole.schema]
     assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_totals_pass_stretches_without_values(spark):
+    rows = [(i, "ab"[i % 2], i, i if i in (7, 8, 90, 150) else None) for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for rolled in (lambda n: rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=n),
+                   lambda n: rolling_max_by(df, ["id"], ["seq"], "vc", ["ts"], split_rows=n),
+                   lambda n: rolling_max(df, ["id"], ["seq"], "vc", ["ts"], split_rows=n)):
+        assert sorted(rolled(9).collect(), key=str) == sorted(rolled(None).collect(), key=str)
