@@ -4,7 +4,9 @@ with and without splitting hot keys."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyedflow.operators import rolling
 from keyedflow.operators.final import final_max_by, final_total
 from keyedflow.operators.rolling import (rolling_count, rolling_max, rolling_max_by,
                                          rolling_reduce_sum, rolling_sum)
@@ -161,3 +163,15 @@ def test_totals_pass_stretches_without_values(spark):
                    lambda n: rolling_max_by(df, ["id"], ["seq"], "vc", ["ts"], split_rows=n),
                    lambda n: rolling_max(df, ["id"], ["seq"], "vc", ["ts"], split_rows=n)):
         assert sorted(rolled(9).collect(), key=str) == sorted(rolled(None).collect(), key=str)
+
+
+@pytest.mark.parametrize("busy", [0, 2000])
+def test_a_task_sorts_few_rows(spark, monkeypatch, busy):
+    """Many small keys, with and without one that is split: no task gets a large part of the rows."""
+    monkeypatch.setattr(rolling, "TASK_ROWS", 200)
+    rows = [(i, "busy" if i < busy else f"s{i % 400}", i, 1) for i in range(4000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=1000)
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) < 800
+    assert sorted(got.collect()) == sorted(rolling_reduce_sum(df, ["id"], ["seq"], "vc", split_rows=None).collect())
